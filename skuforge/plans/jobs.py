@@ -326,3 +326,61 @@ def sweep_stale(spark: SparkSession, folder: str) -> DataFrame:
     v = merge.sweep(variants.join(catalog.variants.select("variant_id"), "variant_id", "left_semi"), F.col("seen"), policy)
     return p.select(F.lit("product").alias("kind"), F.col("product_id").alias("id"), "active", "to_remove").unionByName(
         v.select(F.lit("variant").alias("kind"), F.col("variant_id").alias("id"), "active", "to_remove"))
+
+
+# ---- storefront ----------------------------------------------------------------------------
+
+def search_text(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.operators import storefront as shop
+    return shop.search_text(_products(spark, folder), "pipette tip", True).select("product_id")
+
+
+def category_descendants(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.operators import storefront as shop
+    return shop.category_descendants(spark, read_table(spark, folder, "shop_categories"))
+
+
+def filter_category(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.operators import storefront as shop
+    closure = shop.category_descendants(spark, read_table(spark, folder, "shop_categories"))
+    return shop.filter_category(_products(spark, folder), closure, 3).select("product_id")
+
+
+def filter_facets(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.operators import storefront as shop
+    values = shop.product_values(_variants(spark, folder))
+    return shop.filter_facets(spark, _products(spark, folder), values, [("Size", "Box"), ("Size", "Case")]).select("product_id")
+
+
+def visible_options(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.operators import storefront as shop
+    lines = _lines(spark, folder)
+    variants = _variants(spark, folder)
+    options = var.extend_options(lines, var.upsert_attribute_lines(lines), var.existing_size_pairs(variants))
+    return shop.visible_options(options, variants)
+
+
+def product_details(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.operators import storefront as shop
+    return shop.product_details(_products(spark, folder))
+
+
+def cart_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.operators import storefront as shop
+    return shop.cart_eligibility(read_table(spark, folder, "shop_visitors"), read_table(spark, folder, "companies"))
+
+
+def priced_selection(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.operators import storefront as shop
+    products, variants = _products(spark, folder), _variants(spark, folder)
+    return shop.priced_selection(read_table(spark, folder, "wishlist_rows"), variants, products,
+                                 read_table(spark, folder, "shop_visitors"), read_table(spark, folder, "companies"),
+                                 pricing.effective_price(variants, products))
+
+
+def shop_search_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.operators import storefront as shop
+    shared_folder(spark)
+    closure = shop.category_descendants(spark, read_table(spark, folder, "shop_categories"))
+    return shop.shop_search_counts(spark, read_table(spark, folder, "shop_searches"), _products(spark, folder),
+                                   _variants(spark, folder), closure)
