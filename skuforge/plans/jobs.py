@@ -384,3 +384,135 @@ def shop_search_counts(spark: SparkSession, folder: str) -> DataFrame:
     closure = shop.category_descendants(spark, read_table(spark, folder, "shop_categories"))
     return shop.shop_search_counts(spark, read_table(spark, folder, "shop_searches"), _products(spark, folder),
                                    _variants(spark, folder), closure)
+
+
+# ---- images --------------------------------------------------------------------------------
+
+def pending_images(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.operators import images
+    return images.pending_images(_products(spark, folder))
+
+
+def fetch_images(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.operators import images
+    from skuforge.session import new_run_location
+    queue = images.pending_images(_products(spark, folder))
+    return images.fetch_images(spark, queue.select(F.col("image_url").alias("url")), new_run_location(spark, "images"))
+
+
+def download_images(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.operators import images
+    from skuforge.session import new_run_location
+    products = _products(spark, folder)
+    queue = products.filter(F.col("image_updated") & ~F.col("image_failed")).select(
+        "product_id", "image_url", "company_id", "image_updated", "image_failed")
+    return images.download(spark, queue, read_table(spark, folder, "companies"), new_run_location(spark, "download-images"))
+
+
+def download_selected_images(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.operators import images
+    from skuforge.session import new_run_location
+    products = _products(spark, folder)
+    chosen = products.filter(F.col("company_id") == 2).select(
+        "product_id", "image_url", "company_id", "image_updated", "image_failed")
+    return images.download(spark, chosen, read_table(spark, folder, "companies"), new_run_location(spark, "download-selected"))
+
+
+# ---- uploads -------------------------------------------------------------------------------
+
+def _decoded(spark, folder):
+    from skuforge.sources import uploads
+    shared_folder(spark)
+    return uploads.decode_uploads(read_table(spark, folder, "feed_files"))
+
+
+def read_csv_feed(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.sources import uploads
+    return uploads.feed_cells(_decoded(spark, folder), "csv")
+
+
+def read_xlsx_feed(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.sources import uploads
+    return uploads.feed_cells(_decoded(spark, folder), "xlsx")
+
+
+def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.sources import uploads
+    return uploads.read_feed_folder(_decoded(spark, folder))
+
+
+def map_headers(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.sources import uploads
+    return uploads.map_headers(spark, _decoded(spark, folder))
+
+
+def load_feed_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.schema import FEED_FIELDS
+    from skuforge.sources import uploads
+    rows = uploads.load_feed_uploads(spark, _decoded(spark, folder), read_table(spark, folder, "feed_files"))
+    return rows.select("source_file", "row_no", *FEED_FIELDS, "malformed")
+
+
+def split_feed(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.session import new_run_location
+    from skuforge.sources.feed_parts import split_feed as split
+    out = new_run_location(spark, "split-feed")
+    manifest, _ = split(_decoded(spark, folder), f"{out}/parts", rows=250)
+    manifest.write.parquet(f"{out}/manifest")
+    return spark.read.parquet(f"{out}/manifest")
+
+
+def write_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.session import new_run_location
+    from skuforge.sources.catalog_store import read_catalog, write_catalog as write
+    out = new_run_location(spark, "catalog")
+    write(Catalog.load(spark, folder), out)
+    return read_catalog(spark, out).products
+
+
+# ---- import runs ---------------------------------------------------------------------------
+
+def _run(spark, folder, feed, company_id=1, policy=None, sweep=True, extra_failed=None):
+    from skuforge.plans.importer import run_import
+    return run_import(spark, feed, Catalog.load(spark, folder), company_id=company_id, policy=policy,
+                      sweep=sweep, extra_failed_files=extra_failed)
+
+
+def import_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.plans.importer import products_output
+    return products_output(_run(spark, folder, _feed(spark, folder)))
+
+
+def import_selected_files(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.plans.importer import products_output
+    feed = _feed(spark, folder).filter(F.col("source_file").startswith("landing/co2/"))
+    return products_output(_run(spark, folder, feed, company_id=2))
+
+
+def import_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.plans.importer import products_output
+    from skuforge.sources import uploads
+    decoded = _decoded(spark, folder)
+    rows = uploads.load_feed_uploads(spark, decoded, read_table(spark, folder, "feed_files"))
+    return products_output(_run(spark, folder, rows, extra_failed=uploads.rejected_files(decoded)))
+
+
+def import_stats(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.plans.importer import import_stats as stats, merge_stage
+    shared_folder(spark)
+    st = merge_stage(spark, _feed(spark, folder), Catalog.load(spark, folder), 1)
+    return stats(st.latest, st.coded.join(st.nameless, "product_code", "left_anti"), st.changes)
+
+
+def finish_import(spark: SparkSession, folder: str) -> DataFrame:
+    from skuforge.plans.importer import finish_import as finish
+    prepared = cleaning.prepare_feed(_feed(spark, folder))
+    return finish(prepared.select("source_file"), cleaning.first_bad_batches(prepared).select("source_file"))
+
+
+def import_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    files = read_table(spark, folder, "feed_files").agg(F.count(F.lit(1)).alias("queued_files"))
+    pending = _products(spark, folder).filter(F.col("image_updated") & ~F.col("image_failed")).agg(
+        F.count(F.lit(1)).alias("pending_images"))
+    both = files.crossJoin(pending)  # two one-row aggregates
+    return both.select("queued_files", "pending_images", ((F.col("queued_files") + F.col("pending_images")) > 0).alias("backlog"))
