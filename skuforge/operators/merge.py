@@ -11,6 +11,34 @@ from skuforge.operators.cleaning import feed_order
 from skuforge.schema import DROP_SHIP_ROUTE, FEED_FIELDS, MONEY, STALE_POLICIES, VALUE_FIELDS
 
 
+def code_state(coded_rows: DataFrame) -> DataFrame:
+    """Mergeable per-code summary of feed rows: for each field its last non-null value and the
+    feed position it came from (`<field>_at`), plus the code's last row (`_last`). Two states
+    merge with merge_code_states, so files can be applied one group at a time."""
+    order = feed_order()
+    aggs = []
+    for f in VALUE_FIELDS:
+        at = F.when(F.col(f).isNotNull(), order)
+        aggs += [F.max_by(F.col(f), at).alias(f), F.max(at).alias(f"{f}_at")]
+    return coded_rows.groupBy("product_code").agg(F.max(order).alias("_last"), *aggs)
+
+
+def merge_code_states(*states: DataFrame) -> DataFrame:
+    """Combine code states: per field, the value from the latest feed position wins."""
+    union = states[0]
+    for s in states[1:]:
+        union = union.unionByName(s)
+    aggs = []
+    for f in VALUE_FIELDS:
+        aggs += [F.max_by(F.col(f), F.col(f"{f}_at")).alias(f), F.max(f"{f}_at").alias(f"{f}_at")]
+    return union.groupBy("product_code").agg(F.max("_last").alias("_last"), *aggs)
+
+
+def latest_from_state(state: DataFrame) -> DataFrame:
+    """latest_per_code rows from a code state."""
+    return state.select("product_code", "_last.source_file", "_last.row_no", "_last.received_at", *VALUE_FIELDS)
+
+
 def latest_per_code(coded_rows: DataFrame) -> DataFrame:
     """One row per cleaned code. Each field takes the value of the code's last row in feed order
     whose file carries that column (non-null cell); source_file, row_no and received_at are those

@@ -95,12 +95,14 @@ class MergeStage:
 
 
 def merge_stage(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, company_id: int,
-                run_time: Column | None = None, checkpoint: bool = True) -> MergeStage:
-    """Clean the feed, reduce it per code, and merge it into the products table."""
+                run_time: Column | None = None, checkpoint: bool = True, state: DataFrame | None = None) -> MergeStage:
+    """Clean the feed, reduce it per code, and merge it into the products table. With `state`
+    (a code state accumulated over earlier feed rows), the merge uses it instead of the feed's
+    own reduction; the feed rows then only feed the run's reports."""
     prepared = cleaning.prepare_feed(feed_rows)
     kept, failures = cleaning.isolate_failures(prepared)
     coded, blank = cleaning.split_blank_codes(kept)
-    latest_all = merge.latest_per_code(coded)
+    latest_all = merge.latest_per_code(coded) if state is None else merge.latest_from_state(state)
     nameless = merge.nameless_new_codes(latest_all, catalog.products)
     latest = latest_all.join(nameless, "product_code", "left_anti")
     latest = latest.join(merge.code_owners(catalog.products), "product_code", "left").withColumn(
@@ -141,20 +143,21 @@ def merge_stage(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, com
 def run_import(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, company_id: int = 1,
                policy: str | None = None, sweep: bool = True, scope: Column | None = None,
                extra_failed_files: DataFrame | None = None, out: str | None = None,
-               run_time: Column | None = None) -> ImportResult:
+               run_time: Column | None = None, state: DataFrame | None = None) -> ImportResult:
     """Apply feed rows (source_file, received_at, row_no and text cells) to the catalog and
     write every resulting table to a fresh run folder (`out`, default: a new folder under the
     shared folder). The sweep runs only when `sweep` is set and no file failed, under the
     company's stale policy unless `policy` overrides it; `scope` limits what it may retire.
     `extra_failed_files` (source_file) lists files that failed before reaching the rows, such
-    as unreadable uploads; they block the sweep like a failed batch."""
+    as unreadable uploads; they block the sweep like a failed batch. `state` replaces the
+    feed's per-code reduction (see merge_stage)."""
     shared_folder(spark)
     settings = company_settings(catalog.companies, company_id)
     policy = policy or settings["stale_policy"]
     currency = settings["currency"]
     out = out or new_run_location(spark, "import")
 
-    st = merge_stage(spark, feed_rows, catalog, company_id, run_time)
+    st = merge_stage(spark, feed_rows, catalog, company_id, run_time, state=state)
     products = st.products
     touched = products.filter("touched").select("product_id")
 
