@@ -15,9 +15,30 @@ PRICE_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)\s*$"
 WHITESPACE_ONLY = r"^\s*$"
 
 
-def clean_text_col(c: Column) -> Column:
+def _quote(name: str) -> str:
+    return f"`{name}`"
+
+
+def _regex(pattern: str) -> str:
+    """A regular expression as a SQL string literal body (backslashes doubled)."""
+    return pattern.replace("\\", "\\\\").replace("'", "\\'")
+
+
+def clean_text_sql(name: str) -> str:
+    """SQL text of clean_text_col for a column name."""
+    c = _quote(name)
+    digits = f"regexp_replace(regexp_extract({c}, '{_regex(INTEGER_TEXT)}', 2), '^0+(?=[0-9])', '')"
+    sign = f"regexp_extract({c}, '{_regex(INTEGER_TEXT)}', 1)"
+    return (f"CASE WHEN {c} RLIKE '{_regex(INTEGER_TEXT)}' THEN "
+            f"(CASE WHEN {sign} = '-' AND {digits} <> '0' THEN concat('-', {digits}) ELSE {digits} END) "
+            f"ELSE {c} END")
+
+
+def clean_text_col(c: Column | str) -> Column:
     """Canonical integer text for integer-looking cells ('007' -> '7', ' +5 ' -> '5', '-0' -> '0');
     any other text is returned exactly as written, untrimmed; null stays null."""
+    if isinstance(c, str):
+        return F.expr(clean_text_sql(c))
     sign = F.regexp_extract(c, INTEGER_TEXT, 1)
     digits = F.regexp_replace(F.regexp_extract(c, INTEGER_TEXT, 2), r"^0+(?=[0-9])", "")
     canonical = F.when((sign == "-") & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
@@ -29,14 +50,34 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | c.rlike(WHITESPACE_ONLY)
 
 
-def price_malformed_col(c: Column) -> Column:
+def price_malformed_sql(name: str) -> str:
+    """SQL text: a price cell that is present, not '', and not a plain decimal number."""
+    c = _quote(name)
+    return f"coalesce({c} IS NOT NULL AND {c} <> '' AND NOT ({c} RLIKE '{_regex(PRICE_TEXT)}'), false)"
+
+
+def price_malformed_col(c: Column | str) -> Column:
     """True when a price cell is present, not '', and not a plain decimal number."""
+    if isinstance(c, str):
+        return F.expr(price_malformed_sql(c))
     return c.isNotNull() & (c != "") & ~c.rlike(PRICE_TEXT)
 
 
-def parse_price_col(c: Column) -> Column:
+def parse_price_sql(name: str) -> str:
+    """SQL text of parse_price_col for a column name."""
+    c = _quote(name)
+    number = f"regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', ''), '^\\+', '')"
+    return (f"CASE WHEN {c} IS NULL THEN CAST(NULL AS DECIMAL(18,4)) "
+            f"WHEN {c} = '' THEN CAST(0 AS DECIMAL(18,4)) "
+            f"WHEN {c} RLIKE '{_regex(PRICE_TEXT)}' THEN try_cast(round(try_cast({number} AS DECIMAL(38,18)), 4) AS DECIMAL(18,4)) "
+            f"ELSE CAST(NULL AS DECIMAL(18,4)) END")
+
+
+def parse_price_col(c: Column | str) -> Column:
     """Price cell to decimal(18,4): null stays null (column absent), '' is 0, a plain number is
     rounded half away from zero to 4 places, anything else is null (and malformed)."""
+    if isinstance(c, str):
+        return F.expr(parse_price_sql(c))
     number = F.regexp_replace(F.regexp_replace(c, r"^\s+|\s+$", ""), r"^\+", "")
     parsed = F.round(number.try_cast("decimal(38,18)"), 4)
     return (

@@ -33,26 +33,44 @@ def clean_text(feed: DataFrame, fields: list[str] | None = None, keep: tuple[str
     """Canonicalise integer-looking text in the given text fields (all by default); fields in
     `keep` are left as written."""
     fields = [f for f in (fields or TEXT_FIELDS) if f in feed.columns and f not in keep]
-    return feed.withColumns({f: clean_text_col(F.col(f)) for f in fields})
+    return feed.withColumns({f: clean_text_col(f) for f in fields})
 
 
 def clean_numbers(feed: DataFrame) -> DataFrame:
     """Parse the six price cells to decimal(18,4) and add `malformed` (any price cell malformed)."""
+    return feed.withColumn("malformed", malformed_col()).withColumns({f: parse_price_col(f) for f in PRICE_FIELDS})
+
+
+def malformed_col() -> F.Column:
+    """True when any of the six price cells of a row is malformed."""
     bad = F.lit(False)
     for f in PRICE_FIELDS:
-        bad = bad | F.coalesce(price_malformed_col(F.col(f)), F.lit(False))
-    return feed.withColumn("malformed", bad).withColumns({f: parse_price_col(F.col(f)) for f in PRICE_FIELDS})
+        bad = bad | F.coalesce(price_malformed_col(f), F.lit(False))
+    return bad
 
 
 def prepare_feed(feed: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Typed feed rows: raw code kept as `raw_code`, text cleaned, prices parsed, `malformed`,
-    and `batch_no` (row_no div batch_size). A narrow step: no shuffle."""
+    """Feed rows ready for the import: `raw_code` (the cell as written), `product_code` cleaned
+    (the match key), `malformed` and `batch_no` (row_no div batch_size). The other cells stay as
+    written; they are cleaned after the feed is reduced to one row per code (type_cells), which
+    gives the same values since cleaning keeps null as null. A narrow step: no shuffle."""
     feed = with_missing_fields(feed)
     if "raw_code" not in feed.columns:
         feed = feed.withColumn("raw_code", F.col("product_code"))
-    # Rows from the upload reader arrive typed (cells cleaned, prices parsed, `malformed` set).
-    typed = feed if "malformed" in feed.columns else clean_numbers(clean_text(feed))
-    return typed.withColumn("batch_no", F.floor(F.col("row_no") / F.lit(batch_size)).cast("long"))
+    cols = {"product_code": clean_text_col("product_code"),
+            "batch_no": F.floor(F.col("row_no") / F.lit(batch_size)).cast("long")}
+    if "malformed" not in feed.columns:
+        cols["malformed"] = malformed_col()
+    return feed.withColumns(cols)
+
+
+def type_cells(rows: DataFrame) -> DataFrame:
+    """Clean the text fields and parse the price fields still held as text (cells already typed,
+    as from the upload reader, are left as they are; text cleaning is idempotent)."""
+    types = dict(rows.dtypes)
+    out = {f: clean_text_col(f) for f in TEXT_FIELDS if f != "product_code" and types.get(f) == "string"}
+    out.update({f: parse_price_col(f) for f in PRICE_FIELDS if types.get(f) == "string"})
+    return rows.withColumns(out) if out else rows
 
 
 def first_bad_batches(prepared: DataFrame) -> DataFrame:

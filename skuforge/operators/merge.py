@@ -3,18 +3,29 @@ and the stale sweep."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skuforge.functions.columns import is_blank
-from skuforge.operators.cleaning import feed_order
+from skuforge.operators.cleaning import feed_order, type_cells
 from skuforge.schema import DROP_SHIP_ROUTE, FEED_FIELDS, MONEY, STALE_POLICIES, VALUE_FIELDS
 
 
+def with_feed_position(rows: DataFrame) -> DataFrame:
+    """Add `_pos`, a long that orders rows as the feed does (received_at, source_file, row_no):
+    the file's rank among the run's files times 2**32 plus row_no. Files are ranked on the
+    distinct (received_at, source_file) pairs, one row per file."""
+    files = rows.select("received_at", "source_file").distinct()
+    ranked = files.withColumn("_file_rank", F.row_number().over(Window.orderBy("received_at", "source_file")))
+    return rows.join(ranked, ["received_at", "source_file"]).withColumn(
+        "_pos", F.col("_file_rank").cast("long") * F.lit(1 << 32) + F.col("row_no")).drop("_file_rank")
+
+
 def code_state(coded_rows: DataFrame) -> DataFrame:
     """Mergeable per-code summary of feed rows: for each field its last non-null value and the
     feed position it came from (`<field>_at`), plus the code's last row (`_last`). Two states
-    merge with merge_code_states, so files can be applied one group at a time."""
+    merge with merge_code_states, so files can be applied one group at a time. Cells stay as
+    written (see type_cells)."""
     order = feed_order()
     aggs = []
     for f in VALUE_FIELDS:
@@ -35,22 +46,22 @@ def merge_code_states(*states: DataFrame) -> DataFrame:
 
 
 def latest_from_state(state: DataFrame) -> DataFrame:
-    """latest_per_code rows from a code state."""
-    return state.select("product_code", "_last.source_file", "_last.row_no", "_last.received_at", *VALUE_FIELDS)
+    """latest_per_code rows (cells typed) from a code state."""
+    return type_cells(state.select("product_code", "_last.source_file", "_last.row_no", "_last.received_at", *VALUE_FIELDS))
 
 
 def latest_per_code(coded_rows: DataFrame) -> DataFrame:
     """One row per cleaned code. Each field takes the value of the code's last row in feed order
     whose file carries that column (non-null cell); source_file, row_no and received_at are those
-    of the code's last row. Aggregates combine map-side, so a code repeated on many rows is
-    reduced before the shuffle."""
-    order = feed_order()
-    aggs = [F.max_by(F.col(f), F.when(F.col(f).isNotNull(), order)).alias(f) for f in VALUE_FIELDS]
-    last = F.max(order).alias("_last")
-    return (
-        coded_rows.groupBy("product_code").agg(last, *aggs)
-        .select("product_code", "_last.source_file", "_last.row_no", "_last.received_at", *VALUE_FIELDS)
-    )
+    of the code's last row; text is cleaned and prices parsed. The ordering key is one long per
+    row, and the aggregates combine map-side, so a code repeated on many rows is reduced before
+    the shuffle."""
+    rows = with_feed_position(coded_rows)
+    aggs = [F.expr(f"max_by(`{f}`, CASE WHEN `{f}` IS NOT NULL THEN _pos END)").alias(f) for f in VALUE_FIELDS]
+    last = F.expr("max_by(struct(source_file, row_no, received_at), _pos)").alias("_last")
+    reduced = rows.groupBy("product_code").agg(last, *aggs).select(
+        "product_code", "_last.source_file", "_last.row_no", "_last.received_at", *VALUE_FIELDS)
+    return type_cells(reduced)
 
 
 def code_owners(products: DataFrame) -> DataFrame:

@@ -103,6 +103,8 @@ def merge_stage(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, com
     kept, failures = cleaning.isolate_failures(prepared)
     coded, blank = cleaning.split_blank_codes(kept)
     latest_all = merge.latest_per_code(coded) if state is None else merge.latest_from_state(state)
+    if checkpoint:
+        latest_all = _stable(latest_all)
     nameless = merge.nameless_new_codes(latest_all, catalog.products)
     latest = latest_all.join(nameless, "product_code", "left_anti")
     latest = latest.join(merge.code_owners(catalog.products), "product_code", "left").withColumn(

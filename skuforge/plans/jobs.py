@@ -31,7 +31,8 @@ def _coded_rows(spark: SparkSession, folder: str) -> DataFrame:
 def _kept_latest(spark: SparkSession, folder: str) -> DataFrame:
     """latest_per_code over the kept rows, quarantined codes removed, with matched/product_id."""
     products = read_table(spark, folder, "catalog_products")
-    latest = merge.latest_per_code(_coded_rows(spark, folder))
+    shared_folder(spark)
+    latest = merge.latest_per_code(_coded_rows(spark, folder)).checkpoint(eager=True)
     latest = latest.join(merge.nameless_new_codes(latest, products), "product_code", "left_anti")
     return latest.join(merge.code_owners(products), "product_code", "left").withColumn(
         "matched", F.col("product_id").isNotNull())

@@ -228,7 +228,7 @@ WITH {FEED_CTES},
 tp AS (SELECT product_id FROM latest WHERE matched),
 tv AS (SELECT variant_id FROM catalog_variants WHERE product_id IN (SELECT product_id FROM tp))
 SELECT offer_id, partner_id, product_id, variant_id, price FROM supplier_offers
-WHERE product_id NOT IN (SELECT product_id FROM tp)
+WHERE (product_id IS NULL OR product_id NOT IN (SELECT product_id FROM tp))
   AND (variant_id IS NULL OR variant_id NOT IN (SELECT variant_id FROM tv))
 """
 
