@@ -52,7 +52,7 @@ def compare(spark_df, folder: str, sql: str, ignore: tuple[str, ...] = ()) -> tu
     scols, srows = spark_rows(spark_df)
     dcols, drows = duckdb_rows(folder, sql)
     cols = [c for c in scols if c not in ignore]
-    if sorted(cols) != sorted(c for c in dcols if c not in ignore):
+    if sorted(cols) != sorted(c for c in dcols if c not in ignore) or not cols:
         return False, f"columns differ: spark {scols} sql {dcols}"
     si = [scols.index(c) for c in cols]
     di = [dcols.index(c) for c in cols]
