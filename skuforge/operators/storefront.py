@@ -187,8 +187,8 @@ def _text_hits(spark: SparkSession, base: DataFrame, specs: DataFrame) -> DataFr
     ship_by_value(textmatch)
     scan_batches = textmatch.scan_batches
 
-    text_specs = specs.filter(F.col("text").isNotNull()).select(
-        "spec", "in_desc", F.lower(like_literal(F.col("text"))).alias("pattern"))
+    # The scan treats a backslash as an ordinary character, so the text goes in unescaped.
+    text_specs = specs.filter(F.col("text").isNotNull()).select("spec", "in_desc", F.lower("text").alias("pattern"))
     patterns = text_specs.select("pattern").distinct()
     n = patterns.count()
     if n == 0:
