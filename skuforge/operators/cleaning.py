@@ -79,20 +79,37 @@ def first_bad_batches(prepared: DataFrame) -> DataFrame:
     return prepared.filter("malformed").groupBy("source_file").agg(F.min("batch_no").alias("first_bad"))
 
 
+def file_table(prepared: DataFrame) -> DataFrame:
+    """One row per file: its first bad batch (null when none) and `_file_rank`, its place in
+    feed order (arrival time, then name). Built from a map-side-combined aggregate, so its size
+    is the number of files; ranking that small table is the only single-partition step."""
+    from pyspark.sql import Window
+
+    files = prepared.groupBy("source_file").agg(
+        F.min(F.when(F.col("malformed"), F.col("batch_no"))).alias("first_bad"),
+        F.min("received_at").alias("_file_received"))
+    rank = F.row_number().over(Window.orderBy("_file_received", "source_file"))
+    return files.withColumn("_file_rank", rank.cast("long")).drop("_file_received")
+
+
 def isolate_failures(prepared: DataFrame, batch_size: int = BATCH_SIZE) -> tuple[DataFrame, DataFrame]:
     """Split prepared feed rows into the accepted rows and a failure report.
 
     The first batch of a file holding a malformed price, and every later batch of that file, are
-    dropped; earlier batches and other files stay. The report has one row per failed file:
-    source_file, batch_no, first_sheet_row, last_sheet_row (sheet rows are 1-based and the
-    header is row 1), kept_rows."""
-    bad = first_bad_batches(prepared)
-    joined = prepared.join(bad, "source_file", "left")
-    kept = joined.filter(F.col("first_bad").isNull() | (F.col("batch_no") < F.col("first_bad"))).drop("first_bad")
+    dropped; earlier batches and other files stay. Accepted rows carry `_pos`, a long that orders
+    them as the feed does (file rank times 2**32 plus row_no). The report has one row per failed
+    file: source_file, batch_no, first_sheet_row, last_sheet_row (sheet rows are 1-based and
+    the header is row 1), kept_rows."""
+    files = file_table(prepared)
+    joined = prepared.join(files, "source_file", "left")
+    kept = (joined.filter(F.col("first_bad").isNull() | (F.col("batch_no") < F.col("first_bad")))
+            .withColumn("_pos", F.col("_file_rank") * F.lit(1 << 32) + F.col("row_no"))
+            .drop("first_bad", "_file_rank"))
     kept_counts = (
         joined.filter(F.col("first_bad").isNotNull() & (F.col("batch_no") < F.col("first_bad")))
         .groupBy("source_file").agg(F.count_distinct("row_no").alias("kept_rows"))
     )
+    bad = files.filter(F.col("first_bad").isNotNull())
     report = (
         bad.join(kept_counts, "source_file", "left")
         .select(

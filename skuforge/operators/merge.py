@@ -56,7 +56,7 @@ def latest_per_code(coded_rows: DataFrame) -> DataFrame:
     of the code's last row; text is cleaned and prices parsed. The ordering key is one long per
     row, and the aggregates combine map-side, so a code repeated on many rows is reduced before
     the shuffle."""
-    rows = with_feed_position(coded_rows)
+    rows = coded_rows if "_pos" in coded_rows.columns else with_feed_position(coded_rows)
     aggs = [F.expr(f"max_by(`{f}`, CASE WHEN `{f}` IS NOT NULL THEN _pos END)").alias(f) for f in VALUE_FIELDS]
     last = F.expr("max_by(struct(source_file, row_no, received_at), _pos)").alias("_last")
     reduced = rows.groupBy("product_code").agg(last, *aggs).select(

@@ -52,10 +52,12 @@ def variant_lines(slots: DataFrame) -> DataFrame:
 
 def decide_owners(lines: DataFrame) -> DataFrame:
     """Add `owner`: among lines sharing a SKU, the one with the lowest (product_code as text,
-    product_id, slot) owns it. A grouped minimum (combined map-side) joined back on the SKU."""
+    product_id, slot) owns it. A window over the SKU: one exchange, and the lines' own plan is
+    evaluated once. Lines sharing a SKU are the few slots that spell it, so no window is large."""
+    from pyspark.sql import Window
+
     rank = F.struct(F.col("product_code"), F.col("product_id"), F.col("slot"))
-    best = lines.groupBy("sku").agg(F.min(rank).alias("_best"))
-    return lines.join(best, "sku").withColumn("owner", rank == F.col("_best")).drop("_best")
+    return lines.withColumn("owner", rank == F.min(rank).over(Window.partitionBy("sku")))
 
 
 def build_variant_lines(products: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuforge.functions.frames import next_id
+from skuforge.functions.frames import fresh_ids, next_id
 from skuforge.operators import cleaning, merge, pricing, variants as var
 from skuforge.plans.catalog import Catalog, company_settings
 from skuforge.schema import MONEY
@@ -109,8 +109,6 @@ def merge_stage(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, com
     latest = latest_all.join(nameless, "product_code", "left_anti")
     latest = latest.join(merge.code_owners(catalog.products), "product_code", "left").withColumn(
         "matched", F.col("product_id").isNotNull())
-    if checkpoint:
-        latest = _stable(latest)
 
     matched_latest = latest.filter("matched")
     after = merge.apply_feed_values(catalog.products, matched_latest)
@@ -137,7 +135,6 @@ def merge_stage(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, com
         inserted.select(*cols).withColumns({"matched": F.lit(False), "created": F.lit(True), "touched": F.lit(True)}))
     if checkpoint:
         products = _stable(products)
-        changes = _stable(changes)
     return MergeStage(prepared, kept, failures, coded, blank, latest, nameless, products, changes,
                       changes.transform(merge.image_changes))
 
@@ -192,8 +189,10 @@ def run_import(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, comp
     vendors = catalog.vendors.unionByName(
         discovered.withColumns({"display_name": F.col("name"), "created_at": F.current_timestamp()}),
         allowMissingColumns=True)
-    vendors = _stable(vendors)
     offers = pricing.rebuild_offers(catalog.offers, products, variants, lines, vendors, touched, company_id, currency)
+    fresh = fresh_ids(offers.filter(F.col("offer_id").isNull()).drop("offer_id"), ["product_id", "variant_id"],
+                      next_id(catalog.offers, "offer_id"), "offer_id")
+    offers = offers.filter(F.col("offer_id").isNotNull()).unionByName(fresh)
 
     failed_files = st.failures.select("source_file")
     if extra_failed_files is not None:
@@ -202,8 +201,7 @@ def run_import(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, comp
     if extra_failed_files is not None:
         files = files.unionByName(extra_failed_files.select("source_file"))
     finish = finish_import(files, failed_files)
-    finish = _stable(finish)
-    no_failure = finish.filter("failed").isEmpty()
+    no_failure = bool(finish.select("complete").first()[0]) if not files.isEmpty() else True
     swept = bool(sweep and no_failure and not files.isEmpty())
 
     if swept:
