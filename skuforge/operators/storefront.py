@@ -231,7 +231,8 @@ def shop_search_counts(spark: SparkSession, searches: DataFrame, products: DataF
     product texts, else its category subtree, else its first facet run), and the other filters
     are semi joins on (spec, product) pairs. Specs with no filter count the listing once."""
     specs = _search_specs(searches)
-    spec_rows = specs.select("spec", "text", "in_desc", "category", "facets").distinct()
+    spec_rows = specs.select("spec", "text", "in_desc", "category", "facets").distinct().checkpoint(eager=True)
+    closure = closure.checkpoint(eager=True)
     base = shop_listing(products)
     base_ids = base.select("product_id")
     cats = product_category_pairs(base)
@@ -239,13 +240,16 @@ def shop_search_counts(spark: SparkSession, searches: DataFrame, products: DataF
     values = product_values(variants)
 
     text_c = _text_hits(spark, base, spec_rows)
-    cat_specs = spec_rows.filter(F.col("text").isNull() & F.col("category").isNotNull()).select("spec", "category")
+    # Category-only searches are counted per category below; the others start from candidates.
+    cat_specs = spec_rows.filter(F.col("text").isNull() & F.col("category").isNotNull() & F.col("facets").isNotNull()).select(
+        "spec", "category")
     cat_c = (cat_specs.join(closure.select(F.col("category_id").alias("category"), F.col("descendant_id").alias("category_id")), "category")
              .join(cats, "category_id").select("spec", "product_id").distinct())
     facet_specs = spec_rows.filter(F.col("text").isNull() & F.col("category").isNull() & F.col("facets").isNotNull())
     first_run = runs.join(facet_specs.select("spec"), "spec", "left_semi").filter(F.col("run") == 1)
     facet_c = first_run.join(values, ["attribute", "value"]).select("spec", "product_id").distinct()
-    candidates = text_c.unionByName(cat_c).unionByName(facet_c)
+    # Materialised once: every later filter reads these pairs, and the text scan runs once.
+    candidates = text_c.unionByName(cat_c).unionByName(facet_c).checkpoint(eager=True)
 
     # Category filter for specs whose candidates came from text.
     need_cat = spec_rows.filter(F.col("text").isNotNull() & F.col("category").isNotNull()).select("spec", "category")
@@ -254,7 +258,7 @@ def shop_search_counts(spark: SparkSession, searches: DataFrame, products: DataF
                     ["category", "category_id"], "left_semi")
               .select("spec", "product_id").distinct())
     no_cat_needed = candidates.join(need_cat.select("spec"), "spec", "left_anti")
-    candidates = no_cat_needed.unionByName(in_cat)
+    candidates = no_cat_needed.unionByName(in_cat).checkpoint(eager=True)
 
     # Facet filter: every run of the spec must be hit.
     n_runs = runs.groupBy("spec").agg(F.count_distinct("run").alias("n_runs"))
@@ -264,6 +268,14 @@ def shop_search_counts(spark: SparkSession, searches: DataFrame, products: DataF
     candidates = candidates.join(n_runs.select("spec"), "spec", "left_anti").unionByName(faceted)
 
     counts = candidates.join(base_ids, "product_id", "left_semi").groupBy("spec").agg(F.count(F.lit(1)).alias("n"))
+    # Distinct listed products under each category: (ancestor, product) rows number products
+    # times their categories' depth, whatever the number of searches.
+    ancestors = closure.select(F.col("category_id").alias("category"), F.col("descendant_id").alias("category_id"))
+    per_category = (cats.join(ancestors, "category_id").select("category", "product_id").distinct()
+                    .groupBy("category").agg(F.count(F.lit(1)).alias("n")))
+    browse = spec_rows.filter(F.col("text").isNull() & F.col("facets").isNull() & F.col("category").isNotNull())
+    counts = counts.unionByName(browse.join(per_category, "category", "left").select(
+        "spec", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
     n_all = base_ids.count()
     unfiltered = F.col("text").isNull() & F.col("category").isNull() & F.col("facets").isNull()
     return specs.join(counts, "spec", "left").select(

@@ -517,3 +517,22 @@ def import_backlog(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("pending_images"))
     both = files.crossJoin(pending)  # two one-row aggregates
     return both.select("queued_files", "pending_images", ((F.col("queued_files") + F.col("pending_images")) > 0).alias("backlog"))
+
+
+def import_product_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of the quarterly import: every existing product whose list price, active,
+    is_published or to_remove flag the run changes, with the values before and after, and every
+    product the run creates (before values null)."""
+    from skuforge.plans.importer import run_import
+    catalog = Catalog.load(spark, folder)
+    after = run_import(spark, _feed(spark, folder), catalog).products
+    cols = ["list_price", "active", "is_published", "to_remove"]
+    b = catalog.products.select("product_id", F.lit(True).alias("_existed"), *[F.col(c).alias(f"{c}_before") for c in cols])
+    a = after.select("product_id", "product_code", *[F.col(c).alias(f"{c}_after") for c in cols])
+    joined = a.join(b, "product_id", "left")
+    differs = F.lit(False)
+    for c in cols:
+        differs = differs | ~F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after"))
+    return joined.filter(differs).select(
+        "product_id", "product_code", F.col("_existed").isNull().alias("created"),
+        *[x for c in cols for x in (f"{c}_before", f"{c}_after")])

@@ -109,3 +109,21 @@ def test_last_row_wins_per_column(spark, small):
     base = catalog(spark, small, [product(1, "A", mfr_num="OLD", upc_code="999")])
     got = _by_code(run_import(spark, feed(spark, small, rows), base).products)["A"]
     assert (got.name, got.mfr_num, got.upc_code) == ("late", "M-1", "")
+
+
+def test_product_diff_lists_changes_and_creations(spark, small, tmp_path):
+    from skuforge.plans import jobs
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    base = _base(spark, small)
+    base.products.write.parquet(str(folder / "catalog_products.parquet"))
+    base.variants.write.parquet(str(folder / "catalog_variants.parquet"))
+    base.vendors.write.parquet(str(folder / "vendor_partners.parquet"))
+    base.offers.write.parquet(str(folder / "supplier_offers.parquet"))
+    base.companies.write.parquet(str(folder / "companies.parquet"))
+    _feed_rows(spark, small).write.parquet(str(folder / "feed_rows.parquet"))
+    diff = {r.product_code: r for r in jobs.import_product_diff(spark, str(folder)).collect()}
+    assert diff["7"].created and diff["7"].list_price_before is None
+    assert (diff["B"].active_before, diff["B"].active_after, diff["B"].to_remove_after) == (True, False, True)
+    assert float(diff["A"].list_price_before) == 5.0 and float(diff["A"].list_price_after) == 4.5
+    assert not diff["A"].created
