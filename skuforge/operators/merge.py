@@ -222,14 +222,21 @@ def sweep(rows: DataFrame, seen: Column, policy: str, scope: Column | None = Non
     return rows.withColumns({"to_remove": remove, "active": active})
 
 
-def check_unique(products: DataFrame, variants: DataFrame) -> DataFrame:
-    """Catalog keys held more than once: non-null SKUs and non-blank catalog numbers."""
+def check_unique(products: DataFrame, variants: DataFrame, attribute_lines: DataFrame | None = None) -> DataFrame:
+    """Catalog keys held more than once: non-null SKUs, non-blank catalog numbers and, given an
+    attribute-line table, repeated (product_id, attribute) lines (key 'product_id|attribute')."""
     skus = (variants.filter(F.col("sku").isNotNull()).groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
             .filter("n > 1").select(F.lit("sku").alias("kind"), F.col("sku").alias("key"), "n"))
     codes = (products.filter(F.col("product_code").isNotNull() & (F.col("product_code") != ""))
              .groupBy("product_code").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
              .select(F.lit("product_code").alias("kind"), F.col("product_code").alias("key"), "n"))
-    return skus.unionByName(codes)
+    out = skus.unionByName(codes)
+    if attribute_lines is not None:
+        lines = (attribute_lines.groupBy("product_id", "attribute").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+                 .select(F.lit("attribute_line").alias("kind"),
+                         F.concat_ws("|", F.col("product_id").cast("string"), "attribute").alias("key"), "n"))
+        out = out.unionByName(lines)
+    return out
 
 
 def removal_candidates(products: DataFrame) -> DataFrame:

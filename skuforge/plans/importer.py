@@ -242,14 +242,18 @@ def run_import(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, comp
         files=written["files"], swept=swept, location=out)
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str) -> dict[str, DataFrame]:
-    """Write each table to `<out>/<name>.parquet` (a new location) and read it back."""
-    result = {}
-    for name, df in tables.items():
-        path = f"{out}/{name}.parquet"
-        df.write.mode("errorifexists").parquet(path)
-        result[name] = spark.read.parquet(path)
-    return result
+def write_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str, parallel: int = 4) -> dict[str, DataFrame]:
+    """Write each table to `<out>/<name>.parquet` (a new location) and read it back. The tables
+    are independent, so up to `parallel` writes run as concurrent Spark jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    def write(item):
+        name, df = item
+        df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, tables.items()))
+    return {name: spark.read.parquet(f"{out}/{name}.parquet") for name in tables}
 
 
 def products_output(result: ImportResult) -> DataFrame:

@@ -127,3 +127,10 @@ def test_product_diff_lists_changes_and_creations(spark, small, tmp_path):
     assert (diff["B"].active_before, diff["B"].active_after, diff["B"].to_remove_after) == (True, False, True)
     assert float(diff["A"].list_price_before) == 5.0 and float(diff["A"].list_price_after) == 4.5
     assert not diff["A"].created
+
+
+def test_import_leaves_no_duplicate_keys(spark, small):
+    from skuforge.operators.merge import check_unique
+    result = run_import(spark, _feed_rows(spark, small), _base(spark, small))
+    dup = check_unique(result.products, result.variants, result.attribute_lines)
+    assert dup.filter(F.col("kind") != "product_code").count() == 0
