@@ -134,3 +134,26 @@ def test_import_leaves_no_duplicate_keys(spark, small):
     result = run_import(spark, _feed_rows(spark, small), _base(spark, small))
     dup = check_unique(result.products, result.variants, result.attribute_lines)
     assert dup.filter(F.col("kind") != "product_code").count() == 0
+
+
+def test_write_catalog_round_trip(spark, odd, tmp_path):
+    from skuforge.plans.catalog import Catalog
+    from skuforge.sources.catalog_store import read_catalog, tables_equal, write_catalog
+    base = Catalog.load(spark, odd)
+    write_catalog(base, str(tmp_path / "one"))
+    write_catalog(base, str(tmp_path / "two"))
+    one, two = read_catalog(spark, str(tmp_path / "one")), read_catalog(spark, str(tmp_path / "two"))
+    for name in ("products", "variants", "vendors", "offers"):
+        assert tables_equal(getattr(base, name), getattr(one, name)), name
+        assert tables_equal(getattr(one, name), getattr(two, name)), name
+
+
+def test_single_variant_offer_uses_its_slot_and_highest_vendor(spark, small):
+    # Made-up vendors: two contacts share one name.
+    vendors = [{"partner_id": 4, "name": "Acme", "active": True}, {"partner_id": 9, "name": "Acme", "active": True}]
+    base = catalog(spark, small, [product(1, "Z")], vendors=vendors)
+    rows = [{"source_file": "f.csv", "row_no": 0, **cells("Q", "Only slot two", vendor_name="Acme", size_2="Box",
+                                                         unit_2="BX", unitqty_2="10", cost_2="7.5", list_2="9")}]
+    result = run_import(spark, feed(spark, small, rows), base)
+    offers = [(r.partner_id, r.variant_id, float(r.price)) for r in result.offers.collect()]
+    assert offers == [(9, None, 7.5)]
