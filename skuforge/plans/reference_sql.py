@@ -484,3 +484,36 @@ pairs AS (
                              = (SELECT n FROM nruns WHERE nruns.search_id = s.search_id)))
 SELECT s.search_id, count(p.product_id) AS n_products FROM s LEFT JOIN pairs p USING (search_id) GROUP BY s.search_id
 """
+
+_SEEN = f"""
+touched_p AS (
+  SELECT u.product_id, u.product_code, {', '.join(f'u.{f}' for f in VALUE_FIELDS)} FROM upd u JOIN ch USING (product_id) WHERE ch.changed
+  UNION ALL
+  SELECT CAST(NULL AS BIGINT), product_code, {', '.join(VALUE_FIELDS)} FROM latest WHERE NOT matched),
+tslots AS ({_unpivot('touched_p', 'product_id, product_code')}),
+tlines AS (SELECT *, concat_ws('', product_code, unit, unitqty) AS sku FROM tslots),
+towners AS (SELECT * FROM tlines QUALIFY row_number() OVER (PARTITION BY sku ORDER BY product_code, slot) = 1),
+unch AS (SELECT u.* FROM upd u JOIN ch USING (product_id) WHERE NOT ch.changed),
+uslots AS ({_unpivot('unch', 'product_id, product_code')}),
+ulines AS (SELECT DISTINCT product_id, concat_ws('', product_code, unit, unitqty) AS sku FROM uslots),
+restamped AS (SELECT v.variant_id, v.product_id, v.sku, unch.source_file FROM catalog_variants v
+              JOIN ulines l ON l.product_id = v.product_id AND l.sku = v.sku JOIN unch ON unch.product_id = v.product_id
+              WHERE v.active),
+seen_v AS (SELECT variant_id FROM catalog_variants WHERE sku IN (SELECT sku FROM towners)
+           UNION SELECT variant_id FROM restamped)
+"""
+
+STAMP_SEEN_SQL = f"""
+WITH {FEED_CTES}, {_UPDATED}, {_CHANGES}, {_SEEN}
+SELECT variant_id, product_id, sku, source_file FROM restamped
+"""
+
+# Company 1 sweeps under the archive policy.
+SWEEP_STALE_SQL = f"""
+WITH {FEED_CTES}, {_UPDATED}, {_CHANGES}, {_SEEN}
+SELECT 'product' AS kind, p.product_id AS id, m.product_id IS NOT NULL AS active, m.product_id IS NULL AS to_remove
+FROM catalog_products p LEFT JOIN (SELECT product_id FROM latest WHERE matched) m USING (product_id)
+UNION ALL
+SELECT 'variant', v.variant_id, s.variant_id IS NOT NULL, s.variant_id IS NULL
+FROM catalog_variants v LEFT JOIN seen_v s USING (variant_id)
+"""
