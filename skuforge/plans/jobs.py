@@ -50,22 +50,26 @@ def feed_variant_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Integer-looking text canonicalised in the key and code columns of every feed row ('007' -> '7')."""
     rows = cleaning.dedupe_rows(_feed(spark, folder))
     cols = ["product_code", "upc_code", "upn_code", "mfr_num", "unspsc", "unitqty_1", "unitqty_2", "unitqty_3"]
     return cleaning.clean_text(rows.select("source_file", "row_no", *cols), cols)
 
 
 def clean_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feed row's six price cells as exact decimals, with a flag for malformed cells."""
     rows = cleaning.dedupe_rows(_feed(spark, folder)).select("source_file", "row_no", *PRICE_FIELDS)
     return cleaning.clean_numbers(rows).select("source_file", "row_no", *PRICE_FIELDS, "malformed")
 
 
 def isolate_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed file with a malformed price: its first bad 1,000-row batch (dropped with all later ones) and the sheet rows to report."""
     _, report = cleaning.isolate_failures(cleaning.prepare_feed(_feed(spark, folder)))
     return report
 
 
 def quarantine_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed rows kept out of the catalog, with the reason: blank catalog number, or a new code without a name."""
     products = read_table(spark, folder, "catalog_products")
     kept, _ = cleaning.isolate_failures(cleaning.prepare_feed(_feed(spark, folder)))
     coded, blank = cleaning.split_blank_codes(kept)
@@ -74,16 +78,19 @@ def quarantine_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def slice_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows [1000, 2000) of every feed file with their batch number: the second import batch."""
     return cleaning.slice_feed(_feed(spark, folder), 1000, 2000).select("source_file", "row_no", "batch_no", "product_code")
 
 
 # ---- merge ---------------------------------------------------------------------------------
 
 def latest_per_code(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per kept catalog number: for each field, the last value a file carrying that column gave."""
     return _kept_latest(spark, folder).drop("received_at", "matched", "product_id")
 
 
 def split_new_existing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each kept catalog number, whether it matches an existing product (archived ones too), and which."""
     return _kept_latest(spark, folder).select("product_code", "matched", "product_id")
 
 
@@ -94,12 +101,14 @@ def _updated(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 
 
 def update_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched products after the feed overwrites the columns its files carry, re-activated and stamped."""
     from skuforge.schema import FEED_FIELDS
     _, after = _updated(spark, folder)
     return after.filter("matched").select("product_id", *FEED_FIELDS, "active", "is_published", "source_file")
 
 
 def insert_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The products a run creates for new catalog numbers with a name: feed values, defaults, drop-ship route, image flag."""
     from skuforge.functions.frames import next_id
     from skuforge.schema import FEED_FIELDS
     products = read_table(spark, folder, "catalog_products")
@@ -112,31 +121,37 @@ def insert_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def apply_create_defaults(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed values each new catalog number's product is created with."""
     new = _kept_latest(spark, folder).filter(~F.col("matched"))
     return merge.create_defaults(new)
 
 
 def apply_update_stamps(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched products re-activated, re-published and stamped with the file that listed them last."""
     latest = _kept_latest(spark, folder)
     return merge.update_stamps(latest.select("product_code", "matched", "product_id"), latest)
 
 
 def enable_dropshipping(spark: SparkSession, folder: str) -> DataFrame:
+    """The route set of each new product: the drop-ship route added."""
     new = _kept_latest(spark, folder).filter(~F.col("matched"))
     return new.select("product_code", merge.enable_dropshipping(F.lit(None)).alias("routes"))
 
 
 def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each matched product and whether the import changes it (only changed ones get new variants and offers)."""
     products, after = _updated(spark, folder)
     return merge.detect_changes(products, after).select("product_id", "product_code", "changed")
 
 
 def detect_image_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Matched products whose image URL the feed changes to a non-blank value, so the image is fetched again."""
     products, after = _updated(spark, folder)
     return merge.image_changes(merge.detect_changes(products, after))
 
 
 def flag_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Products the run flags for image download: every new product and matched ones with a changed URL."""
     products, after = _updated(spark, folder)
     latest = _kept_latest(spark, folder)
     new = latest.filter(~F.col("matched")).select("product_code", F.lit(None).cast("long").alias("product_id"))
@@ -147,10 +162,12 @@ def flag_images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog keys held more than once: SKUs and catalog numbers (a data-quality report)."""
     return merge.check_unique(read_table(spark, folder, "catalog_products"), read_table(spark, folder, "catalog_variants"))
 
 
 def removal_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Products flagged for removal, archived or not, for review."""
     return merge.removal_candidates(read_table(spark, folder, "catalog_products"))
 
 
@@ -165,10 +182,12 @@ def _variants(spark, folder):
 
 
 def unpivot_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's counted size slots as rows, identical slots collapsed."""
     return var.unpivot_sizes(_products(spark, folder)).drop("product_code")
 
 
 def extend_size_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Sizes the products use that the 'Size' attribute does not know yet."""
     known = _variants(spark, folder).filter(F.col("size").isNotNull()).select(F.col("size").alias("value")).distinct()
     return var.extend_size_dictionary(var.unpivot_sizes(_products(spark, folder)), known)
 
@@ -178,19 +197,23 @@ def _lines(spark, folder):
 
 
 def build_variant_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each size slot's SKU and size value, and which product owns a SKU several slots make."""
     return _lines(spark, folder).select("product_id", "product_code", "slot", "sku", "attribute", "value", "list", "cost", "owner")
 
 
 def upsert_attribute_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One active 'Size' line per product offering a non-empty size."""
     return var.upsert_attribute_lines(_lines(spark, folder))
 
 
 def link_line_values(spark: SparkSession, folder: str) -> DataFrame:
+    """The size values on each product's 'Size' line, existing ones kept."""
     lines = _lines(spark, folder)
     return var.link_line_values(lines, var.upsert_attribute_lines(lines), var.existing_size_pairs(_variants(spark, folder)))
 
 
 def extend_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Product options: existing sizes kept, new sizes added active with no surcharge."""
     lines = _lines(spark, folder)
     return var.extend_options(lines, var.upsert_attribute_lines(lines), var.existing_size_pairs(_variants(spark, folder)))
 
@@ -202,19 +225,23 @@ def _upserted(spark, folder):
 
 
 def upsert_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The variants table after upserting one variant per owned SKU."""
     return _upserted(spark, folder).filter(F.col("sku").isNotNull()).select(
         "sku", "variant_id", "product_id", "size", "unit", "unitqty", "base_list_price", "active", "to_remove", "source_file")
 
 
 def link_variant_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Each variant's link to the option of its current size."""
     return var.link_variant_options(_upserted(spark, folder))
 
 
 def upsert_costs(spark: SparkSession, folder: str) -> DataFrame:
+    """Company 1's purchase cost per owned SKU."""
     return var.upsert_costs(_lines(spark, folder).filter("owner"), 1)
 
 
 def combination_indices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each linked variant's sorted, comma-joined option ids."""
     return var.combination_indices(var.link_variant_options(_upserted(spark, folder)))
 
 
@@ -226,33 +253,40 @@ def _touched(spark, folder):
 
 
 def sync_variant_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """List price set to the base price for every variant of a product the feed touches."""
     variants = _variants(spark, folder)
     t = _touched(spark, folder)
     return variants.join(t, "product_id", "left_semi").select("variant_id", F.col("base_list_price").alias("lst_price"))
 
 
 def rollup_list_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's list price: the least base price of its active variants, else unchanged."""
     return pricing.rollup_list_price(_products(spark, folder), _variants(spark, folder)).select("product_id", "list_price")
 
 
 def effective_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Each variant's sale price: its base price, or its product's list price when the base is 0."""
     return pricing.effective_price(_variants(spark, folder), _products(spark, folder))
 
 
 def convert_price_uom(spark: SparkSession, folder: str) -> DataFrame:
+    """Each variant's price restated per dozen and per kilogram where the units allow it."""
     prices = pricing.effective_price(_variants(spark, folder), _products(spark, folder))
     return pricing.convert_price_uom(prices, "Units", {"price_per_dozen": "Dozens", "price_per_kg": "kg"})
 
 
 def discover_vendors(spark: SparkSession, folder: str) -> DataFrame:
+    """New vendor contacts for feed vendor names no contact carries yet."""
     return pricing.discover_vendors(read_table(spark, folder, "vendor_partners"), _kept_latest(spark, folder))
 
 
 def variant_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product with a known vendor: its variant count and the contact that sells it."""
     return pricing.variant_counts(_products(spark, folder), _variants(spark, folder), read_table(spark, folder, "vendor_partners"))
 
 
 def purge_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor offers kept after removing those of products the feed touches."""
     kept = pricing.purge_offers(read_table(spark, folder, "supplier_offers"), _variants(spark, folder), _touched(spark, folder))
     return kept.select("offer_id", "partner_id", "product_id", "variant_id", "price")
 
@@ -270,16 +304,19 @@ def _offer_inputs(spark, folder):
 
 
 def single_variant_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-level vendor offers for single-variant products, priced at that variant's slot cost."""
     counts, products, variants, lines, currency = _offer_inputs(spark, folder)
     return pricing.single_variant_offers(counts, products, variants, lines, 1, currency)
 
 
 def multi_variant_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-variant vendor offers for multi-variant products, priced at each variant's slot cost."""
     counts, products, variants, lines, currency = _offer_inputs(spark, folder)
     return pricing.multi_variant_offers(counts, products, variants, lines, 1, currency)
 
 
 def rebuild_offers(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor offers after rebuilding them for the products the feed touches."""
     products, variants = _products(spark, folder), _variants(spark, folder)
     vendors = read_table(spark, folder, "vendor_partners")
     latest = _kept_latest(spark, folder)
@@ -292,6 +329,7 @@ def rebuild_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def offer_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor offers with their product's catalog number and their variant's removal flag."""
     return pricing.offer_listing(read_table(spark, folder, "supplier_offers"), _products(spark, folder), _variants(spark, folder))
 
 
@@ -305,6 +343,7 @@ def _merged(spark, folder):
 
 
 def stamp_seen(spark: SparkSession, folder: str) -> DataFrame:
+    """Variants of unchanged matched products that the run restamps so the sweep keeps them."""
     catalog, st = _merged(spark, folder)
     unchanged = st.products.filter(F.col("matched") & ~F.col("touched")).select("product_id", "source_file")
     current = var.variant_lines(var.unpivot_sizes(st.products.join(unchanged.select("product_id"), "product_id", "left_semi")))
@@ -312,6 +351,7 @@ def stamp_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sweep_stale(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product and variant after the stale sweep under company 1's policy."""
     from skuforge.functions.frames import next_id
     catalog, st = _merged(spark, folder)
     policy = _company(spark, folder, 1)["stale_policy"]
@@ -332,28 +372,33 @@ def sweep_stale(spark: SparkSession, folder: str) -> DataFrame:
 # ---- storefront ----------------------------------------------------------------------------
 
 def search_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Products matching the shop text search 'pipette tip' in name or descriptions."""
     from skuforge.operators import storefront as shop
     return shop.search_text(_products(spark, folder), "pipette tip", True).select("product_id")
 
 
 def category_descendants(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop category tree closed: every category with each category below it and the distance."""
     from skuforge.operators import storefront as shop
     return shop.category_descendants(spark, read_table(spark, folder, "shop_categories"))
 
 
 def filter_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Products in shop category 3 or any category below it."""
     from skuforge.operators import storefront as shop
     closure = shop.category_descendants(spark, read_table(spark, folder, "shop_categories"))
     return shop.filter_category(_products(spark, folder), closure, 3).select("product_id")
 
 
 def filter_facets(spark: SparkSession, folder: str) -> DataFrame:
+    """Products offering size Box or Case (one facet run)."""
     from skuforge.operators import storefront as shop
     values = shop.product_values(_variants(spark, folder))
     return shop.filter_facets(spark, _products(spark, folder), values, [("Size", "Box"), ("Size", "Case")]).select("product_id")
 
 
 def visible_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Options a product page shows, with the sign and size of any surcharge."""
     from skuforge.operators import storefront as shop
     lines = _lines(spark, folder)
     variants = _variants(spark, folder)
@@ -362,16 +407,19 @@ def visible_options(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Product page details, each shown only when non-empty."""
     from skuforge.operators import storefront as shop
     return shop.product_details(_products(spark, folder))
 
 
 def cart_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each shop visitor may add to cart and buy."""
     from skuforge.operators import storefront as shop
     return shop.cart_eligibility(read_table(spark, folder, "shop_visitors"), read_table(spark, folder, "companies"))
 
 
 def priced_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Wishlist and comparison rows with name, sale description, price and the visitor's cart rule."""
     from skuforge.operators import storefront as shop
     products, variants = _products(spark, folder), _variants(spark, folder)
     return shop.priced_selection(read_table(spark, folder, "wishlist_rows"), variants, products,
@@ -380,6 +428,7 @@ def priced_selection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shop_search_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """For every logged storefront search, how many products the shop lists for it."""
     from skuforge.operators import storefront as shop
     shared_folder(spark)
     closure = shop.category_descendants(spark, read_table(spark, folder, "shop_categories"))
@@ -390,11 +439,13 @@ def shop_search_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---- images --------------------------------------------------------------------------------
 
 def pending_images(spark: SparkSession, folder: str) -> DataFrame:
+    """The image download queue in id order, in batches of 80."""
     from skuforge.operators import images
     return images.pending_images(_products(spark, folder))
 
 
 def fetch_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct URL of the image queue fetched once, with bytes or failure."""
     from skuforge.operators import images
     from skuforge.session import new_run_location
     queue = images.pending_images(_products(spark, folder))
@@ -402,6 +453,7 @@ def fetch_images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def download_images(spark: SparkSession, folder: str) -> DataFrame:
+    """The image job: queued products' images fetched (once per URL) and their flags after it."""
     from skuforge.operators import images
     from skuforge.session import new_run_location
     products = _products(spark, folder)
@@ -411,6 +463,7 @@ def download_images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def download_selected_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Manual image refresh of every product of company 2, whatever its flags."""
     from skuforge.operators import images
     from skuforge.session import new_run_location
     products = _products(spark, folder)
@@ -428,26 +481,31 @@ def _decoded(spark, folder):
 
 
 def read_csv_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of every readable CSV upload, by row and header position."""
     from skuforge.sources import uploads
     return uploads.feed_cells(_decoded(spark, folder), "csv")
 
 
 def read_xlsx_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of every readable XLSX upload's first sheet, by row and header position."""
     from skuforge.sources import uploads
     return uploads.feed_cells(_decoded(spark, folder), "xlsx")
 
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every queued upload with its type, status, row count and header width."""
     from skuforge.sources import uploads
     return uploads.read_feed_folder(_decoded(spark, folder))
 
 
 def map_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each header of every readable upload resolved to a catalog field, or to none."""
     from skuforge.sources import uploads
     return uploads.map_headers(spark, _decoded(spark, folder))
 
 
 def load_feed_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every readable upload's rows typed like landed feed rows, columns matched by header."""
     from skuforge.schema import FEED_FIELDS
     from skuforge.sources import uploads
     rows = uploads.load_feed_uploads(spark, _decoded(spark, folder), read_table(spark, folder, "feed_files"))
@@ -455,6 +513,7 @@ def load_feed_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def split_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Readable uploads cut into CSV parts of at most 250 rows each, with the real header; the part list."""
     from skuforge.session import new_run_location
     from skuforge.sources.feed_parts import split_feed as split
     out = new_run_location(spark, "split-feed")
@@ -464,6 +523,7 @@ def split_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog written to a new location and read back, as the next run would read it."""
     from skuforge.session import new_run_location
     from skuforge.sources.catalog_store import read_catalog, write_catalog as write
     out = new_run_location(spark, "catalog")
@@ -480,17 +540,20 @@ def _run(spark, folder, feed, company_id=1, policy=None, sweep=True, extra_faile
 
 
 def import_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """The quarterly import: every landed feed file applied to the catalog; the products afterwards."""
     from skuforge.plans.importer import products_output
     return products_output(_run(spark, folder, _feed(spark, folder)))
 
 
 def import_selected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Manual import of company 2's files under its 'flag' policy; the products afterwards."""
     from skuforge.plans.importer import products_output
     feed = _feed(spark, folder).filter(F.col("source_file").startswith("landing/co2/"))
     return products_output(_run(spark, folder, feed, company_id=2))
 
 
 def import_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The import started from the upload folder; the products afterwards."""
     from skuforge.plans.importer import products_output
     from skuforge.sources import uploads
     decoded = _decoded(spark, folder)
@@ -499,6 +562,7 @@ def import_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def import_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Import log counts: products created and changed per feed file and batch."""
     from skuforge.plans.importer import import_stats as stats, merge_stage
     shared_folder(spark)
     st = merge_stage(spark, _feed(spark, folder), Catalog.load(spark, folder), 1)
@@ -506,12 +570,14 @@ def import_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def finish_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run file: whether it failed, and whether the run completes and sweeps."""
     from skuforge.plans.importer import finish_import as finish
     prepared = cleaning.prepare_feed(_feed(spark, folder))
     return finish(prepared.select("source_file"), cleaning.first_bad_batches(prepared).select("source_file"))
 
 
 def import_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads still queued plus images still pending: the work that keeps the jobs re-arming."""
     files = read_table(spark, folder, "feed_files").agg(F.count(F.lit(1)).alias("queued_files"))
     pending = _products(spark, folder).filter(F.col("image_updated") & ~F.col("image_failed")).agg(
         F.count(F.lit(1)).alias("pending_images"))
