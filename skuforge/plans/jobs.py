@@ -515,11 +515,14 @@ def load_feed_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def split_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Readable uploads cut into CSV parts of at most 250 rows each, with the real header; the part list."""
     from skuforge.session import new_run_location
-    from skuforge.sources.feed_parts import split_feed as split
+    from skuforge.sources.feed_parts import retired_files, split_feed as split
     out = new_run_location(spark, "split-feed")
-    manifest, _ = split(_decoded(spark, folder), f"{out}/parts", rows=250)
+    manifest, not_split = split(_decoded(spark, folder), f"{out}/parts", rows=250)
     manifest.write.parquet(f"{out}/manifest")
-    return spark.read.parquet(f"{out}/manifest")
+    manifest = spark.read.parquet(f"{out}/manifest")
+    retired_files(manifest).write.parquet(f"{out}/retired")
+    not_split.write.parquet(f"{out}/not_split")
+    return manifest
 
 
 def write_catalog(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,12 @@ from skuforge.sources import parts
 MANIFEST_SCHEMA = "source_path string, part_name string, part_no int, n_rows long, first_row_no long"
 
 
+def retired_files(manifest: DataFrame) -> DataFrame:
+    """Uploads that were split, one row each with their part count: these leave the queue, as
+    their parts take their place."""
+    return manifest.groupBy("source_path").agg(F.count(F.lit(1)).alias("n_parts"))
+
+
 def split_feed(decoded: DataFrame, out: str, rows: int = 100_000) -> tuple[DataFrame, DataFrame]:
     """Write the parts of every ok upload to `out` and return (manifest, not_split).
 
