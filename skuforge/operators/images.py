@@ -11,7 +11,8 @@ from skuforge.functions.frames import global_positions
 from skuforge.sources import fetchers
 
 IMAGE_BATCH = 80
-# Concurrent fetches per stage: URLs are spread over this many tasks.
+# Most concurrent fetch tasks (a courtesy bound toward image hosts); fewer when the session
+# has fewer cores.
 FETCH_TASKS = 64
 IMAGES_SCHEMA = "url string, ok boolean, content binary, error string"
 
@@ -34,7 +35,8 @@ def fetch_images(spark: SparkSession, urls: DataFrame, out: str, fetcher: fetche
     todo = urls.filter(F.col("url").isNotNull()).select("url").distinct()
     if stored is not None:
         todo = todo.join(stored.select("url"), "url", "left_anti")
-    fetched = todo.repartition(FETCH_TASKS, "url").mapInPandas(
+    tasks = max(1, min(FETCH_TASKS, spark.sparkContext.defaultParallelism))
+    fetched = todo.repartition(tasks, "url").mapInPandas(
         lambda it: fetchers.fetch_batches(it, fetcher), IMAGES_SCHEMA)
     fetched.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
