@@ -51,3 +51,20 @@ def next_id(df: DataFrame, col: str) -> int:
     """One more than the largest id in a column (1 for an empty table): a single scalar."""
     value = df.agg(F.max(col)).first()[0]
     return int(value or 0) + 1
+
+
+def ordered_positions(df: DataFrame, order_cols: list[str], out: str = "position") -> DataFrame:
+    """1-based position of each row in ascending order of order_cols (a unique key), computed
+    without a single-task sort: rows are range-partitioned on the key, each partition's size
+    is summed into an offset over the small table of partition counts, and each partition
+    numbers its own rows. Range partitions hold contiguous key ranges in partition order, so
+    offset plus local number is the global position."""
+    ranged = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id())
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
+    ).fillna(0, subset=["_offset"])
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order_cols))
+    return (ranged.withColumn("_local", local).join(offsets, "_part")
+            .withColumn(out, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_part", "_local", "_offset"))

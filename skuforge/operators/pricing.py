@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skuforge.functions.frames import next_id
+from skuforge.functions.frames import next_id, ordered_positions
 from skuforge.schema import MONEY
 
 
@@ -75,13 +75,13 @@ def convert_price_uom(prices: DataFrame, from_uom: str, to_uoms: dict[str, str],
 def discover_vendors(vendors: DataFrame, names: DataFrame) -> DataFrame:
     """A new contact for each distinct non-empty vendor name no contact carries (exact match,
     inactive contacts included): partner_id = largest existing id + rank of the name in
-    code-point order. The set of new names is the (small) set of vendors new to the catalog."""
+    code-point order (Spark orders strings by their UTF-8 bytes, which is code-point order).
+    Ranks come from ordered_positions, so no single task sorts the names."""
     new = (names.select(F.col("vendor_name").alias("name")).filter(F.col("name").isNotNull() & (F.col("name") != ""))
            .distinct().join(vendors.select("name").filter(F.col("name").isNotNull()), "name", "left_anti"))
     top = next_id(vendors, "partner_id") - 1
-    rank = F.row_number().over(Window.orderBy("name"))
-    return new.select(
-        "name", (F.lit(top) + rank).cast("long").alias("partner_id"), F.lit(True).alias("active"),
+    return ordered_positions(new, ["name"], "_rank").select(
+        "name", (F.lit(top) + F.col("_rank")).cast("long").alias("partner_id"), F.lit(True).alias("active"),
         F.lit("contact").alias("partner_type"))
 
 

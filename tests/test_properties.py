@@ -36,3 +36,19 @@ def test_latest_values_ignore_row_order_and_grouping(spark, odd):
     merged = merge.latest_from_state(merge.merge_code_states(*parts))
     cols = whole.columns
     assert _rows(whole) == _rows(merge.latest_per_code(shuffled).select(*cols)) == _rows(merged.select(*cols))
+
+
+def test_positions_equal_a_plain_sort(spark):
+    import random
+
+    from skuforge.functions.frames import global_positions, ordered_positions
+    rng = random.Random(11)
+    keys = sorted({rng.randrange(0, 10 ** 7) for _ in range(3000)})
+    names = sorted({"".join(rng.choice("abcXYZé ") for _ in range(rng.randint(1, 6))) for _ in range(800)})
+    ids = spark.createDataFrame([(k,) for k in rng.sample(keys, len(keys))], "id long").repartition(6)
+    got = {r.id: r.position for r in global_positions(ids, "id", bucket_bits=10).collect()}
+    assert got == {k: i + 1 for i, k in enumerate(keys)}
+    strs = spark.createDataFrame([(n,) for n in rng.sample(names, len(names))], "name string").repartition(5)
+    got = {r.name: r.position for r in ordered_positions(strs, ["name"]).collect()}
+    expected = sorted(names, key=lambda s: s.encode("utf-8"))
+    assert got == {n: i + 1 for i, n in enumerate(expected)}
