@@ -3,7 +3,7 @@ and the stale sweep."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skuforge.functions.columns import is_blank
@@ -15,8 +15,10 @@ def with_feed_position(rows: DataFrame) -> DataFrame:
     """Add `_pos`, a long that orders rows as the feed does (received_at, source_file, row_no):
     the file's rank among the run's files times 2**32 plus row_no. Files are ranked on the
     distinct (received_at, source_file) pairs, one row per file."""
+    from skuforge.functions.frames import ordered_positions
+
     files = rows.select("received_at", "source_file").distinct()
-    ranked = files.withColumn("_file_rank", F.row_number().over(Window.orderBy("received_at", "source_file")))
+    ranked = ordered_positions(files, ["received_at", "source_file"], "_file_rank")
     return rows.join(ranked, ["received_at", "source_file"]).withColumn(
         "_pos", F.col("_file_rank").cast("long") * F.lit(1 << 32) + F.col("row_no")).drop("_file_rank")
 
