@@ -157,3 +157,18 @@ def test_single_variant_offer_uses_its_slot_and_highest_vendor(spark, small):
     result = run_import(spark, feed(spark, small, rows), base)
     offers = [(r.partner_id, r.variant_id, float(r.price)) for r in result.offers.collect()]
     assert offers == [(9, None, 7.5)]
+
+
+def test_second_import_of_the_given_feed_changes_nothing(spark, odd):
+    from collections import Counter
+
+    from skuforge.plans.catalog import Catalog, read_table
+    base = Catalog.load(spark, odd)
+    feed_rows = read_table(spark, odd, "feed_rows")
+    first = run_import(spark, feed_rows, base)
+    second = run_import(spark, feed_rows, Catalog(first.products, first.variants, first.vendors, first.offers,
+                                                  base.companies))
+    rows = lambda df: Counter(tuple(r) for r in df.collect())
+    assert rows(first.products.select(*PRODUCT_OUTPUT)) == rows(second.products.select(*PRODUCT_OUTPUT))
+    assert rows(first.variants) == rows(second.variants)
+    assert second.import_log.agg(F.sum("created"), F.sum("updated")).first() == (0, 0)
