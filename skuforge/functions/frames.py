@@ -40,11 +40,11 @@ def global_positions(df: DataFrame, key: str, out: str = "position", bucket_bits
 
 
 def fresh_ids(df: DataFrame, order_cols: list[str], start: int, out: str) -> DataFrame:
-    """Unique new ids, all at or above `start`. Rows are range-partitioned and sorted on
-    order_cols (a unique key), so the same input always receives the same ids, and no single
-    task numbers every row; ids are unique but need not be dense."""
-    ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    return ordered.withColumn(out, (F.lit(int(start)) + F.monotonically_increasing_id()).cast("long"))
+    """Dense new ids start, start + 1, ... in ascending order of order_cols (a unique key), so the
+    same input always receives the same ids whatever its partitioning; numbered without a
+    single-task sort (ordered_positions)."""
+    return ordered_positions(df, order_cols, "_fresh").withColumn(
+        out, (F.lit(int(start)) - 1 + F.col("_fresh")).cast("long")).drop("_fresh")
 
 
 def next_id(df: DataFrame, col: str) -> int:

@@ -52,3 +52,18 @@ def test_positions_equal_a_plain_sort(spark):
     got = {r.name: r.position for r in ordered_positions(strs, ["name"]).collect()}
     expected = sorted(names, key=lambda s: s.encode("utf-8"))
     assert got == {n: i + 1 for i, n in enumerate(expected)}
+
+
+def test_import_ignores_partition_count_new_ids_included(spark, odd):
+    from skuforge.plans.catalog import Catalog
+    from skuforge.plans.importer import PRODUCT_OUTPUT, run_import
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            result = run_import(spark, read_table(spark, odd, "feed_rows"), Catalog.load(spark, odd))
+            results.append((_rows(result.products.select(*PRODUCT_OUTPUT)), _rows(result.variants), _rows(result.offers)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1]
