@@ -81,14 +81,15 @@ def first_bad_batches(prepared: DataFrame) -> DataFrame:
 
 def file_table(prepared: DataFrame) -> DataFrame:
     """One row per file: its first bad batch (null when none) and `_file_rank`, its place in
-    feed order (arrival time, then name). Built from a map-side-combined aggregate, so its size
-    is the number of files, and ranked without a single-task sort (ordered_positions)."""
-    from skuforge.functions.frames import ordered_positions
+    feed order (arrival time, then name). Built from a map-side-combined aggregate, so it holds
+    one small row per file of the run; ranking it is a window over that table alone."""
+    from pyspark.sql import Window
 
     files = prepared.groupBy("source_file").agg(
         F.min(F.when(F.col("malformed"), F.col("batch_no"))).alias("first_bad"),
         F.min("received_at").alias("_file_received"))
-    return ordered_positions(files, ["_file_received", "source_file"], "_file_rank").drop("_file_received")
+    rank = F.row_number().over(Window.orderBy("_file_received", "source_file"))
+    return files.withColumn("_file_rank", rank.cast("long")).drop("_file_received")
 
 
 def isolate_failures(prepared: DataFrame, batch_size: int = BATCH_SIZE) -> tuple[DataFrame, DataFrame]:
