@@ -3,11 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skuforge.llm import simhash
+from skuforge.llm import byte_bpe, packing, simhash, tokenfiles
+from skuforge.llm.slicetokens import vocabulary
 from skuforge.plans.catalog import read_table
+from skuforge.session import new_run_location
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash over 4-word shingles, and its group of documents linked at 4 bits or fewer."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, with digests of its ids and of the text decoded from them."""
+    ranks = vocabulary("byte_bpe_50k.tiktoken", tokenizers)
+    decoded = byte_bpe.decode(byte_bpe.encode(read_table(spark, folder, "documents"), ranks), ranks)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                          F.sha2("content", 256).alias("decoded_sha256"))
+
+
+def token_id_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents' token ids in doc_id order to compressed files, and list what the files hold."""
+    path = new_run_location(spark, "token-ids")
+    tokenfiles.write_token_files(read_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json", tokenizers), path)
+    return tokenfiles.read_token_files(spark, path).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents cut and packed into training sequences of up to 1024 tokens, one row for each piece."""
+    pieces = packing.pack(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken", tokenizers))
+    return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
+                         F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
