@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuforge.llm import byte_bpe, packing, simhash, tokenfiles
+from skuforge.llm import byte_bpe, packing, pii, quality, simhash, tokenfiles, toxicity
 from skuforge.llm.slicetokens import vocabulary
+from skuforge.llm.textblocks import fold_of
 from skuforge.plans.catalog import read_table
-from skuforge.session import new_run_location
+from skuforge.session import new_run_location, shared_folder
 
 
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,3 +39,32 @@ def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None =
     pieces = packing.pack(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken", tokenizers))
     return pieces.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"),
                          F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good text, from a classifier trained on two thirds of the labels."""
+    documents = read_table(spark, folder, "documents")
+    held_out = fold_of("doc_id", 3) == 1
+    model = quality.fit_quality(documents, read_table(spark, folder, "labels"), ~held_out)
+    return quality.score_quality(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, from a classifier trained on four fifths of the labels."""
+    documents = read_table(spark, folder, "documents")
+    held_out = fold_of("doc_id", 5) == 0
+    model = toxicity.fit_toxicity(documents, read_table(spark, folder, "labels"), ~held_out)
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of personal data in each document: counts and a digest of the strict ones, and all spans."""
+    shared_folder(spark)
+    found = read_table(spark, folder, "documents").select("doc_id", pii.candidate_spans(F.col("text")).alias("spans")).checkpoint()
+    spans = pii.fit_classifier(found).keep(F.col("spans"))
+    strict = F.filter("spans", lambda s: s["strict"])
+    counts = [F.size(F.filter("spans", lambda s, i=i: s["strict"] & (s["kind"] == i))).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(pii.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(pii.describe(strict), 256).alias("base_sha256"), pii.describe(spans).alias("spans"))
