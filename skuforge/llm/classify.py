@@ -13,7 +13,7 @@ from skuforge.llm.textblocks import bound_batches, task_input, text_blocks, utf8
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, train: Column, limit: int,
-                    max_bytes: int = 40_000) -> tuple[list[str], np.ndarray]:
+                    max_bytes: int = 20_000) -> tuple[list[str], np.ndarray]:
     """Up to about `limit` labelled texts in a fixed pseudo-random order of their ids, and their 0/1 labels.
 
     Rows with a null label or id are left out, and so are texts over max_bytes, which keeps the
@@ -31,7 +31,7 @@ def score_texts(documents: DataFrame, score: Callable[[np.ndarray, np.ndarray],
     rows = task_input(documents, "doc_id", *columns)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, 1 << 20):
+        for block in text_blocks(batches, 1 << 19):
             kept = [i for i, name in enumerate(block.schema.names) if name != "text"]
             scores = pa.array(score(*utf8(block.column("text"))).astype(np.float64))
             yield pa.RecordBatch.from_arrays([*(block.column(i) for i in kept), scores],
@@ -51,7 +51,7 @@ def keep_scored(documents: DataFrame, score: Callable[[np.ndarray, np.ndarray],
     bound_batches(documents.sparkSession)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, 1 << 20):
+        for block in text_blocks(batches, 1 << 19):
             text = block.column("text")
             yield block.filter(pa.array(wanted(score(*utf8(text.fill_null("") if text.null_count else text)))))
 

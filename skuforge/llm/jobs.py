@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuforge.llm import byte_bpe, packing, pii, quality, simhash, tokenfiles, toxicity
+from skuforge.llm import byte_bpe, fingerprint, lmscore, neighbours, packing, pii, quality, simhash, tokenfiles, toxicity
 from skuforge.llm.slicetokens import vocabulary
 from skuforge.llm.textblocks import fold_of
 from skuforge.plans.catalog import read_table
@@ -68,3 +68,20 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     counts = [F.size(F.filter("spans", lambda s, i=i: s["strict"] & (s["kind"] == i))).cast("long").alias(f"n_{kind}")
               for i, kind in enumerate(pii.KINDS)]
     return found.select("doc_id", *counts, F.sha2(pii.describe(strict), 256).alias("base_sha256"), pii.describe(spans).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-probability under a model of the corpus, learnt from six sevenths of it."""
+    return lmscore.score_documents(read_table(spark, folder, "documents"), fold_of("doc_id", 7) == 2)
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how like it is to an edited copy's and to another document's."""
+    found = fingerprint.compare_with_successors(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.lower(F.hex("fingerprint")).alias("fingerprint"),
+                        F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")

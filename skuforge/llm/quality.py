@@ -153,7 +153,7 @@ def train(texts: list[str], labels: np.ndarray, hidden: int = 32, epochs: int =
     return model
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, train_rows: Column, limit: int = 6000) -> QualityModel:
+def fit_quality(documents: DataFrame, labels: DataFrame, train_rows: Column, limit: int = 4000) -> QualityModel:
     """Train on up to `limit` labelled documents whose doc_id meets the condition `train_rows`."""
     return train(*labelled_sample(documents, labels, "quality", train_rows, limit))
 

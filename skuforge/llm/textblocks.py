@@ -25,7 +25,7 @@ _BYTE_CODES = np.random.default_rng(20).integers(0, 2**64, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15 | 5
 
 
-def bound_batches(spark: SparkSession, max_bytes: int = 32 << 20) -> None:
+def bound_batches(spark: SparkSession, max_bytes: int = 16 << 20) -> None:
     """Limit the Arrow batches that Spark hands to Python by bytes, so long texts don't fill a worker."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(max_bytes))
 
