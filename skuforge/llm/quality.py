@@ -48,7 +48,7 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     upper = np.r_[0, np.cumsum(kind == 3)]
     capitals = (upper[ends] - upper[starts]) / np.maximum(ends - starts, 1)
     group = group[starts]
-    same = np.r_[False, hashes[1:] == hashes[:-1]]
+    same = np.r_[False, hashes[1:] == hashes[:-1]][: len(hashes)]
     before2 = np.r_[[False, False], hashes[2:] == hashes[:-2]][: len(hashes)]
     shapes = np.stack([group == 1, group == 2, group == 3, capitals > 0.99, np.minimum(ends - starts, 12) / 12,
                        same, before2, (group == 3) & (ends - starts > 1)], axis=1).astype(np.float32)
