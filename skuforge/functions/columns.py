@@ -19,6 +19,10 @@ def _quote(name: str) -> str:
     return f"`{name}`"
 
 
+#: Over 14 digits before the point don't fit decimal(18,4); null would mean that the column is absent.
+TOO_LARGE = "^[^.]*[1-9][0-9]{14}"
+
+
 def _regex(pattern: str) -> str:
     """A regular expression as a SQL string literal body (backslashes doubled)."""
     return pattern.replace("\\", "\\\\").replace("'", "\\'")
@@ -51,22 +55,22 @@ def is_blank(c: Column) -> Column:
 
 
 def price_malformed_sql(name: str) -> str:
-    """SQL text: a price cell that is present, not '', and not a plain decimal number."""
+    """SQL text: a price cell that is present, not '', and not a plain decimal number that fits a price."""
     c = _quote(name)
-    return f"coalesce({c} IS NOT NULL AND {c} <> '' AND NOT ({c} RLIKE '{_regex(PRICE_TEXT)}'), false)"
+    return f"coalesce({c} IS NOT NULL AND {c} <> '' AND (NOT ({c} RLIKE '{_regex(PRICE_TEXT)}') OR {c} RLIKE '{TOO_LARGE}'), false)"
 
 
 def price_malformed_col(c: Column | str) -> Column:
     """True when a price cell is present, not '', and not a plain decimal number."""
     if isinstance(c, str):
         return F.expr(price_malformed_sql(c))
-    return c.isNotNull() & (c != "") & ~c.rlike(PRICE_TEXT)
+    return c.isNotNull() & (c != "") & (~c.rlike(PRICE_TEXT) | c.rlike(TOO_LARGE))
 
 
 def parse_price_sql(name: str) -> str:
     """SQL text of parse_price_col for a column name."""
     c = _quote(name)
-    number = f"regexp_replace(regexp_replace({c}, '^\\s+|\\s+$', ''), '^\\+', '')"
+    number = f"regexp_replace(regexp_replace({c}, '{_regex(r'^\s+|\s+$')}', ''), '{_regex(r'^\+')}', '')"
     return (f"CASE WHEN {c} IS NULL THEN CAST(NULL AS DECIMAL(18,4)) "
             f"WHEN {c} = '' THEN CAST(0 AS DECIMAL(18,4)) "
             f"WHEN {c} RLIKE '{_regex(PRICE_TEXT)}' THEN try_cast(round(try_cast({number} AS DECIMAL(38,18)), 4) AS DECIMAL(18,4)) "

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skuforge.session import shared_folder
+
 # Largest row count we broadcast after checking it; larger sides stay shuffle joins.
 BROADCAST_ROW_LIMIT = 200_000
 
@@ -59,7 +61,9 @@ def ordered_positions(df: DataFrame, order_cols: list[str], out: str = "position
     is summed into an offset over the small table of partition counts, and each partition
     numbers its own rows. Range partitions hold contiguous key ranges in partition order, so
     offset plus local number is the global position."""
-    ranged = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id())
+    shared_folder(df.sparkSession)
+    # Sizes and rows must come from one and the same partitioning, so it is computed once and kept.
+    ranged = df.repartitionByRange(*order_cols).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part", F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),

@@ -72,14 +72,14 @@ class PatternSet:
 
 
 def read_patterns(path: str) -> list[tuple[str, str]]:
-    """Patterns written by Spark as Parquet (column `pattern`) under a shared folder; a missing
-    folder holds none."""
+    """Patterns written by Spark as Parquet (column `pattern`) under a shared folder. Raises
+    FileNotFoundError if the folder is missing."""
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
 
-    fs, root = pafs.FileSystem.from_uri(path if "://" in path else f"file://{path}")
+    fs, root = pafs.FileSystem.from_uri(path)
     if fs.get_file_info(root).type == pafs.FileType.NotFound:
-        return []
+        raise FileNotFoundError(path)
     return [(p, p) for p in pq.read_table(root, columns=["pattern"], filesystem=fs).column("pattern").to_pylist()]
 
 

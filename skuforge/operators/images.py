@@ -11,9 +11,8 @@ from skuforge.functions.frames import global_positions
 from skuforge.sources import fetchers
 
 IMAGE_BATCH = 80
-# Most concurrent fetch tasks (a courtesy bound toward image hosts); fewer when the session
-# has fewer cores.
-FETCH_TASKS = 64
+# About how many URLs a fetch task handles; how many tasks run at once is the session's choice.
+URLS_PER_TASK = 1000
 IMAGES_SCHEMA = "url string, ok boolean, content binary, error string"
 
 
@@ -35,7 +34,7 @@ def fetch_images(spark: SparkSession, urls: DataFrame, out: str, fetcher: fetche
     todo = urls.filter(F.col("url").isNotNull()).select("url").distinct()
     if stored is not None:
         todo = todo.join(stored.select("url"), "url", "left_anti")
-    tasks = max(1, min(FETCH_TASKS, spark.sparkContext.defaultParallelism))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-todo.count() // URLS_PER_TASK))
     fetched = todo.repartition(tasks, "url").mapInPandas(
         lambda it: fetchers.fetch_batches(it, fetcher), IMAGES_SCHEMA)
     fetched.write.mode("errorifexists").parquet(out)

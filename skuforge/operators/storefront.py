@@ -3,7 +3,6 @@ data and the cart rule."""
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,7 @@ from pyspark.sql import functions as F
 from skuforge.functions.columns import contains_like, like_literal
 from skuforge.functions.frames import checked_broadcast
 from skuforge.schema import BUYER_GROUPS, SIZE_ATTRIBUTE
-
-# Longest chain of category links followed; deeper (or cyclic) trees stop here.
-MAX_CATEGORY_DEPTH = 100
+from skuforge.session import shared_folder
 
 
 def search_text(products: DataFrame, text: str | None, in_description: bool = True) -> DataFrame:
@@ -33,20 +30,22 @@ def category_descendants(spark: SparkSession, categories: DataFrame) -> DataFram
     """Transitive closure of the category tree: (category_id, descendant_id, depth), each
     category with itself at depth 0. Parent ids naming no category start no chain; a cycle
     yields each pair once, at its least depth."""
-    view = f"_categories_{uuid.uuid4().hex}"
-    categories.select("category_id", "parent_id").createOrReplaceTempView(view)
-    closure = spark.sql(f"""
-        WITH RECURSIVE walk (category_id, descendant_id, depth, path) AS (
-          SELECT category_id, category_id, 0, array(category_id) FROM {view}
-          UNION ALL
-          SELECT w.category_id, c.category_id, w.depth + 1, array_append(w.path, c.category_id)
-          FROM walk w JOIN {view} c ON c.parent_id = w.descendant_id
-          WHERE NOT array_contains(w.path, c.category_id) AND w.depth < {MAX_CATEGORY_DEPTH}
-        )
-        SELECT category_id, descendant_id, CAST(min(depth) AS INT) AS depth
-        FROM walk GROUP BY category_id, descendant_id
-    """)
-    return closure
+    shared_folder(spark)
+    nodes = categories.select("category_id").where("category_id IS NOT NULL").distinct()
+    links = categories.select(F.col("parent_id").alias("category_id"), F.col("category_id").alias("descendant_id")).join(
+        nodes, "category_id", "left_semi").where("category_id <> descendant_id").distinct()
+    pairs = nodes.select("category_id", F.col("category_id").alias("descendant_id"), F.lit(0).alias("depth")).unionByName(
+        links.withColumn("depth", F.lit(1))).checkpoint()
+    reach = 1
+    # All pairs up to `reach` links apart are known; one more join finds those up to twice as far.
+    while not (far := pairs.where(F.col("depth") == reach)).isEmpty():
+        onward = pairs.where("depth > 0").select(F.col("category_id").alias("descendant_id"), F.col("descendant_id").alias("next"),
+                                                 F.col("depth").alias("more"))
+        found = far.join(onward, "descendant_id").select(
+            "category_id", F.col("next").alias("descendant_id"), (F.col("depth") + F.col("more")).alias("depth"))
+        pairs = pairs.unionByName(found).groupBy("category_id", "descendant_id").agg(F.min("depth").alias("depth")).checkpoint()
+        reach *= 2
+    return pairs.select("category_id", "descendant_id", F.col("depth").cast("int").alias("depth"))
 
 
 def product_category_pairs(products: DataFrame) -> DataFrame:
@@ -182,7 +181,7 @@ def _text_hits(spark: SparkSession, base: DataFrame, specs: DataFrame) -> DataFr
     PATTERNS_PER_PASS; each pass scans every product text once against one chunk, which the
     tasks read themselves (nothing passes through the driver)."""
     from skuforge.functions import ship_by_value, textmatch
-    from skuforge.session import new_run_location
+    from skuforge.session import new_run_location, qualified
 
     ship_by_value(textmatch)
     scan_batches = textmatch.scan_batches
@@ -194,14 +193,15 @@ def _text_hits(spark: SparkSession, base: DataFrame, specs: DataFrame) -> DataFr
     if n == 0:
         return spark.createDataFrame([], "spec string, product_id long")
     chunks = -(-n // PATTERNS_PER_PASS)
-    path = new_run_location(spark, "search-patterns")
+    path = qualified(spark, new_run_location(spark, "search-patterns"))
     patterns.withColumn("chunk", F.pmod(F.xxhash64("pattern"), F.lit(chunks))).write.partitionBy("chunk").parquet(path)
     texts = base.select("product_id", F.lower("name").alias("name"),
                         F.lower("description").alias("description"), F.lower("description_sale").alias("description_sale"))
     fields = ["name", "description", "description_sale"]
     schema = "product_id long, pattern string, in_name boolean, in_description boolean, in_description_sale boolean"
     hits = None
-    for i in range(chunks):
+    numbers = [r["chunk"] for r in spark.read.parquet(path).select("chunk").distinct().collect()] if chunks > 1 else [0]
+    for i in numbers:
         chunk_path = f"{path}/chunk={i}"
         part = texts.mapInPandas(lambda it, p=chunk_path: scan_batches(it, p, fields), schema)
         hits = part if hits is None else hits.unionByName(part)

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skuforge.session import read_if_present
+
 CATALOG_TABLES = ("catalog_products", "catalog_variants", "vendor_partners", "supplier_offers")
 
 
@@ -21,6 +23,8 @@ class Catalog:
     vendors: DataFrame
     offers: DataFrame
     companies: DataFrame
+    costs: DataFrame | None = None
+    attribute_lines: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, companies_folder: str | None = None) -> "Catalog":
@@ -30,6 +34,9 @@ class Catalog:
             vendors=read_table(spark, folder, "vendor_partners"),
             offers=read_table(spark, folder, "supplier_offers"),
             companies=read_table(spark, companies_folder or folder, "companies"),
+            # Only folders that an import has written hold these two.
+            costs=read_if_present(spark, f"{folder.rstrip('/')}/variant_costs.parquet"),
+            attribute_lines=read_if_present(spark, f"{folder.rstrip('/')}/attribute_lines.parquet"),
         )
 
 

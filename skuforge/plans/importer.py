@@ -177,13 +177,13 @@ def run_import(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, comp
                 .drop("_np"))
     products = pricing.rollup_list_price(products, variants, touched)
 
-    attribute_lines = var.upsert_attribute_lines(lines)
+    attribute_lines = var.upsert_attribute_lines(lines, catalog.attribute_lines)
     existing_pairs = var.existing_size_pairs(catalog.variants)
     line_values = var.link_line_values(lines, attribute_lines, existing_pairs)
     options = var.extend_options(lines, attribute_lines, existing_pairs)
     links = var.link_variant_options(variants.filter(F.col("sku").isNotNull()))
     variant_options = links.join(var.combination_indices(links), "sku")
-    costs = var.upsert_costs(owner_lines, company_id)
+    costs = var.upsert_costs(owner_lines, company_id, catalog.costs)
 
     discovered = pricing.discover_vendors(catalog.vendors, st.latest.select("vendor_name"))
     vendors = catalog.vendors.unionByName(
@@ -223,6 +223,7 @@ def run_import(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, comp
         "catalog_variants": variants.drop("stamped"),
         "supplier_offers": offers,
         "vendor_partners": vendors,
+        "companies": catalog.companies,
         "variant_costs": costs,
         "attribute_lines": attribute_lines,
         "line_values": line_values,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skuforge.functions import ship_by_value
+from skuforge.session import qualified
 from skuforge.sources import parts
 
 MANIFEST_SCHEMA = "source_path string, part_name string, part_no int, n_rows long, first_row_no long"
@@ -18,7 +19,8 @@ def retired_files(manifest: DataFrame) -> DataFrame:
 
 
 def split_feed(decoded: DataFrame, out: str, rows: int = 100_000) -> tuple[DataFrame, DataFrame]:
-    """Write the parts of every ok upload to `out` and return (manifest, not_split).
+    """Write the parts of every ok upload to `out`, in a folder for each upload (parts.part_folder), and
+    return (manifest, not_split).
 
     Part n of a file holds its data rows n·rows - rows .. n·rows - 1 (row_no div rows + 1), each
     part a CSV with the file's own header. CSVs whose name already has '_Split_' and at most
@@ -26,6 +28,7 @@ def split_feed(decoded: DataFrame, out: str, rows: int = 100_000) -> tuple[DataF
     most `rows` rows, written by one task. not_split lists the other files with their status,
     so one bad file never stops the rest; split files are retired by the caller."""
     ship_by_value(parts)
+    out = qualified(decoded.sparkSession, out)
     status = decoded.filter(F.col("row_no").isNull()).select("source_file", "kind", "status", "n_rows", "header")
     name = F.element_at(F.split("source_file", "/"), -1)
     skip = (F.col("kind") == "csv") & name.contains("_Split_") & (F.col("n_rows") <= rows)

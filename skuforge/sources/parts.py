@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import hashlib
 import io
 
 import pandas as pd
@@ -17,6 +18,11 @@ def part_name(path: str, part_no: int) -> str:
     return f"{stem_of(path)}_Split_{part_no}.csv"
 
 
+def part_folder(out: str, path: str) -> str:
+    """Where the parts of an upload go: a folder of its own, since uploads may share a file name."""
+    return f"{out.rstrip('/')}/{hashlib.sha256(path.encode()).hexdigest()[:16]}"
+
+
 def write_part(group: pd.DataFrame, out: str) -> pd.DataFrame:
     """Write one part (rows of one file and part number, with the file's header) as a UTF-8
     CSV without BOM, and return its manifest row."""
@@ -31,7 +37,7 @@ def write_part(group: pd.DataFrame, out: str) -> pd.DataFrame:
     for cells in group["cells"]:
         w.writerow(list(cells))
     name = part_name(path, part_no)
-    fs, root = pafs.FileSystem.from_uri(out if "://" in out else f"file://{out}")
+    fs, root = pafs.FileSystem.from_uri(part_folder(out, path))
     fs.create_dir(root, recursive=True)
     with fs.open_output_stream(f"{root}/{name}") as f:
         f.write(buf.getvalue().encode("utf-8"))

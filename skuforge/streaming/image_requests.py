@@ -15,16 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skuforge.operators import images
+from skuforge.session import read_if_present
 from skuforge.sources import fetchers
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def serve_image_requests(spark: SparkSession, source: str, schema: T.StructType, products: DataFrame,
                          variants: DataFrame, companies: DataFrame, out: str, checkpoint: str,
                          fetcher: fetchers.Fetcher = fetchers.url_echo_fetcher, files_per_trigger: int = 1) -> DataFrame:
@@ -40,7 +34,7 @@ def serve_image_requests(spark: SparkSession, source: str, schema: T.StructType,
         req_path = f"{out}/requests/batch={batch_id}"
         resolved.write.mode("overwrite").parquet(req_path)
         wanted = spark.read.parquet(req_path).select("product_id").distinct()
-        earlier = _read_or_none(spark, f"{out}/fetched")
+        earlier = read_if_present(spark, f"{out}/fetched")
         if earlier is not None:
             wanted = wanted.join(earlier.filter(F.col("batch") < batch_id).select("product_id"), "product_id", "left_anti")
         chosen = due_products.join(wanted, "product_id", "left_semi")
@@ -54,8 +48,8 @@ def serve_image_requests(spark: SparkSession, source: str, schema: T.StructType,
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
-    requests = _read_or_none(spark, f"{out}/requests")
-    fetched = _read_or_none(spark, f"{out}/fetched")
+    requests = read_if_present(spark, f"{out}/requests")
+    fetched = read_if_present(spark, f"{out}/fetched")
     if requests is None or fetched is None:
         return spark.createDataFrame([], "product_id long, n_requests long, first_requested_at timestamp, ok boolean, "
                                          "image_updated boolean, image_failed boolean")

@@ -172,3 +172,16 @@ def test_second_import_of_the_given_feed_changes_nothing(spark, odd):
     assert rows(first.products.select(*PRODUCT_OUTPUT)) == rows(second.products.select(*PRODUCT_OUTPUT))
     assert rows(first.variants) == rows(second.variants)
     assert second.import_log.agg(F.sum("created"), F.sum("updated")).first() == (0, 0)
+
+
+def test_the_next_run_reads_the_last_runs_folder_and_keeps_costs_and_lines(spark, small):
+    from skuforge.sources.catalog_store import read_catalog
+
+    rows = _feed_rows(spark, small)
+    first = run_import(spark, rows, _base(spark, small), company_id=1)
+    start = read_catalog(spark, first.location)
+    other = start.costs.limit(1).select(F.lit(4).cast("long").alias("company_id"), "sku", "cost")
+    start.costs = start.costs.unionByName(other)
+    second = run_import(spark, rows, start, company_id=1)
+    assert sorted(map(tuple, second.costs.collect())) == sorted(map(tuple, start.costs.collect()))
+    assert sorted(map(tuple, second.attribute_lines.collect())) == sorted(map(tuple, first.attribute_lines.collect()))
