@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 
 from skuforge.llm.slicetokens import SliceTokens, gather
-from skuforge.llm.textblocks import bound_batches, task_input, text_blocks, utf8
+from skuforge.llm.textblocks import bound_batches, cut_by_size, task_input, text_blocks, utf8
 
 # Classes of characters. An apostrophe that one or two letters of a short form follow has its own.
 LETTER, NUMBER, OTHER, SPACE, BLANK, SHORT1, SHORT2 = range(7)
@@ -176,8 +176,7 @@ def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = byte_bpe(ranks)
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                rows = batch.slice(at, 500)
+            for rows in cut_by_size(batch, batch.column("ids").value_lengths(), 250_000):
                 ids = rows.column("ids").flatten().to_numpy()
                 lengths = rows.column("ids").value_lengths().to_numpy()
                 content = gather(bpe.bytes, bpe.starts[ids], bpe.sizes[ids])

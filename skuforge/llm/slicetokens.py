@@ -11,8 +11,8 @@ import numpy as np
 
 from skuforge.llm.textblocks import lower_ascii, slice_hashes, word_bounds
 
-REMEMBERED = 2_000_000
-SLOT_BITS = 22
+REMEMBERED = 1_200_000
+SLOT_BITS = 21
 
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
@@ -47,7 +47,7 @@ class SliceTokens:
     def __call__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and how many each slice has."""
         hashes = slice_hashes(data, starts, ends)
-        if len(self.hashes) + len(hashes) > self.limit and len(self.hashes) > self.limit // 2:
+        if len(self.hashes) > self.limit:
             self._forget()
         slots = (hashes & np.uint64((1 << SLOT_BITS) - 1)).astype(np.int64)
         entries = self.slots[slots].astype(np.int64)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 SPACES = b" \t\n\v\f\r"
 
 _IS_WORD = np.ones(256, dtype=bool)
@@ -43,14 +43,18 @@ def task_input(documents: DataFrame, *columns: str | Column) -> DataFrame:
 def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches into runs of rows holding at most max_bytes of text, one row at least."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-        ends = np.cumsum(sizes, dtype=np.int64)
-        start = 0
-        while start < batch.num_rows:
-            before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
-            yield batch.slice(start, stop - start)
-            start = stop
+        yield from cut_by_size(batch, pc.fill_null(pc.binary_length(batch.column("text")), 0), max_bytes)
+
+
+def cut_by_size(batch: pa.RecordBatch, sizes: pa.Array, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose sizes add up to at most `most`, one row at least."""
+    ends = np.cumsum(sizes.to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < batch.num_rows:
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most, side="right")))
+        yield batch.slice(start, stop - start)
+        start = stop
 
 
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
