@@ -11,8 +11,8 @@ import numpy as np
 
 from skuforge.llm.textblocks import lower_ascii, slice_hashes, word_bounds
 
-REMEMBERED = 1_200_000
-SLOT_BITS = 21
+REMEMBERED = 2_000_000
+SLOT_BITS = 22
 
 
 def vocabulary(name: str, folder: str | None = None) -> bytes:
