@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from skuforge.schema import MONEY
 
 # An integer-looking cell: optional surrounding white space, optional sign, ASCII digits.
-INTEGER_TEXT = r"^\s*([+-]?)([0-9]+)\s*$"
+# Group 1 is the minus of a number below zero, group 2 its digits without leading zeros.
+INTEGER_TEXT = r"^\s*(?:(-)(?=0*[1-9])|[+-])?(?>0*(?=[0-9]))([0-9]++)\s*$"
 # A well-formed price cell: optional white space and sign, digits with an optional fraction
 # (or a bare fraction), optional white space.
 PRICE_TEXT = r"^\s*[+-]?([0-9]+(\.[0-9]+)?|\.[0-9]+)\s*$"
@@ -30,12 +31,7 @@ def _regex(pattern: str) -> str:
 
 def clean_text_sql(name: str) -> str:
     """SQL text of clean_text_col for a column name."""
-    c = _quote(name)
-    digits = f"regexp_replace(regexp_extract({c}, '{_regex(INTEGER_TEXT)}', 2), '^0+(?=[0-9])', '')"
-    sign = f"regexp_extract({c}, '{_regex(INTEGER_TEXT)}', 1)"
-    return (f"CASE WHEN {c} RLIKE '{_regex(INTEGER_TEXT)}' THEN "
-            f"(CASE WHEN {sign} = '-' AND {digits} <> '0' THEN concat('-', {digits}) ELSE {digits} END) "
-            f"ELSE {c} END")
+    return f"regexp_replace({_quote(name)}, '{_regex(INTEGER_TEXT)}', '$1$2')"
 
 
 def clean_text_col(c: Column | str) -> Column:
@@ -43,10 +39,7 @@ def clean_text_col(c: Column | str) -> Column:
     any other text is returned exactly as written, untrimmed; null stays null."""
     if isinstance(c, str):
         return F.expr(clean_text_sql(c))
-    sign = F.regexp_extract(c, INTEGER_TEXT, 1)
-    digits = F.regexp_replace(F.regexp_extract(c, INTEGER_TEXT, 2), r"^0+(?=[0-9])", "")
-    canonical = F.when((sign == "-") & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
-    return F.when(c.rlike(INTEGER_TEXT), canonical).otherwise(c)
+    return F.regexp_replace(c, INTEGER_TEXT, "$1$2")
 
 
 def is_blank(c: Column) -> Column:

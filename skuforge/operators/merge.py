@@ -94,20 +94,23 @@ def apply_feed_values(products: DataFrame, matched_latest: DataFrame) -> DataFra
     and published and are stamped with the file of their code's last row.
 
     matched_latest: latest_per_code rows joined to their product_id. Returns every product, with
-    `matched` telling which were updated."""
+    `matched` telling which were updated, `changed` which of them now differ from before (a feed
+    field by value, or archived or unpublished until now), and `old_image_url`."""
     upd = matched_latest.select(
         "product_id", F.lit(True).alias("_matched"), F.col("source_file").alias("_src"),
         *[F.col(f).alias(f"_new_{f}") for f in VALUE_FIELDS])
     joined = products.join(upd, "product_id", "left")
     m = F.coalesce(F.col("_matched"), F.lit(False))
-    over = {}
+    over, changed = {}, ~F.col("active") | ~F.col("is_published")
     for f in VALUE_FIELDS:
         new = F.col(f"_new_{f}")
         over[f] = F.when(m & new.isNotNull(), new).otherwise(F.col(f))
+        changed = changed | (new.isNotNull() & ~new.eqNullSafe(F.col(f)))
     over["active"] = F.when(m, F.lit(True)).otherwise(F.col("active"))
     over["is_published"] = F.when(m, F.lit(True)).otherwise(F.col("is_published"))
     over["source_file"] = F.when(m, F.col("_src")).otherwise(F.col("source_file"))
-    out = joined.withColumns(over).withColumn("matched", m)
+    over |= {"matched": m, "changed": m & changed, "old_image_url": F.col("image_url")}
+    out = joined.withColumns(over)
     return out.drop("_matched", "_src", *[f"_new_{f}" for f in VALUE_FIELDS])
 
 
@@ -173,29 +176,21 @@ def insert_products(new_latest: DataFrame, list_prices: DataFrame, first_id: int
     )
 
 
-def changed_col(before_prefix: str = "b_") -> Column:
-    """A matched product changed when any feed field differs (null-safe, numbers by value) or it
-    was archived or unpublished before."""
-    diff = F.lit(False)
-    for f in FEED_FIELDS:
-        diff = diff | ~F.col(f"{before_prefix}{f}").eqNullSafe(F.col(f))
-    return diff | ~F.col(f"{before_prefix}active") | ~F.col(f"{before_prefix}is_published")
+def detect_changes(updated: DataFrame) -> DataFrame:
+    """Per matched product of apply_feed_values' result: product_id, product_code, changed, plus the
+    image URL before and after."""
+    return updated.filter("matched").select("product_id", "product_code", "changed", F.col("old_image_url").alias("old_url"),
+                                            F.col("image_url").alias("new_url"))
 
 
-def detect_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per matched product (after has `matched`): product_id, product_code, changed, plus the
-    image URL before and after."""
-    b = before.select("product_id", *[F.col(c).alias(f"b_{c}") for c in FEED_FIELDS + ["active", "is_published"]])
-    a = after.filter("matched").select("product_id", *FEED_FIELDS)
-    return a.join(b, "product_id").select(
-        "product_id", "product_code", changed_col().alias("changed"),
-        F.col("b_image_url").alias("old_url"), F.col("image_url").alias("new_url"))
+def image_changed(old_url: Column, new_url: Column) -> Column:
+    """An image URL changed to a non-blank value (null to a value counts)."""
+    return ~old_url.eqNullSafe(new_url) & new_url.isNotNull() & (new_url != "")
 
 
 def image_changes(changes: DataFrame) -> DataFrame:
-    """Matched products whose image URL changed to a non-blank value (null to a value counts)."""
-    return changes.filter(~F.col("old_url").eqNullSafe(F.col("new_url")) & F.col("new_url").isNotNull()
-                          & (F.col("new_url") != "")).select("product_id", "old_url", "new_url")
+    """Matched products whose image URL changed to a non-blank value."""
+    return changes.filter(image_changed(F.col("old_url"), F.col("new_url"))).select("product_id", "old_url", "new_url")
 
 
 def stamp_seen(variants: DataFrame, unchanged: DataFrame, product_lines: DataFrame) -> DataFrame:

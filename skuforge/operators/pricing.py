@@ -160,9 +160,7 @@ def rebuild_offers(offers: DataFrame, products: DataFrame, variants: DataFrame,
     fresh = single_variant_offers(counts, tp, tv, tl, company_id, currency).unionByName(
         multi_variant_offers(counts, tp, tv, tl, company_id, currency))
     kept = purge_offers(offers, variants, t)
-    kept_cols = [F.col(c) if c in kept.columns else F.lit(None) for c in OFFER_COLS]
     fresh = fresh.select(F.lit(None).cast("long").alias("offer_id"), *OFFER_COLS)
-    kept = kept.select(F.col("offer_id"), *[c.alias(n) for c, n in zip(kept_cols, OFFER_COLS)])
     return kept.unionByName(fresh, allowMissingColumns=True)
 
 

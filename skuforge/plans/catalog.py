@@ -10,6 +10,9 @@ from skuforge.session import read_if_present
 
 CATALOG_TABLES = ("catalog_products", "catalog_variants", "vendor_partners", "supplier_offers")
 
+#: Catalog fields whose tables only folders written by an import hold.
+RUN_TABLES = {"costs": "variant_costs", "attribute_lines": "attribute_lines", "line_values": "line_values", "options": "options"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table stored as `<folder>/<name>.parquet`."""
@@ -25,6 +28,8 @@ class Catalog:
     companies: DataFrame
     costs: DataFrame | None = None
     attribute_lines: DataFrame | None = None
+    line_values: DataFrame | None = None
+    options: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, companies_folder: str | None = None) -> "Catalog":
@@ -34,9 +39,7 @@ class Catalog:
             vendors=read_table(spark, folder, "vendor_partners"),
             offers=read_table(spark, folder, "supplier_offers"),
             companies=read_table(spark, companies_folder or folder, "companies"),
-            # Only folders that an import has written hold these two.
-            costs=read_if_present(spark, f"{folder.rstrip('/')}/variant_costs.parquet"),
-            attribute_lines=read_if_present(spark, f"{folder.rstrip('/')}/attribute_lines.parquet"),
+            **{field: read_if_present(spark, f"{folder.rstrip('/')}/{name}.parquet") for field, name in RUN_TABLES.items()},
         )
 
 

@@ -90,8 +90,7 @@ class MergeStage:
     latest: DataFrame          # one row per kept, non-quarantined code, with matched / product_id
     nameless: DataFrame
     products: DataFrame        # all products after update/insert, with matched / created
-    changes: DataFrame
-    image_changes: DataFrame
+    changes: DataFrame         # matched codes: product_code, changed
 
 
 def merge_stage(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, company_id: int,
@@ -112,31 +111,27 @@ def merge_stage(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, com
 
     matched_latest = latest.filter("matched")
     after = merge.apply_feed_values(catalog.products, matched_latest)
-    changes = merge.detect_changes(catalog.products, after)
-    img = merge.image_changes(changes)
-
     new_latest = latest.filter(~F.col("matched")).drop("product_id", "matched")
     first_pid = next_id(catalog.products, "product_id")
     inserted = merge.insert_products(new_latest, spark.createDataFrame([], "product_code string, list_price decimal(18,4)"),
                                      first_pid, company_id, run_time)
 
-    flagged = img.select("product_id", F.lit(True).alias("_img"))
     run_time = run_time if run_time is not None else F.current_timestamp()
-    after = after.join(changes.select("product_id", "changed"), "product_id", "left").join(flagged, "product_id", "left")
+    new_image = F.col("matched") & merge.image_changed(F.col("old_image_url"), F.col("image_url"))
     after = after.withColumns({
-        "image_updated": F.when(F.col("_img"), F.lit(True)).otherwise(F.col("image_updated")),
-        "image_failed": F.when(F.col("_img"), F.lit(False)).otherwise(F.col("image_failed")),
-        "updated_at": F.when(F.coalesce("changed", F.lit(False)), run_time).otherwise(F.col("updated_at")),
+        "image_updated": F.when(new_image, F.lit(True)).otherwise(F.col("image_updated")),
+        "image_failed": F.when(new_image, F.lit(False)).otherwise(F.col("image_failed")),
+        "updated_at": F.when(F.col("changed"), run_time).otherwise(F.col("updated_at")),
         "created": F.lit(False),
-        "touched": F.coalesce("changed", F.lit(False)),
-    }).drop("_img", "changed")
+        "touched": F.col("changed"),
+    })
     cols = catalog.products.columns
     products = after.select(*cols, "matched", "created", "touched").unionByName(
         inserted.select(*cols).withColumns({"matched": F.lit(False), "created": F.lit(True), "touched": F.lit(True)}))
     if checkpoint:
         products = _stable(products)
-    return MergeStage(prepared, kept, failures, coded, blank, latest, nameless, products, changes,
-                      changes.transform(merge.image_changes))
+    changes = products.filter("matched").select("product_code", F.col("touched").alias("changed"))
+    return MergeStage(prepared, kept, failures, coded, blank, latest, nameless, products, changes)
 
 
 def run_import(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, company_id: int = 1,
@@ -179,8 +174,8 @@ def run_import(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, comp
 
     attribute_lines = var.upsert_attribute_lines(lines, catalog.attribute_lines)
     existing_pairs = var.existing_size_pairs(catalog.variants)
-    line_values = var.link_line_values(lines, attribute_lines, existing_pairs)
-    options = var.extend_options(lines, attribute_lines, existing_pairs)
+    line_values = var.link_line_values(lines, attribute_lines, catalog.line_values or existing_pairs)
+    options = var.extend_options(lines, attribute_lines, catalog.options or existing_pairs)
     links = var.link_variant_options(variants.filter(F.col("sku").isNotNull()))
     variant_options = links.join(var.combination_indices(links), "sku")
     costs = var.upsert_costs(owner_lines, company_id, catalog.costs)

@@ -94,17 +94,15 @@ def split_new_existing(spark: SparkSession, folder: str) -> DataFrame:
     return _kept_latest(spark, folder).select("product_code", "matched", "product_id")
 
 
-def _updated(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def _updated(spark: SparkSession, folder: str) -> DataFrame:
     products = read_table(spark, folder, "catalog_products")
-    latest = _kept_latest(spark, folder)
-    return products, merge.apply_feed_values(products, latest.filter("matched"))
+    return merge.apply_feed_values(products, _kept_latest(spark, folder).filter("matched"))
 
 
 def update_products(spark: SparkSession, folder: str) -> DataFrame:
     """Matched products after the feed overwrites the columns its files carry, re-activated and stamped."""
     from skuforge.schema import FEED_FIELDS
-    _, after = _updated(spark, folder)
-    return after.filter("matched").select("product_id", *FEED_FIELDS, "active", "is_published", "source_file")
+    return _updated(spark, folder).filter("matched").select("product_id", *FEED_FIELDS, "active", "is_published", "source_file")
 
 
 def insert_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,23 +138,21 @@ def enable_dropshipping(spark: SparkSession, folder: str) -> DataFrame:
 
 def detect_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each matched product and whether the import changes it (only changed ones get new variants and offers)."""
-    products, after = _updated(spark, folder)
-    return merge.detect_changes(products, after).select("product_id", "product_code", "changed")
+    return merge.detect_changes(_updated(spark, folder)).select("product_id", "product_code", "changed")
 
 
 def detect_image_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Matched products whose image URL the feed changes to a non-blank value, so the image is fetched again."""
-    products, after = _updated(spark, folder)
-    return merge.image_changes(merge.detect_changes(products, after))
+    return merge.image_changes(merge.detect_changes(_updated(spark, folder)))
 
 
 def flag_images(spark: SparkSession, folder: str) -> DataFrame:
     """Products the run flags for image download: every new product and matched ones with a changed URL."""
-    products, after = _updated(spark, folder)
+    products = read_table(spark, folder, "catalog_products")
     latest = _kept_latest(spark, folder)
     new = latest.filter(~F.col("matched")).select("product_code", F.lit(None).cast("long").alias("product_id"))
-    changed = merge.image_changes(merge.detect_changes(products, after)).join(
-        after.select("product_id", "product_code"), "product_id").select("product_code", "product_id")
+    updates = merge.detect_changes(merge.apply_feed_values(products, latest.filter("matched")))
+    changed = updates.filter(merge.image_changed(F.col("old_url"), F.col("new_url"))).select("product_code", "product_id")
     return new.unionByName(changed).select("product_code", "product_id", F.lit(True).alias("image_updated"),
                                            F.lit(False).alias("image_failed"))
 

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skuforge.plans.catalog import Catalog, read_table
+from skuforge.plans.catalog import RUN_TABLES, Catalog
 
 
 def write_catalog(catalog: Catalog, out: str) -> None:
     """Write the catalog tables as `<out>/<table>.parquet`; fails if the location exists."""
     tables = {"catalog_products": catalog.products, "catalog_variants": catalog.variants,
               "vendor_partners": catalog.vendors, "supplier_offers": catalog.offers, "companies": catalog.companies}
-    tables |= {name: df for name, df in (("variant_costs", catalog.costs), ("attribute_lines", catalog.attribute_lines)) if df is not None}
+    tables |= {name: getattr(catalog, field) for field, name in RUN_TABLES.items() if getattr(catalog, field) is not None}
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{out}/{name}.parquet")
 
