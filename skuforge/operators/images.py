@@ -25,6 +25,20 @@ def pending_images(products: DataFrame, batch_size: int = IMAGE_BATCH) -> DataFr
     return ranked.select("product_id", "image_url", F.floor((F.col("position") - 1) / batch_size).cast("long").alias("batch_no"))
 
 
+def queued(products: DataFrame) -> DataFrame:
+    """The products whose image is due, with what the image job needs of them."""
+    return products.filter(F.col("image_updated") & ~F.col("image_failed")).select(
+        "product_id", "image_url", "company_id", "image_updated", "image_failed")
+
+
+def with_flags(products: DataFrame, after: DataFrame) -> DataFrame:
+    """The products with the image flags that a job left them (`after`: one row per product it handled)."""
+    flags = ("image_updated", "image_failed")
+    new = after.select("product_id", *[F.col(f).alias(f"_{f}") for f in flags])
+    return products.join(new, "product_id", "left").withColumns(
+        {f: F.coalesce(f"_{f}", f) for f in flags}).select(*products.columns)
+
+
 def fetch_images(spark: SparkSession, urls: DataFrame, out: str, fetcher: fetchers.Fetcher = fetchers.url_echo_fetcher,
                  stored: DataFrame | None = None) -> DataFrame:
     """Fetch each distinct non-null URL once (URLs already in `stored` are skipped) and write the

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skuforge.schema import MONEY
 from skuforge.functions.columns import contains_like, like_literal
 from skuforge.functions.frames import checked_broadcast
 from skuforge.schema import BUYER_GROUPS, SIZE_ATTRIBUTE
@@ -128,6 +129,19 @@ def product_details(products: DataFrame) -> DataFrame:
                                            for c in ("mfr_name", "mfr_num", "vendor_name", "product_code")])
 
 
+def shop_pages(products: DataFrame, variants: DataFrame) -> DataFrame:
+    """One record per product the shop shows (active, for sale and published): its details, and its
+    active variants with SKU, size and sale price in variant_id order (an empty list when none)."""
+    shown = products.filter("active AND sale_ok AND is_published")
+    own = variants.filter("active").select("product_id", "variant_id", "sku", "size", "base_list_price")
+    sizes = own.groupBy("product_id").agg(F.array_sort(F.collect_list(F.struct("variant_id", "sku", "size", "base_list_price"))).alias("_own"))
+    price = lambda v: F.when(v["base_list_price"] != 0, v["base_list_price"]).otherwise(F.col("list_price")).cast(MONEY)
+    entries = F.transform(F.coalesce(F.col("_own"), F.array().cast(sizes.schema["_own"].dataType)), lambda v: F.struct(
+        v["variant_id"].alias("variant_id"), v["sku"].alias("sku"), v["size"].alias("size"), price(v).alias("price")))
+    details = [F.nullif(F.col(c), F.lit("")).alias(c) for c in ("mfr_name", "mfr_num", "vendor_name", "product_code")]
+    return shown.join(sizes, "product_id", "left").select("product_id", "name", "description_sale", *details, entries.alias("variants"))
+
+
 def can_buy_col(hide_cart: F.Column, groups: F.Column) -> F.Column:
     """A visitor may buy unless the company hides the cart and the visitor is in none of the
     buyer groups. Unset hide_cart is false; null or empty groups hold nothing."""

@@ -21,6 +21,13 @@ def _feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "feed_rows")
 
 
+def _written(spark: SparkSession, job: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write a job's tables to a new run folder and read them back."""
+    from skuforge.plans.importer import write_tables
+    from skuforge.session import new_run_location
+    return write_tables(spark, tables, new_run_location(spark, job))
+
+
 def _coded_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Feed rows in the batches that failure isolation keeps, with a non-blank code."""
     kept, _ = cleaning.isolate_failures(cleaning.prepare_feed(_feed(spark, folder)))
@@ -69,12 +76,13 @@ def isolate_failures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_feed_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed rows kept out of the catalog, with the reason: blank catalog number, or a new code without a name."""
+    """Feed rows kept out of the catalog, with the reason: blank catalog number, or a new code without a name.
+    The list is also written to the run's folder."""
     products = read_table(spark, folder, "catalog_products")
     kept, _ = cleaning.isolate_failures(cleaning.prepare_feed(_feed(spark, folder)))
     coded, blank = cleaning.split_blank_codes(kept)
     nameless = merge.nameless_new_codes(merge.latest_per_code(coded), products)
-    return cleaning.quarantine_rows(blank, coded, nameless)
+    return _written(spark, "quarantine-feed-rows", quarantine=cleaning.quarantine_rows(blank, coded, nameless))["quarantine"]
 
 
 def slice_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,15 +320,17 @@ def multi_variant_offers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rebuild_offers(spark: SparkSession, folder: str) -> DataFrame:
-    """Vendor offers after rebuilding them for the products the feed touches."""
+    """Vendor offers after rebuilding them for the products the feed touches. The contacts, with those
+    discovered, and the offers are written to the run's folder."""
     products, variants = _products(spark, folder), _variants(spark, folder)
     vendors = read_table(spark, folder, "vendor_partners")
     latest = _kept_latest(spark, folder)
-    known = vendors.select("partner_id", "name").unionByName(
-        pricing.discover_vendors(vendors, latest).select("partner_id", "name"))
+    known = _written(spark, "rebuild-contacts", vendor_partners=vendors.unionByName(
+        pricing.discover_vendors(vendors, latest), allowMissingColumns=True))["vendor_partners"]
     lines = var.variant_lines(var.unpivot_sizes(products))
     offers = pricing.rebuild_offers(read_table(spark, folder, "supplier_offers"), products, variants, lines, known,
                                     latest.filter("matched").select("product_id"), 1, _company(spark, folder, 1)["currency"])
+    offers = _written(spark, "rebuild-offers", supplier_offers=offers)["supplier_offers"]
     return offers.select("partner_id", "product_id", "variant_id", "price", "currency", "company_id", "min_qty", "delay")
 
 
@@ -452,10 +462,7 @@ def download_images(spark: SparkSession, folder: str) -> DataFrame:
     """The image job: queued products' images fetched (once per URL) and their flags after it."""
     from skuforge.operators import images
     from skuforge.session import new_run_location
-    products = _products(spark, folder)
-    queue = products.filter(F.col("image_updated") & ~F.col("image_failed")).select(
-        "product_id", "image_url", "company_id", "image_updated", "image_failed")
-    return images.download(spark, queue, read_table(spark, folder, "companies"), new_run_location(spark, "download-images"))
+    return images.download(spark, images.queued(_products(spark, folder)), read_table(spark, folder, "companies"), new_run_location(spark, "download-images"))
 
 
 def download_selected_images(spark: SparkSession, folder: str) -> DataFrame:
@@ -501,10 +508,13 @@ def map_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_feed_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every readable upload's rows typed like landed feed rows, columns matched by header."""
+    """Every readable upload's rows typed like landed feed rows, columns matched by header. Each file's
+    status and the field that each of its headers maps to are written to the run's folder."""
     from skuforge.schema import FEED_FIELDS
     from skuforge.sources import uploads
-    rows = uploads.load_feed_uploads(spark, _decoded(spark, folder), read_table(spark, folder, "feed_files"))
+    decoded = _decoded(spark, folder)
+    _written(spark, "load-feed-uploads", upload_status=uploads.read_feed_folder(decoded), header_fields=uploads.map_headers(spark, decoded))
+    rows = uploads.load_feed_uploads(spark, decoded, read_table(spark, folder, "feed_files"))
     return rows.select("source_file", "row_no", *FEED_FIELDS, "malformed")
 
 
@@ -601,3 +611,72 @@ def import_product_diff(spark: SparkSession, folder: str) -> DataFrame:
     return joined.filter(differs).select(
         "product_id", "product_code", F.col("_existed").isNull().alias("created"),
         *[x for c in cols for x in (f"{c}_before", f"{c}_after")])
+
+
+# ---- quarterly schedule and reports --------------------------------------------------------
+
+def _quarters(spark, folder):
+    from skuforge.plans.quarters import run_quarters
+    return run_quarters(spark, _feed(spark, folder), Catalog.load(spark, folder))
+
+
+def import_quarters(spark: SparkSession, folder: str) -> DataFrame:
+    """One import per quarter of landed files, each from the tables of the run before; the variants and costs afterwards."""
+    from skuforge.plans.quarters import variants_with_costs
+    runs = _quarters(spark, folder)
+    return variants_with_costs(Catalog.load(spark, runs[-1].result.location if runs else folder))
+
+
+def import_log_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quarterly run and file: failed batch, quarantined rows, and products created and updated."""
+    from skuforge.plans.quarters import log_report, per_quarter
+    return per_quarter(spark, _quarters(spark, folder), log_report, (
+        "source_file string, n_rows long, failed boolean, failed_batch long, first_sheet_row long, last_sheet_row long, "
+        "kept_rows long, blank_code long, new_without_name long, created long, updated long, complete boolean"))
+
+
+def catalog_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quarterly run: products and variants it adds, or whose list price, active or removal flag it changes."""
+    from skuforge.plans.quarters import catalog_changes, per_quarter
+    return per_quarter(spark, _quarters(spark, folder), catalog_changes, (
+        "kind string, id long, code string, change string, list_price_before decimal(18,4), list_price_after decimal(18,4), "
+        "active_before boolean, active_after boolean, to_remove_before boolean, to_remove_after boolean"))
+
+
+def vendor_price_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per quarterly run and vendor: how many purchase offers changed price, which way, and their totals."""
+    from skuforge.plans.quarters import offer_price_changes, per_quarter
+    return per_quarter(spark, _quarters(spark, folder), offer_price_changes, (
+        "vendor_name string, n_changed long, n_raised long, n_lowered long, total_before decimal(28,4), total_after decimal(28,4)"))
+
+
+def cost_history(spark: SparkSession, folder: str) -> DataFrame:
+    """For each SKU of the feed, every period in which its purchase cost stayed the same."""
+    from skuforge.operators import history
+    return history.cost_history(_coded_rows(spark, folder))
+
+
+def shop_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product page the shop shows, with its details, sizes and prices, as one record per product."""
+    from skuforge.operators import storefront as shop
+    return shop.shop_pages(_products(spark, folder), _variants(spark, folder))
+
+
+def refresh_images(spark: SparkSession, folder: str) -> DataFrame:
+    """The image job, an import, and the image job again, which reuses the images that the first one stored."""
+    from dataclasses import replace
+
+    from skuforge.operators import images
+    from skuforge.plans.importer import run_import
+    from skuforge.session import new_run_location
+    catalog = Catalog.load(spark, folder)
+    first = new_run_location(spark, "refresh-images")
+    flags = images.download(spark, images.queued(catalog.products), catalog.companies, first)
+    start = replace(catalog, products=images.with_flags(catalog.products, flags))
+    products = run_import(spark, _feed(spark, folder), start).products
+    stored = spark.read.parquet(f"{first}/images").filter("ok")
+    after = images.download(spark, images.queued(products), catalog.companies, new_run_location(spark, "refresh-images"), stored=stored)
+    known = stored.select(F.col("url").alias("image_url"), F.lit(True).alias("_stored"))
+    return after.join(products.select("product_id", "product_code"), "product_id").join(known, "image_url", "left").select(
+        "product_code", "product_id", "image_url", F.coalesce("_stored", F.lit(False)).alias("reused"), "ok",
+        "image_updated", "image_failed")
