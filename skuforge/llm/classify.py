@@ -16,12 +16,13 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, train:
                     max_bytes: int = 20_000) -> tuple[list[str], np.ndarray]:
     """Up to about `limit` labelled texts in a fixed pseudo-random order of their ids, and their 0/1 labels.
 
-    Rows with a null label or id are left out, and so are texts over max_bytes, which keeps the
-    sample within limit * max_bytes. `train` is a condition on doc_id."""
+    Rows with a null label or id are left out, and so are texts over max_bytes. An id that occurs
+    repeatedly gives one text, so the sample stays within limit * max_bytes. `train` is a condition on doc_id."""
     rows = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & train).groupBy("doc_id").agg(
         F.max(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     texts = task_input(documents, "doc_id").where((F.octet_length("text") <= max_bytes) & train)
-    found = texts.join(rows, "doc_id").select("doc_id", "text", "label").toPandas().sort_values(["doc_id", "text"])
+    once = texts.join(rows, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+    found = once.toPandas().sort_values("doc_id")
     return found["text"].tolist(), found["label"].to_numpy(dtype=np.int64)
 
 

@@ -47,7 +47,7 @@ def _ngrams(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _planes(keys: np.ndarray) -> bytes:
-    """Sorted keys byte by byte, highest bytes first, which compress well."""
+    """Sorted keys or small counts byte by byte, highest bytes first, which compress well."""
     return keys.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
@@ -81,11 +81,11 @@ def corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         sums = np.bincount(place, own, len(distinct)).astype(np.int64)
         ends = np.cumsum([len(x) for x in keys])
-        found = sums[place].astype("<u4")
+        found = sums[place]
         rows = table.num_rows
         once = lambda n: pa.array([int(n)] + [0] * (rows - 1), pa.int64())
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "kind": table.column("kind"),
-                         "totals": pa.array([found[a:b].tobytes() for a, b in zip(np.r_[0, ends[:-1]], ends)], pa.binary()),
+                         "totals": pa.array([_planes(found[a:b]) for a, b in zip(np.r_[0, ends[:-1]], ends)], pa.binary()),
                          "tokens": once(sums.sum()), "types": once((sums > 0).sum())})
 
     return (blocks.groupBy("block").applyInArrow(count, "block long, bucket long, kind long, keys binary, own binary")
@@ -99,7 +99,7 @@ def _traverse(texts: pa.Table, totals: pa.Table, tokens: int, types: int) -> pa.
     order = sorted(range(totals.num_rows), key=lambda i: (totals.column("kind")[i].as_py(), totals.column("bucket")[i].as_py()))
     counts = []
     for kind, keys in enumerate(_ngrams(words, lengths)):
-        known = [np.frombuffer(totals.column("totals")[i].as_buffer(), "<u4") for i in order if totals.column("kind")[i].as_py() == kind]
+        known = [_from_planes(totals.column("totals")[i].as_buffer()) for i in order if totals.column("kind")[i].as_py() == kind]
         counts.append(np.concatenate(known)[np.unique(keys, return_inverse=True)[1]].astype(np.float64))
     count, pair = counts
     text = np.repeat(np.arange(len(lengths)), lengths)
@@ -138,7 +138,7 @@ def score_documents(documents: DataFrame, held_out: Column, block_bytes: int = B
     number = int(size // block_bytes) + 1
     place = new_run_location(spark, "lm-scores")
     blocks = task_input(documents, F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"),
-                        F.pmod(F.xxhash64("doc_id"), F.lit(number)).alias("block"))
+                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(number)).alias("block"))
     buckets = 1 << max(0, (number // 2).bit_length())
     corpus_counts(blocks, buckets).write.parquet(f"{place}/counts")
     counts = spark.read.parquet(f"{place}/counts")

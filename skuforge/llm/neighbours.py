@@ -48,8 +48,9 @@ def nearest_axes(unit: np.ndarray, table: int, count: int) -> np.ndarray:
 
 def _search(rows: DataFrame, tables: int, probes: int, neighbours: int) -> DataFrame:
     """(query_id, vec_id, score) of the nearest vectors in each cell that a query looks up, found more than once or not."""
-    def entries(batches: Iterable[pa.RecordBatch], asked: bool, splits: dict[int, int]) -> Iterator[pa.RecordBatch]:
-        """A row for each vector and cell: its own cells, or the ones it looks up, in all their parts."""
+    def entries(batches: Iterable[pa.RecordBatch], asked: bool, splits: dict[int, tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+        """A row for each vector and cell: its own cell, or the ones it looks up. A full cell is a grid: stored
+        vectors are dealt into its rows and queries into its columns, and each goes to every part of its line."""
         for batch in batches:
             sizes = batch.column("vector").value_lengths().to_numpy()
             for size in np.unique(sizes):
@@ -57,18 +58,19 @@ def _search(rows: DataFrame, tables: int, probes: int, neighbours: int) -> DataF
                 vectors = some.column("vector").flatten().to_numpy().reshape(-1, size).astype(np.float64)
                 unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
                 unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
+                deal = (some.column("vec_id").to_numpy() + vectors.view(np.int64).sum(axis=1)) & ((1 << 62) - 1)
                 for table in range(tables):
                     axes = nearest_axes(unit, table, probes if asked else 1)
                     cells = (axes + (int(size) << 32) + (table << 20)).ravel().astype(np.int64)
                     row = np.repeat(np.arange(len(unit)), axes.shape[1])
-                    parts = np.array([splits.get(c, 1) for c in cells.tolist()])
-                    if asked:
-                        row, cells, parts = np.repeat(row, parts), np.repeat(cells, parts), np.concatenate(
-                            [np.arange(n) for n in parts.tolist()])
-                    else:
-                        parts = some.column("vec_id").to_numpy() % parts
+                    grid = np.array([splits.get(c, (1, 1)) for c in cells.tolist()], np.int64)
+                    own, across = grid[:, int(asked)], grid[:, int(not asked)]
+                    copy = np.repeat(np.arange(len(row)), across)
+                    line, place = (deal[row] % own)[copy], np.arange(len(copy)) - np.repeat(np.cumsum(across) - across, across)
+                    parts = (place * own[copy] + line) if asked else (line * across[copy] + place)
+                    row, cells = row[copy], cells[copy]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(cells), pa.array(parts.astype(np.int64)), some.column("vec_id").take(pa.array(row)),
+                        [pa.array(cells), pa.array(parts), some.column("vec_id").take(pa.array(row)),
                          some.column("vector").take(pa.array(row))], ["cell", "part", "vec_id", "vector"])
 
     def rank(stored: pa.Table, asked: pa.Table) -> pa.Table:
@@ -93,11 +95,17 @@ def _search(rows: DataFrame, tables: int, probes: int, neighbours: int) -> DataF
 
     kind = f"cell long, part long, vec_id long, vector {rows.schema['vector'].dataType.simpleString()}"
     vectors = rows.select("vec_id", "vector")
-    # Only cells over CELL_ROWS rows are counted on the driver: no more than the vectors' entries / CELL_ROWS.
-    large = vectors.mapInArrow(lambda b: entries(b, False, {}), kind).groupBy("cell").count().where(F.col("count") > CELL_ROWS)
-    splits = {r["cell"]: -(-r["count"] // CELL_ROWS) for r in large.collect()}
+    queries = rows.where("asked").select("vec_id", "vector")
+
+    def full_cells(of: DataFrame, asked: bool) -> dict[int, int]:
+        """Cells with more than CELL_ROWS entries and how many lines they need. There is one for each table and axis at most."""
+        sizes = of.mapInArrow(lambda b: entries(b, asked, {}), kind).groupBy("cell").count().where(F.col("count") > CELL_ROWS)
+        return {r["cell"]: -(-r["count"] // CELL_ROWS) for r in sizes.collect()}
+
+    lines = full_cells(vectors, False), full_cells(queries, True)
+    splits = {cell: (lines[0].get(cell, 1), lines[1].get(cell, 1)) for cell in lines[0].keys() | lines[1].keys()}
     stored = vectors.mapInArrow(lambda b: entries(b, False, splits), kind)
-    asked = rows.where("asked").select("vec_id", "vector").mapInArrow(lambda b: entries(b, True, splits), kind)
+    asked = queries.mapInArrow(lambda b: entries(b, True, splits), kind)
     return stored.groupBy("cell", "part").cogroup(asked.groupBy("cell", "part")).applyInArrow(
         rank, "query_id long, vec_id long, score double")
 
@@ -110,7 +118,7 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, neighbours: int = 10
     which the tables hold too few vectors is compared with all. Null and zero vectors and those with
     null or non-finite components take no part, nor do rows without a vec_id; vectors of another length
     are no neighbours. Of repeated ids with different vectors, the nearest counts. Cells with many
-    vectors are split, so no task holds more than CELL_ROWS of them."""
+    vectors or queries are split, so a task holds about CELL_ROWS of each."""
     spark = vectors.sparkSession
     shared_folder(spark)
     finite = F.forall(F.col("vector"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))

@@ -57,4 +57,9 @@ def test_neighbours_find_nearly_all_and_rank_exactly(spark, monkeypatch):
     assert hits >= 0.9 * 300
     few = neighbours.nearest_neighbours(table.where("vec_id < 4"), F.lit(True)).groupBy("query_id").count().collect()
     assert sorted(map(tuple, few)) == [(i, 3) for i in range(4)]
+    split, whole = [], []
+    for most, found in ((50, split), (20_000, whole)):  # all rows are queries, so their side of a cell is split too
+        monkeypatch.setattr(neighbours, "CELL_ROWS", most)
+        found += sorted(map(tuple, neighbours.nearest_neighbours(table.where("vec_id < 900"), F.lit(True), 3).collect()))
+    assert split == whole and len(whole) == 2700
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
