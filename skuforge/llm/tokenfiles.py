@@ -26,7 +26,8 @@ def write_token_files(documents: DataFrame, definition: bytes, path: str, end_id
                       block_ids: int = BLOCK_IDS) -> None:
     """Tokenise every text with a vocabulary of the tokenizers library, append end_id, and write the ids.
 
-    Documents are in ascending doc_id order, null ids first; a document is never cut, so a block
+    Documents are in ascending doc_id order, null ids first and equal ones by a hash of their texts, so
+    that many rows of one id are dealt over several tasks. A document is never cut, so a block
     holds block_ids ids and at most one document more. Null and empty texts have only the end id.
     Repeated rows are written as often as they occur. An empty table gives files without rows."""
     bound_batches(documents.sparkSession)
@@ -55,8 +56,9 @@ def write_token_files(documents: DataFrame, definition: bytes, path: str, end_id
         if held:
             yield block()
 
-    ordered = task_input(documents, F.col("doc_id").cast("long")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(run, "part long, block long, n_ids long, doc_ids array<long>, lengths array<long>, content binary"
+    order = ["doc_id", "text_hash"]
+    rows = task_input(documents, F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"))
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).drop("text_hash").mapInArrow(run, "part long, block long, n_ids long, doc_ids array<long>, lengths array<long>, content binary"
                        ).write.parquet(path)
 
 
