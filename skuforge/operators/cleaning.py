@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skuforge.functions.columns import clean_text_col, is_blank, parse_price_col, price_malformed_col
+from skuforge.functions.frames import checked_broadcast
 from skuforge.schema import FEED_FIELDS, PRICE_FIELDS, TEXT_FIELDS
+from skuforge.session import shared_folder
 
 BATCH_SIZE = 1000
 FEED_KEY = ["source_file", "row_no"]
@@ -100,8 +102,10 @@ def isolate_failures(prepared: DataFrame, batch_size: int = BATCH_SIZE) -> tuple
     them as the feed does (file rank times 2**32 plus row_no). The report has one row per failed
     file: source_file, batch_no, first_sheet_row, last_sheet_row (sheet rows are 1-based and
     the header is row 1), kept_rows."""
-    files = file_table(prepared)
-    joined = prepared.join(files, "source_file", "left")
+    shared_folder(prepared.sparkSession)
+    # Known before the join, the small table of files is broadcast, so the feed isn't shuffled by file.
+    files = file_table(prepared).checkpoint()
+    joined = prepared.join(checked_broadcast(files), "source_file", "left")
     kept = (joined.filter(F.col("first_bad").isNull() | (F.col("batch_no") < F.col("first_bad")))
             .withColumn("_pos", F.col("_file_rank") * F.lit(1 << 32) + F.col("row_no"))
             .drop("first_bad", "_file_rank"))
@@ -123,6 +127,14 @@ def isolate_failures(prepared: DataFrame, batch_size: int = BATCH_SIZE) -> tuple
     return kept, report
 
 
+def before_failures(feed: DataFrame, failures: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Feed rows that precede the failed batches already known of their files (source_file, batch_no)."""
+    failed = failures.groupBy("source_file").agg(F.min("batch_no").alias("_failed"))
+    joined = feed.join(checked_broadcast(failed), "source_file", "left")
+    early = F.col("_failed").isNull() | (F.col("row_no") < F.col("_failed") * batch_size)
+    return joined.filter(early).select(*feed.columns)
+
+
 def split_blank_codes(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows with a code (kept) and rows whose raw code is null or white space (quarantined)."""
     blank = is_blank(F.col("raw_code"))

@@ -7,6 +7,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 
 Fetcher = Callable[[str], bytes]
+# Fetched content is handed on whenever this much has gathered, so a task never holds many large images.
+HELD_BYTES = 32 << 20
 
 
 def url_echo_fetcher(url: str) -> bytes:
@@ -30,17 +32,19 @@ def http_fetcher(timeout: float = 20.0) -> Fetcher:
 
 
 def fetch_batches(batches: Iterator[pd.DataFrame], fetcher: Fetcher) -> Iterator[pd.DataFrame]:
-    """(url) rows to (url, ok, content, error), one fetch per row."""
+    """(url) rows to (url, ok, content, error), one fetch per row, in frames of about HELD_BYTES at most."""
+    columns = ["url", "ok", "content", "error"]
     for batch in batches:
-        ok, content, error = [], [], []
+        rows, held = [], 0
         for url in batch["url"]:
             try:
-                data = fetcher(url)
-                ok.append(True)
-                content.append(bytes(data))
-                error.append(None)
+                data = bytes(fetcher(url))
+                rows.append((url, True, data, None))
+                held += len(data)
             except Exception as exc:
-                ok.append(False)
-                content.append(None)
-                error.append(f"{type(exc).__name__}: {exc}")
-        yield pd.DataFrame({"url": batch["url"], "ok": ok, "content": content, "error": error})
+                rows.append((url, False, None, f"{type(exc).__name__}: {exc}"))
+            if held >= HELD_BYTES:
+                yield pd.DataFrame(rows, columns=columns)
+                rows, held = [], 0
+        if rows:
+            yield pd.DataFrame(rows, columns=columns)
