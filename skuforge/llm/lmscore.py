@@ -81,11 +81,10 @@ def corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         sums = np.bincount(place, own, len(distinct)).astype(np.int64)
         ends = np.cumsum([len(x) for x in keys])
-        found = sums[place]
         rows = table.num_rows
         once = lambda n: pa.array([int(n)] + [0] * (rows - 1), pa.int64())
         return pa.table({"block": table.column("block"), "bucket": table.column("bucket"), "kind": table.column("kind"),
-                         "totals": pa.array([_planes(found[a:b]) for a, b in zip(np.r_[0, ends[:-1]], ends)], pa.binary()),
+                         "totals": pa.array([_planes(sums[place[a:b]]) for a, b in zip(np.r_[0, ends[:-1]], ends)], pa.binary()),
                          "tokens": once(sums.sum()), "types": once((sums > 0).sum())})
 
     return (blocks.groupBy("block").applyInArrow(count, "block long, bucket long, kind long, keys binary, own binary")
