@@ -4,6 +4,9 @@ Every window of WINDOW bytes has an entropy. Entropies that few windows of the w
 improbable, and so are their windows. Where a window is the least probable of many stretches around
 it, it becomes a feature. Features go into a chain of Bloom filters, a new one after every FEATURES
 features. Two fingerprints are as alike as their filters' common bits exceed what chance would give.
+
+Short texts have too few such windows, so all their short stretches count instead. Every text also has
+filters of sampled stretches, by which a short text is compared with a long one.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ LEAST = 100
 PART_BYTES = 16 << 20
 SHORT = 512
 GRAM = 8
+SAMPLE = 16
+KINDS = 3
 
 _COUNTS = np.arange(WINDOW + 1)
 _TERMS = np.round(_COUNTS * np.log2(np.maximum(_COUNTS, 1)) * 2**20).astype(np.int64)
@@ -77,48 +82,97 @@ def rarity_ranks(documents: DataFrame) -> np.ndarray:
     return ranks
 
 
-def digests(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> list[bytes]:
-    """The chained Bloom filters of each text. Of short texts and those without
-    features, all distinct stretches of GRAM bytes count instead; an empty text has empty bits."""
+def _popular_windows(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of each window that is the least probable of many stretches around it."""
     levels = entropy_levels(data, offsets)
     usable = levels >= LEAST
     rank = np.where(usable, ranks[np.maximum(levels, 0)], LEVELS)
-    least = (rank << 40) + np.arange(len(data))
-    width = 1
-    while width < WINDOW and len(least):  # least value of the next WINDOW positions, by doubling
-        least[:-width] = np.minimum(least[:-width], least[width:])
-        width *= 2
+    least = _least_ahead((rank << 40) + np.arange(len(data)), WINDOW)
     chosen = least[levels >= 0] & ((1 << 40) - 1)
     popular = np.flatnonzero((np.bincount(chosen, minlength=len(data)) >= POPULAR) & usable)
-    text = np.searchsorted(offsets, popular, side="right") - 1
+    return np.searchsorted(offsets, popular, side="right") - 1, slice_hashes(data, popular, popular + WINDOW)
+
+
+def _grams(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of all distinct stretches of GRAM bytes in the wanted texts. A shorter text is one stretch."""
     sizes = np.diff(offsets)
-    plain = (sizes < SHORT) | (np.bincount(text, minlength=len(sizes)) == 0)
-    number = np.where(plain, np.maximum(sizes - GRAM + 1, np.minimum(sizes, 1)), 0)
+    number = np.where(wanted, np.maximum(sizes - GRAM + 1, np.minimum(sizes, 1)), 0)
     owner = np.repeat(np.arange(len(sizes)), number)
     grams = offsets[owner] + np.arange(len(owner)) - (np.cumsum(number) - number)[owner]
     hashes = slice_hashes(data, grams, np.minimum(grams + GRAM, offsets[owner + 1]))
     _, once = np.unique(np.stack([owner.astype(np.uint64), hashes]), axis=1, return_index=True)
     once.sort()
-    kept = ~plain[text]
-    text, hashes = np.r_[text[kept], owner[once]], np.r_[slice_hashes(data, popular, popular + WINDOW)[kept], hashes[once]]
-    order = np.argsort(text, kind="stable")
-    text, hashes = text[order], hashes[order]
-    counts = np.bincount(text, minlength=len(offsets) - 1)
-    filters = np.maximum(-(-counts // FEATURES), 1)
+    return owner[once], hashes[once]
+
+
+def _samples(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and hash of sampled stretches of SAMPLE bytes: of any SAMPLE that follow each other the one with the least hash.
+
+    Texts with 2 * SAMPLE - 1 bytes in a row in common thus have a sample in common, however long they are."""
+    sizes = np.diff(offsets)
+    at, ends = np.arange(len(data)), np.repeat(offsets[1:], sizes)
+    hashes = slice_hashes(data, at, np.minimum(at + SAMPLE, ends))
+    whole = at + SAMPLE <= ends
+    least = np.where(whole, _least_ahead(np.where(whole, hashes, np.uint64(2**64 - 1)), SAMPLE), hashes)
+    whole[offsets[:-1][sizes > 0]] = True  # a shorter text is one stretch
+    text, least = np.repeat(np.arange(len(sizes)), sizes)[whole], least[whole]
+    new = np.ones(len(text), dtype=bool)
+    new[1:] = (text[1:] != text[:-1]) | (least[1:] != least[:-1])
+    return text[new], least[new]
+
+
+def _least_ahead(values: np.ndarray, count: int) -> np.ndarray:
+    """The least of each value and the count - 1 after it, by doubling; count is a power of two."""
+    least, width = values.copy(), 1
+    while width < count and len(least):
+        least[:-width] = np.minimum(least[:-width], least[width:])
+        width *= 2
+    return least
+
+
+def _filters(text: np.ndarray, hashes: np.ndarray, texts: int) -> tuple[list[bytes], np.ndarray]:
+    """The chained Bloom filters of each text's features, which come in the order of the texts, and their numbers."""
+    counts = np.bincount(text, minlength=texts)
+    filters = -(-counts // FEATURES)
     first = np.cumsum(filters) - filters
     place = first[text] + (np.arange(len(text)) - (np.cumsum(counts) - counts)[text]) // FEATURES
     bits = np.zeros((int(filters.sum()), BITS), dtype=bool)
     for i in range(HASHES):
         bits[place, (hashes >> np.uint64(11 * i)).astype(np.int64) & (BITS - 1)] = True
     packed = np.packbits(bits, axis=1)
-    return [packed[a : a + n].tobytes() for a, n in zip(first.tolist(), filters.tolist())]
+    return [packed[a : a + n].tobytes() for a, n in zip(first.tolist(), filters.tolist())], filters
+
+
+def digests(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> list[bytes]:
+    """The fingerprint of each text: the numbers of filters of each kind, then the filters.
+
+    The kinds are grams, popular windows and samples. Short texts and those without popular windows have
+    grams, the others windows. All have samples, so that any two texts have a kind in common."""
+    texts = len(offsets) - 1
+    text, hashes = _popular_windows(data, offsets, ranks)
+    plain = (np.diff(offsets) < SHORT) | (np.bincount(text, minlength=texts) == 0)
+    kept = ~plain[text]
+    kinds = [_filters(*features, texts) for features in (
+        _grams(data, offsets, plain), (text[kept], hashes[kept]), _samples(data, offsets))]
+    heads = np.stack([numbers for _, numbers in kinds], axis=1).astype("<u8")
+    return [b"".join([head.tobytes(), *parts]) for head, *parts in zip(heads, *(filters for filters, _ in kinds))]
+
+
+def _by_kind(fingerprint: bytes) -> list[np.ndarray]:
+    numbers = np.frombuffer(fingerprint, "<u8", KINDS)
+    return np.split(np.frombuffer(fingerprint, np.uint64, offset=8 * KINDS).reshape(-1, BITS // 64), np.cumsum(numbers[:-1]).astype(np.int64))
 
 
 def likeness(a: bytes, b: bytes) -> float:
-    """From 0 (no more in common than by chance) to 1: for each filter of the shorter fingerprint its best match."""
+    """From 0 (no more in common than by chance) to 1: for each filter of the shorter fingerprint its best match.
+
+    Only filters of one kind are compared, the first that both fingerprints have."""
     if a == b:
         return 1.0
-    x, y = sorted((np.frombuffer(f, np.uint64).reshape(-1, BITS // 64) for f in (a, b)), key=len)
+    shared = [sorted(pair, key=len) for pair in zip(_by_kind(a), _by_kind(b)) if all(map(len, pair))]
+    if not shared:  # one text is empty
+        return 0.0
+    x, y = shared[0]
     own = np.bitwise_count(y).sum(axis=1, dtype=np.int64)
     total = 0.0
     for one in x:

@@ -141,6 +141,21 @@ def test_fingerprints_of_edited_and_other_texts(spark, monkeypatch):
     assert got[15].fingerprint == got[150].fingerprint
 
 
+def test_fingerprints_of_short_and_long_texts_are_comparable():
+    pick = random.Random(8)
+    text = lambda size: "".join(pick.choices("etaoinshrdlu ", k=size))
+    ranks = np.arange(fingerprint.LEVELS)
+    like = lambda a, b: fingerprint.likeness(*fingerprint.digests(*as_bytes([a, b]), ranks))
+    for _ in range(20):
+        for size, other in ((518, 507), (511, 512), (512, 511), (300, 6000), (6000, 300)):
+            common = text(min(size, other) * 2 // 3)
+            a, b = common + text(size - len(common)), common + text(other - len(common))
+            assert like(a, b) > 0.4 > like(a, text(other))
+    plain = "ab" * 2000  # without improbable windows
+    assert like(plain, plain[:3000] + text(1000)) > 0.4
+    assert like("", text(600)) == like(text(600), "") == 0 and like("", "") == 1
+
+
 def test_personal_data_equals_a_plain_search(spark):
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
