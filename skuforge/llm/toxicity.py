@@ -5,6 +5,7 @@ by hash, so an unseen misspelling still has most of the vectors of the word it s
 vectors of a passage are averaged and a linear softmax gives its probability of being toxic. The
 vectors and the softmax are trained together with numpy. A document is as toxic as its worst
 passage: long texts are read in short overlapping passages, so that one insult isn't averaged away.
+Long runs of letters, as in scripts without spaces, are read as several overlapping words.
 """
 
 from __future__ import annotations
@@ -30,7 +31,9 @@ _LETTER[list(b"@$*")] = True
 
 def word_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Table slots of all subwords in word order, the number of subwords before each word's first, and
-    the number of words before each offset. White space and signs stand for a word's edges."""
+    the number of words before each offset. White space and signs stand for a word's edges.
+
+    A run of over LONGEST bytes gives words of that size, one starting every half of it; the last may be shorter."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(1, np.int64), np.zeros(len(offsets), np.int64)
     data = lower_ascii(data)
@@ -40,6 +43,10 @@ def word_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     edge[offsets] = True
     cuts = np.flatnonzero(edge)
     starts, ends = cuts[:-1][letter[cuts[:-1]]], cuts[1:][letter[cuts[:-1]]]
+    step = LONGEST // 2
+    number = np.maximum(-(-(ends - starts - LONGEST) // step), 0) + 1
+    starts = np.repeat(starts, number) + (np.arange(int(number.sum())) - np.repeat(np.cumsum(number) - number, number)) * step
+    ends = np.minimum(starts + LONGEST, np.repeat(ends, number))
     sizes = ends - starts
     # Each word between two edge marks, then its n-grams by start position, then the whole word.
     padded = np.zeros(int((sizes + 2).sum()), np.uint8)
@@ -47,7 +54,7 @@ def word_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     padded[np.repeat(begin + 1 - (np.cumsum(sizes) - sizes), sizes) + np.arange(int(sizes.sum()))] = gather(data, starts, sizes)
     places, lengths, words = [], [], []
     for n in GRAMS:
-        count = np.clip(sizes + 3 - n, 0, LONGEST)
+        count = np.maximum(sizes + 3 - n, 0)
         places.append(np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(int(count.sum())))
         lengths.append(np.full(len(places[-1]), n))
         words.append(np.repeat(np.arange(len(starts)), count))

@@ -203,3 +203,26 @@ def test_classifiers_on_texts_held_back():
         assert ((scores >= 0.5) == np.array(labels[600:])).mean() > 0.97
         assert ((0 <= (s := model(*as_bytes(["", " ", "\n"])))) & (s <= 1)).all()
         assert len(module.train([], np.zeros(0, int))(*as_bytes(["a"]))) == 1
+
+
+def test_toxic_passages_are_found_anywhere_in_text_without_spaces():
+    pick = random.Random(10)
+    signs = [chr(c) for c in range(0x4E00, 0x4E00 + 300)]
+    # Random signs with an invented insult somewhere.
+    insult, texts, toxic = "龘龖龗", [], []
+    for i in range(1000):
+        run = pick.choices(signs, k=pick.randint(60, 150))
+        toxic.append(i % 2)
+        if toxic[-1]:
+            run.insert(pick.randint(20, len(run)), insult)
+        texts.append("".join(run))
+    model = toxicity.train(texts[:600], np.array(toxic[:600]))
+    assert ((model(*as_bytes(texts[600:])) >= 0.5) == np.array(toxic[600:])).mean() > 0.95
+
+
+def test_every_part_of_a_long_word_counts():
+    word = "".join(random.Random(11).choices("etaoinshrdlu", k=200))
+    slots = set(toxicity.word_grams(*as_bytes([word]))[0].tolist())
+    for i in range(196):
+        part = toxicity.word_grams(*as_bytes([word[i : i + 5]]))[0]
+        assert slots.issuperset(part[[1, 2, 3, 6, 7, 10]].tolist())  # its n-grams that don't touch an edge
