@@ -74,15 +74,16 @@ def _search(rows: DataFrame, tables: int, probes: int, neighbours: int) -> DataF
                          some.column("vector").take(pa.array(row))], ["cell", "part", "vec_id", "vector"])
 
     def rank(stored: pa.Table, asked: pa.Table) -> pa.Table:
-        """Exact distances of a cell's vectors from each query, and the nearest of them."""
+        """Exact distances of a cell's vectors from each query, and the nearest of them, one for each id."""
         found: tuple[list, list, list] = ([], [], [])
         if stored.num_rows and asked.num_rows:
-            ids = stored.column("vec_id").to_numpy()
+            stored = stored.sort_by("vec_id")
+            ids, heads = np.unique(stored.column("vec_id").to_numpy(), return_index=True)
             vectors, wanted = (t.column("vector").combine_chunks().flatten().to_numpy().reshape(t.num_rows, -1).astype(np.float64)
                                for t in (stored, asked))
             for query, vector in zip(asked.column("vec_id").to_pylist(), wanted):
                 apart = vectors - vector
-                distance = np.sqrt(np.einsum("ij,ij->i", apart, apart))
+                distance = np.minimum.reduceat(np.sqrt(np.einsum("ij,ij->i", apart, apart)), heads)
                 distance[ids == query] = np.inf
                 limit = np.partition(distance, min(neighbours, len(ids)) - 1)[min(neighbours, len(ids)) - 1]
                 near = np.flatnonzero((distance <= limit) & (ids != query))
@@ -123,7 +124,8 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, neighbours: int = 10
     shared_folder(spark)
     finite = F.forall(F.col("vector"), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col(vector).alias("vector"), queries.alias("asked")).where(
-        F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).where(finite & F.exists("vector", lambda x: x != 0)).checkpoint()
+        F.col("vec_id").isNotNull() & F.col("vector").isNotNull()).where(finite & F.exists("vector", lambda x: x != 0)).groupBy(
+        "vec_id", "vector").agg(F.max("asked").alias("asked")).checkpoint()
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
 
     def ranked(found: DataFrame) -> DataFrame:

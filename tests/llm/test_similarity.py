@@ -63,3 +63,21 @@ def test_neighbours_find_nearly_all_and_rank_exactly(spark, monkeypatch):
         found += sorted(map(tuple, neighbours.nearest_neighbours(table.where("vec_id < 900"), F.lit(True), 3).collect()))
     assert split == whole and len(whole) == 2700
     assert neighbours.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_ids_leave_room_for_other_neighbours(spark):
+    random_ = np.random.default_rng(9)
+    centre = random_.normal(size=16)
+    near = {i: centre + 0.01 * (i + 1) * random_.normal(size=16) for i in range(40)}
+    rows = [(i, v.tolist()) for i, v in near.items()] * 2  # every row twice
+    rows += [(1, (near[0] + 1e-4 * random_.normal(size=16)).tolist()) for _ in range(30)]  # one id with many vectors close by
+    vectors = np.array([v for _, v in rows])
+    distance = np.linalg.norm(vectors - near[0], axis=1)
+    least = {}
+    for (i, _), d in zip(rows, distance):
+        least[i] = min(d, least.get(i, d))
+    expected = sorted((d, i) for i, d in least.items() if i)[:10]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = sorted((r["rank"], r.vec_id, r.score) for r in neighbours.nearest_neighbours(table, F.col("vec_id") == 0).collect())
+    assert [i for _, i, _ in got] == [i for _, i in expected]
+    assert np.allclose([s for _, _, s in got], [d for d, _ in expected])
