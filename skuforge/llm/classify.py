@@ -13,15 +13,31 @@ from skuforge.llm.textblocks import bound_batches, task_input, text_blocks, utf8
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, train: Column, limit: int,
-                    max_bytes: int = 20_000) -> tuple[list[str], np.ndarray]:
-    """Up to about `limit` labelled texts in a fixed pseudo-random order of their ids, and their 0/1 labels.
-
-    Rows with a null label or id are left out, and so are texts over max_bytes. An id that occurs
-    repeatedly gives one text, so the sample stays within limit * max_bytes. `train` is a condition on doc_id."""
-    rows = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & train).groupBy("doc_id").agg(
-        F.max(label).alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    texts = task_input(documents, "doc_id").where((F.octet_length("text") <= max_bytes) & train)
-    once = texts.join(rows, "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text"))
+                    max_bytes: int = 20_000, fill: bool = False) -> tuple[list[str], np.ndarray]:
+    """Up to `limit` labelled texts of up to max_bytes, and their 0/1 labels.
+
+    With `fill`, longer texts take the places that these leave. The sample stays within limit * max_bytes, and no
+    longer text takes more than a quarter of that. Texts come in a fixed pseudo-random order of their ids, but a tenth of the
+    places is kept for each label. Rows with a null label or id are left out. An id that occurs repeatedly gives its
+    shortest text. `train` is a condition on doc_id. Raises ValueError if there are no texts of one label."""
+    room = limit * max_bytes
+    marked = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & train).groupBy("doc_id").agg(
+        F.max(label).cast("int").alias("label"))
+    sizes = documents.where(train).groupBy("doc_id").agg(F.min(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size"))
+    usable = sizes.where(F.col("size") <= (max(room // 4, max_bytes) if fill else max_bytes)).join(marked, "doc_id").select(
+        "doc_id", "label", "size", (F.col("size") > max_bytes).alias("long"), F.xxhash64("doc_id").alias("turn"))
+    order = ["long", "turn", "doc_id"]
+    clean, other = (usable.where(F.col("label") == value).orderBy(*order).limit(limit) for value in (0, 1))
+    rows = clean.unionByName(other).toPandas().sort_values(order)
+    if rows["label"].nunique() < 2:
+        raise ValueError(f"training needs texts with {label} 0 and with {label} 1")
+    place = rows.groupby("label").cumcount()
+    rows = rows.assign(place=place.where(place < limit // 10, limit)).sort_values(["place", *order]).head(limit)
+    rows = rows[rows["size"].cumsum() <= room]
+    chosen = documents.sparkSession.createDataFrame(
+        list(zip(rows["doc_id"].tolist(), rows["label"].tolist())), usable.select("doc_id", "label").schema)
+    texts = task_input(documents, "doc_id").join(F.broadcast(chosen), "doc_id")
+    once = texts.groupBy("doc_id", "label").agg(F.min_by("text", F.struct(F.octet_length("text"), "text")).alias("text"))
     found = once.toPandas().sort_values("doc_id")
     return found["text"].tolist(), found["label"].to_numpy(dtype=np.int64)
 

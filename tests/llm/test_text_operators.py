@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from skuforge.llm import byte_bpe, fingerprint, lmscore, packing, pii, quality, rangecoder, tokenfiles, toxicity
-from skuforge.llm.classify import as_bytes
+from skuforge.llm.classify import as_bytes, labelled_sample
 from skuforge.llm.slicetokens import vocabulary, word_tokens
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -226,3 +226,14 @@ def test_every_part_of_a_long_word_counts():
     for i in range(196):
         part = toxicity.word_grams(*as_bytes([word[i : i + 5]]))[0]
         assert slots.issuperset(part[[1, 2, 3, 6, 7, 10]].tolist())  # its n-grams that don't touch an edge
+
+
+def test_labelled_sample_uses_long_texts_when_short_ones_are_few(spark):
+    texts = [(i, "x" * (50 if i % 10 == 0 else 150)) for i in range(200)] + [(200, "y" * 5000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 3)) for i, _ in texts], "doc_id long, toxic long")
+    found, toxic = labelled_sample(docs, labels, "toxic", F.lit(True), 40, max_bytes=100, fill=True)
+    assert sum(map(len, found)) <= 4000 and found.count("x" * 50) >= 15
+    assert 0 < toxic.sum() < len(toxic) and "x" * 150 in found
+    with pytest.raises(ValueError):
+        labelled_sample(docs, labels.where("toxic = 0"), "toxic", F.lit(True), 40)
