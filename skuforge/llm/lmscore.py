@@ -1,14 +1,14 @@
-"""Language-model scores from a weighted backoff automaton whose counts cover the whole corpus.
+"""Language-model scores from a smoothed bigram model whose counts cover the whole corpus.
 
-The model is a smoothed bigram. Its automaton has a state for each word and a root. An arc leads from
-a state over every word that was seen after it, with the log-probability of that word there. For all
-other words a failure arc leads to the root, at the cost of the state's backoff weight, and the word is
-taken from there. One traversal of a text from left to right carries the state and adds up weights.
+The scores are those of a weighted backoff automaton with a state for each word and a root: an arc for
+every word seen after the state's word, and a failure arc to the root for all others. No automaton is
+built. The weight of each step follows from the counts of the word, the one before it and the pair, so it
+is computed for all words of a block at once.
 
-The automaton of a large corpus fits no single machine, and a text needs only the arcs it can take. So
+The counts of a large corpus fit no single machine, and a text needs only those of its own n-grams. So
 documents are dealt into blocks; each block lists the n-grams of its texts with its own counts, these are
 summed over all blocks in buckets of n-grams, and every block gets back the totals of its n-grams.
-From them it builds its part of the automaton and traverses its texts.
+From them it scores its texts.
 
 How much a seen word's own frequency counts against the root's depends on how often the state was
 seen. The shares are chosen so that training words are most likely when each is left out of the counts.
@@ -128,7 +128,7 @@ def score_documents(documents: DataFrame, held_out: Column, block_bytes: int = B
 
     The model learns from the documents that aren't held out. Words are runs without white space, A-Z in
     lower case, and every text ends in an end mark that counts as a token. base_score is the
-    log10-probability by word frequencies alone (add-one), score that by the automaton. Null and empty
+    log10-probability by word frequencies alone (add-one), score that by the bigram model. Null and empty
     texts consist of the end mark. Repeated rows count and are scored as often as they occur; an empty
     table gives an empty result. Intermediate counts are written to the cluster's shared folder."""
     spark = documents.sparkSession
