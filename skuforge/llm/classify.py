@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -13,13 +14,14 @@ from skuforge.llm.textblocks import bound_batches, task_input, text_blocks, utf8
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, train: Column, limit: int,
-                    max_bytes: int = 20_000, fill: bool = False) -> tuple[list[str], np.ndarray]:
+                    max_bytes: int = 20_000, fill: bool = False, both: bool = True) -> tuple[list[str], np.ndarray]:
     """Up to `limit` labelled texts of up to max_bytes, and their 0/1 labels.
 
     With `fill`, longer texts take the places that these leave. The sample stays within limit * max_bytes, and no
     longer text takes more than a quarter of that. Texts come in a fixed pseudo-random order of their ids, but a tenth of the
     places is kept for each label. Rows with a null label or id are left out. An id that occurs repeatedly gives its
-    shortest text. `train` is a condition on doc_id. Raises ValueError if there are no texts of one label."""
+    shortest text. `train` is a condition on doc_id. If there are no texts of one label, raises ValueError, or with
+    both=False warns and returns what there is."""
     room = limit * max_bytes
     marked = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & train).groupBy("doc_id").agg(
         F.max(label).cast("int").alias("label"))
@@ -30,7 +32,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, train:
     clean, other = (usable.where(F.col("label") == value).orderBy(*order).limit(limit) for value in (0, 1))
     rows = clean.unionByName(other).toPandas().sort_values(order)
     if rows["label"].nunique() < 2:
-        raise ValueError(f"training needs texts with {label} 0 and with {label} 1")
+        problem = f"training needs texts with {label} 0 and with {label} 1"
+        if both:
+            raise ValueError(problem)
+        warnings.warn(f"{problem}; all texts get one and the same score", stacklevel=3)
     place = rows.groupby("label").cumcount()
     rows = rows.assign(place=place.where(place < limit // 10, limit)).sort_values(["place", *order]).head(limit)
     rows = rows[rows["size"].cumsum() <= room]

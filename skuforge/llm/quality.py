@@ -154,8 +154,10 @@ def train(texts: list[str], labels: np.ndarray, hidden: int = 32, epochs: int =
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, train_rows: Column, limit: int = 4000) -> QualityModel:
-    """Train on up to `limit` labelled documents whose doc_id meets the condition `train_rows`."""
-    return train(*labelled_sample(documents, labels, "quality", train_rows, limit, fill=True))
+    """Train on up to `limit` labelled documents whose doc_id meets the condition `train_rows`.
+
+    Without texts of both labels the model warns and gives every text one score (see `train`)."""
+    return train(*labelled_sample(documents, labels, "quality", train_rows, limit, fill=True, both=False))
 
 
 def score_quality(documents: DataFrame, model: QualityModel, *columns: str | Column) -> DataFrame:

@@ -22,6 +22,7 @@ WEIGHT = 64
 GAIN = 24
 LEVELS = 4
 PAIR_BITS = 18
+MOST = 1 << 25  # the sum of all counts, times WEIGHT, stays well below the smallest interval
 _HEADER = struct.Struct("<4sIIII")
 _MAGIC = b"TID1"
 _LOW32, _32 = np.uint64(0xFFFFFFFF), np.uint64(32)
@@ -90,6 +91,8 @@ class _Model:
         if step < 4 or step % 8 == 0:
             self.counts += GAIN * np.bincount(np.concatenate(self.new), minlength=self.size)
             self.new = []
+            if self.counts.sum() > MOST:
+                self.counts = (self.counts + 1) >> 1
             self._sum()
 
 

@@ -32,7 +32,7 @@ def bound_batches(spark: SparkSession, max_bytes: int = 16 << 20) -> None:
 
 def fold_of(doc_id: str | Column, folds: int) -> Column:
     """A document's fold: crc32 of its id as text, modulo the number of folds (null ids: fold of '')."""
-    return F.crc32(F.coalesce(F.col(doc_id) if isinstance(doc_id, str) else doc_id, F.lit("")).cast("string")) % folds
+    return F.crc32(F.coalesce((F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string"), F.lit(""))) % folds
 
 
 def task_input(documents: DataFrame, *columns: str | Column) -> DataFrame:
@@ -93,26 +93,47 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+SPAN = 1 << 20
 _powers: list[np.ndarray] = []
 
 
-def _power_tables(n: int) -> list[np.ndarray]:
-    """Powers 0..n of the hash base and of its inverse modulo 2**64, grown as needed."""
-    if not _powers or len(_powers[0]) <= n:
-        size = 1 << max(16, int(n).bit_length())
-        tables = []
+def _power_tables() -> list[np.ndarray]:
+    """Powers of the hash base and of its inverse modulo 2**64, for positions in a window of 2 * SPAN bytes."""
+    if not _powers:
         for base in (_BASE, pow(_BASE, -1, 2**64)):
-            steps = np.full(size, base, dtype=np.uint64)
+            steps = np.full(2 * SPAN + 1, base, dtype=np.uint64)
             steps[0] = 1
-            tables.append(np.multiply.accumulate(steps))
-        _powers[:] = tables
+            _powers.append(np.multiply.accumulate(steps))
     return _powers
 
 
-def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each slice data[start:end], the same wherever the slice stands."""
-    powers, inverse = _power_tables(len(data))
+def _window_sums(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    powers, inverse = _power_tables()
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
-    value = (sums[ends] - sums[starts]) * inverse[starts]
-    return mix(value + (ends - starts).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+    return (sums[ends] - sums[starts]) * inverse[starts]
+
+
+def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice data[start:end], the same wherever the slice stands.
+
+    The data are read in windows, so memory beside the result doesn't grow with them."""
+    lengths = ends - starts
+    if len(data) <= 2 * SPAN:
+        values = _window_sums(data, starts, ends)
+    else:
+        values = np.zeros(len(starts), dtype=np.uint64)
+        order = np.argsort(starts, kind="stable")
+        cuts = np.searchsorted(starts[order], np.arange(0, len(data) + SPAN, SPAN))
+        for at, (a, b) in enumerate(zip(cuts, cuts[1:])):
+            here = order[a:b][lengths[order[a:b]] <= SPAN]
+            if len(here):
+                window = data[at * SPAN : (at + 2) * SPAN]
+                values[here] = _window_sums(window, starts[here] - at * SPAN, ends[here] - at * SPAN)
+        for i in np.flatnonzero(lengths > SPAN):
+            value = 0
+            for at in range(int(starts[i]), int(ends[i]), SPAN):
+                part = data[at : min(at + SPAN, int(ends[i]))]
+                value += int(_window_sums(part, np.array([0]), np.array([len(part)]))[0]) * pow(_BASE, at - int(starts[i]), 2**64)
+            values[i] = value % 2**64
+    return mix(values + lengths.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))

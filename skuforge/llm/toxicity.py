@@ -156,8 +156,10 @@ def train(texts: list[str], labels: np.ndarray, words: int = 6, rounds: int = 8,
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame, train_rows: Column, limit: int = 3000) -> ToxicityModel:
-    """Train on up to `limit` labelled documents whose doc_id meets the condition `train_rows`."""
-    return train(*labelled_sample(documents, labels, "toxic", train_rows, limit, max_bytes=3000, fill=True))
+    """Train on up to `limit` labelled documents whose doc_id meets the condition `train_rows`.
+
+    Without texts of both labels the model warns and gives every text one score (see `train`)."""
+    return train(*labelled_sample(documents, labels, "toxic", train_rows, limit, max_bytes=3000, fill=True, both=False))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *columns: str | Column) -> DataFrame:
