@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuforge.llm import byte_bpe, fingerprint, lmscore, neighbours, packing, pii, quality, simhash, tokenfiles, toxicity
+from skuforge.llm import byte_bpe, fingerprint, linededup, lmscore, neighbours, packing, pii, quality, simhash, tokenfiles, toxicity
 from skuforge.llm.slicetokens import vocabulary
 from skuforge.llm.textblocks import fold_of
 from skuforge.plans.catalog import read_table
@@ -85,3 +85,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     found = fingerprint.compare_with_successors(read_table(spark, folder, "documents"))
     return found.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), F.lower(F.hex("fingerprint")).alias("fingerprint"),
                         F.lower(F.hex("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of lines, how many of them other documents repeat, and a digest of the text without these."""
+    kept = linededup.drop_shared_lines(read_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
