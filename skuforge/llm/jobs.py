@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuforge.llm import byte_bpe, fingerprint, linededup, lmscore, neighbours, packing, pii, quality, simhash, tokenfiles, toxicity
+from skuforge.llm import byte_bpe, fingerprint, linededup, lmscore, neighbours, packing, pii, quality, simhash, spelling, tokenfiles, toxicity
 from skuforge.llm.slicetokens import vocabulary
 from skuforge.llm.textblocks import fold_of
 from skuforge.plans.catalog import read_table
@@ -91,3 +91,8 @@ def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFram
     """Each document's number of lines, how many of them other documents repeat, and a digest of the text without these."""
     kept = linededup.drop_shared_lines(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus's words with their most frequent near spelling and the last one in the chain of these."""
+    return spelling.spelling_variants(read_table(spark, folder, "documents"))
