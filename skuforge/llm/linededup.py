@@ -24,6 +24,7 @@ from skuforge.session import new_run_location
 
 FILTER_BYTES = 32 << 20
 SHARD_BYTES = 1 << 30
+ID_SLOTS = 1 << 26
 _NEWLINE = 10
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
@@ -178,13 +179,19 @@ def drop_shared_lines(documents: DataFrame, least: int = 40, documents_least: in
     lost = shared_lines(documents, least, documents_least)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.struct(
         *(F.col(f"`{c}`") for c in documents.columns if c not in ("text", "n_lines", "n_dropped"))).alias("row"))
-    joined = rows.join(lost.withColumnRenamed("doc_id", "loser"), F.col("doc_id").eqNullSafe(F.col("loser")), "left")
+    # A bit for each slot of ids that holds a loser, 64 to a row: at most a million rows. Only texts of these slots are shuffled.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(ID_SLOTS))
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {ID_SLOTS}) % 64 AS int))")
+    marks = lost.groupBy(F.shiftright(slot, 6).alias("place")).agg(F.bit_or(bit).alias("losers"))
+    marked = rows.join(F.broadcast(marks), F.shiftright(slot, 6) == F.col("place"), "left").withColumn(
+        "loses", F.coalesce(F.col("losers").bitwiseAND(bit) != 0, F.lit(False)))
+    joined = marked.where("loses").join(lost.withColumnRenamed("doc_id", "loser").hint("merge"), F.col("doc_id").eqNullSafe(F.col("loser")), "left")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, dropped = [], []
             for text, lines in zip(batch.column("text"), batch.column("lines")):
-                drop = set(lines.as_py())
+                drop = set(lines.as_py() or ())
                 kept = []
                 every = text.as_py().split("\n")
                 for line in every:
@@ -197,9 +204,9 @@ def drop_shared_lines(documents: DataFrame, least: int = 40, documents_least: in
                                              ["row", "new_text", "n_dropped"])
 
     lines = (F.length("text") - F.length(F.translate("text", "\n", "")) + 1).cast("long")
-    changed = joined.where("lines IS NOT NULL").select(F.struct("row.*", lines.alias("n_lines")).alias("row"), "text", "lines")
+    changed = joined.select(F.struct("row.*", lines.alias("n_lines")).alias("row"), "text", "lines")
     schema = T.StructType([changed.schema["row"], T.StructField("new_text", T.StringType()), T.StructField("n_dropped", T.LongType())])
     changed = changed.mapInArrow(run, schema).select("row.*", F.col("new_text").alias("text"), "n_dropped")
-    same = joined.where("lines IS NULL").select("row.*", lines.alias("n_lines"), "text", F.lit(0).cast("long").alias("n_dropped"))
+    same = marked.where("NOT loses").select("row.*", lines.alias("n_lines"), "text", F.lit(0).cast("long").alias("n_dropped"))
     order = [*(c for c in documents.columns if c not in ("n_lines", "n_dropped")), "n_lines", "n_dropped"]
     return same.unionByName(changed).select(*(F.col(f"`{c}`") for c in order))
