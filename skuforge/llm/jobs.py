@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuforge.llm import byte_bpe, fingerprint, linededup, lmscore, neighbours, packing, pii, quality, simhash, spelling, tokenfiles, toxicity
+from skuforge.llm import byte_bpe, fingerprint, linededup, lmscore, neighbours, packing, phrases, pii, quality, simhash, spelling, tokenfiles, toxicity
 from skuforge.llm.slicetokens import vocabulary
 from skuforge.llm.textblocks import fold_of
 from skuforge.plans.catalog import read_table
@@ -96,3 +96,8 @@ def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFram
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus's words with their most frequent near spelling and the last one in the chain of these."""
     return spelling.spelling_variants(read_table(spark, folder, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases whose words most belong together."""
+    return phrases.collocations(read_table(spark, folder, "documents"))
