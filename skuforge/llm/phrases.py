@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skuforge.llm.linededup import BloomFilter
+from skuforge.llm.slicetokens import gather
 from skuforge.llm.textblocks import bound_batches, lower_ascii, mix, slice_hashes, text_blocks, utf8
 from skuforge.session import new_run_location
 
@@ -31,7 +32,7 @@ LONGEST = 4
 CELL_BITS = 26
 SHARD_BYTES = 1 << 30
 FILTER_BYTES = 64 << 20
-TRIE_PHRASES = 500_000
+TRIE_PHRASES = 250_000
 TRIES_AT_ONCE = 8
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")] = 1
@@ -130,13 +131,18 @@ def _candidates(texts: DataFrame, filter_: np.ndarray, bits: int) -> DataFrame:
     shift = np.uint64(64 - bits)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, sent = BloomFilter(shared.value), np.zeros(0, np.uint64)
+        known = BloomFilter(shared.value)
+        sent = np.zeros(1 << 21, np.uint64)  # the last phrase of each slot that was written out; others may be repeated
         for block in text_blocks(batches):
             words = read_words(block)
+            # All words with one blank after each, so that a phrase is one run of bytes.
+            sizes = words.ends - words.starts + 1
+            stops = np.cumsum(sizes)
+            spaced = gather(np.r_[words.data, np.uint8(32)], words.starts, sizes)
+            spaced[stops - 1] = 32
             keys, at = mix(words.language * _STEP + words.hashes), np.arange(len(words.hashes))
             likely = np.ones(len(keys), bool)
-            languages = dict(zip(block.column("language").to_numpy(zero_copy_only=False).view(np.uint64).tolist(), block.column("lang").to_pylist()))
-            found_lang, found_phrase = [], []
+            names = dict(zip(block.column("language").to_numpy(zero_copy_only=False).view(np.uint64).tolist(), block.column("lang").to_pylist()))
             for length in range(2, LONGEST + 1):
                 at = words.together(at, length)
                 at = at[likely[at] & likely[at + 1]]
@@ -145,13 +151,16 @@ def _candidates(texts: DataFrame, filter_: np.ndarray, bits: int) -> DataFrame:
                 at, found = at[has], found[has]
                 keys, likely = np.zeros(len(keys), np.uint64), np.zeros(len(keys), bool)
                 keys[at], likely[at] = found, True
-                new, first = np.unique(found, return_index=True)
-                fresh = ~np.isin(new, sent)
-                sent = np.union1d(sent, new) if len(sent) < 1 << 21 else new
-                for i in at[first[fresh]].tolist():
-                    found_phrase.append(b" ".join(words.data[a:b].tobytes() for a, b in zip(words.starts[i : i + length], words.ends[i : i + length])))
-                    found_lang.append(languages[int(words.language[i])])
-            yield pa.RecordBatch.from_arrays([pa.array(found_lang, pa.string()), pa.array(found_phrase, pa.binary()).cast(pa.string())], ["lang", "phrase"])
+                slot = (found & np.uint64(len(sent) - 1)).astype(np.int64)
+                fresh = np.flatnonzero(sent[slot] != found)
+                sent[slot[fresh]] = found[fresh]
+                _, first = np.unique(found[fresh], return_index=True)
+                new = at[fresh[first]]
+                begin, size = stops[new] - sizes[new], stops[new + length - 1] - 1 - (stops[new] - sizes[new])
+                text = pa.LargeStringArray.from_buffers(len(new), pa.py_buffer(np.r_[0, np.cumsum(size)].astype(np.int64)), pa.py_buffer(gather(spaced, begin, size)))
+                kinds, which = np.unique(words.language[new], return_inverse=True)
+                lang = pa.array([names[k] for k in kinds.tolist()], pa.string()).take(pa.array(which))
+                yield pa.RecordBatch.from_arrays([lang, text.cast(pa.string())], ["lang", "phrase"])
 
     return texts.mapInArrow(run, "lang string, phrase string").distinct()
 
@@ -160,29 +169,36 @@ def _candidates(texts: DataFrame, filter_: np.ndarray, bits: int) -> DataFrame:
 class Trie:
     """A double-array trie. From state s symbol c leads to state base[s] + c, if check there names s. State 0 is the start.
 
-    A word's symbol is its hash's place in `symbols`. The first symbol of a path is its language's."""
+    A word is its hash's place in `words`, read as two symbols, its higher and its lower half: few symbols leave few gaps.
+    The first word of a path is its language."""
 
-    symbols: np.ndarray
+    words: np.ndarray
     base: np.ndarray
     check: np.ndarray
 
     def read(self, hashes: np.ndarray) -> np.ndarray:
-        """Symbols of words, or -1 for words that are in no phrase."""
-        at = np.minimum(np.searchsorted(self.symbols, hashes), len(self.symbols) - 1)
-        return np.where(self.symbols[at] == hashes, at, -1)
+        """Places of words, or -1 for words that are in no phrase."""
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[at] == hashes, at, -1)
 
-    def step(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    def step(self, states: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The states after one more word, or -1."""
-        to = self.base[states] + symbols
-        to[(to < 0) | (to >= len(self.check))] = 0
-        return np.where((symbols >= 0) & (self.check[to] == states) & (to > 0), to, -1)
+        bits = half_bits(len(self.words))
+        at = np.flatnonzero(words >= 0)
+        here, found = states[at], np.full(len(states), -1)
+        for shift, mask in ((bits, -1), (0, (1 << bits) - 1)):
+            to = self.base[here] + (words[at] >> shift & mask)
+            fits = self.check[to] == here
+            at, here = at[fits], to[fits]
+        found[at] = here
+        return found
 
     def count(self, words: Words) -> np.ndarray:
         """How often each state is reached, starting at every word. States of languages count all words."""
         counts = np.zeros(len(self.check), np.int64)
         if not len(words.hashes):
             return counts
-        symbols, at = self.read(words.hashes), np.arange(len(words.hashes))
+        places, at = self.read(words.hashes), np.arange(len(words.hashes))
         states = self.step(np.zeros(len(at), np.int64), self.read(words.language))
         for length in range(1, LONGEST + 2):
             at, states = at[states >= 0], states[states >= 0]
@@ -192,57 +208,75 @@ class Trie:
             here = at + length <= len(words.piece)
             here[here] = words.piece[at[here] + length - 1] == words.piece[at[here]]
             at, states = at[here], states[here]
-            states = self.step(states, symbols[at + length - 1])
+            states = self.step(states, places[at + length - 1])
         return counts
 
 
-def build_trie(paths: list[np.ndarray]) -> tuple[Trie, np.ndarray]:
-    """The trie of distinct paths of word hashes, and the state at the end of each."""
-    symbols = np.unique(np.concatenate(paths))
-    width = max(map(len, paths))
-    table = np.full((len(paths), width), -1)
-    lengths = np.array([len(p) for p in paths])
-    table[np.arange(width) < lengths[:, None]] = np.searchsorted(symbols, np.concatenate(paths))
-    order = np.lexsort(table.T[::-1])
-    table, lengths = table[order], lengths[order]
-    room = len(paths) * width + 4 * len(symbols) + 64
-    base, check = np.zeros(room, np.int64), np.full(room, -1)
-    check[0] = -2
-    state, ends = np.zeros(len(paths), np.int64), np.zeros(len(paths), np.int64)
-    lowest = 1
-    for level in range(width):
-        live = np.flatnonzero(lengths > level)
-        pairs, place = np.unique(np.stack([state[live], table[live, level]]), axis=1, return_inverse=True)
-        parent, symbol = pairs
-        heads = np.flatnonzero(np.r_[True, parent[1:] != parent[:-1]])
-        number = np.diff(np.r_[heads, len(parent)])
-        # States with several successors look for a place where all fit; those with one take what is left.
-        for i in heads[np.argsort(-number, kind="stable")][: int((number > 1).sum())].tolist():
-            wanted = symbol[i : i + int(number[np.searchsorted(heads, i)])]
-            at = lowest
-            while True:
-                free = at + np.flatnonzero(check[at : at + 4096] == -1)
-                fits = free[(check[np.minimum(free[:, None] + (wanted[[-1, len(wanted) // 2]] - wanted[0]), room - 1)] == -1).all(axis=1)]
-                to = next((x for x in fits.tolist() if (check[x + wanted - wanted[0]] == -1).all()), None)
-                if to is not None:
-                    break
-                at += 4096
-            base[parent[i]] = to - wanted[0]
-            check[to + wanted - wanted[0]] = parent[i]
-            lowest = max(lowest, to - 4096)
-        single = heads[number == 1]
-        to = np.flatnonzero(check == -1)[: len(single)]
-        base[parent[single]], check[to] = to - symbol[single], parent[single]
-        state[live] = (base[parent] + symbol)[place.ravel()]
-        ends[live] = state[live]
-    used = int(np.flatnonzero(check != -1)[-1]) + 1
-    found = np.zeros(len(paths), np.int64)
-    found[order] = ends
-    return Trie(symbols, base[:used], check[:used]), found
+def build_trie(paths: np.ndarray, lengths: np.ndarray) -> tuple[Trie, np.ndarray]:
+    """The trie of distinct paths of word hashes, one a row, and the state at the end of each."""
+    used = np.arange(paths.shape[1]) < lengths[:, None]
+    words = np.unique(paths[used])
+    bits = half_bits(len(words))
+    places = np.searchsorted(words, np.where(used, paths, words[0]))
+    node, ends = np.zeros(len(paths), np.int64), np.zeros(len(paths), np.int64)
+    parents, symbols, number = [], [], 1
+    for level in range(2 * paths.shape[1]):
+        live = np.flatnonzero(lengths > level // 2)
+        place = places[live, level // 2]
+        edges, which = np.unique(node[live] << bits | (place & (1 << bits) - 1 if level % 2 else place >> bits), return_inverse=True)
+        parents.append(edges >> bits)
+        symbols.append(edges & (1 << bits) - 1)
+        node[live] = number + which
+        number += len(edges)
+    parent, symbol = np.concatenate(parents), np.concatenate(symbols)
+    base, size = _spread(parent, symbol, number, 1 << bits)
+    state = np.r_[0, base[parent] + symbol]
+    by_state, check = np.zeros(size, np.int32), np.full(size, -1, np.int32)
+    by_state[state] = base
+    check[state[1:]] = state[parent]
+    return Trie(words, by_state, check), state[node]
+
+
+def half_bits(words: int) -> int:
+    return max(1, (max(words - 1, 1).bit_length() + 1) // 2)
+
+
+def _spread(parent: np.ndarray, symbol: np.ndarray, nodes: int, width: int) -> tuple[np.ndarray, int]:
+    """A base for each node so that no two nodes' successors share a place, and the number of places.
+
+    Nodes with most successors come first. Many try random bases at a time; those that fit keep theirs. What doesn't fit
+    after some turns gets new places at the end."""
+    order = np.argsort(parent, kind="stable")
+    owner, first, number = np.unique(parent[order], return_index=True, return_counts=True)
+    size = 3 * len(parent) + 4 * width
+    taken, claim = np.zeros(size, bool), np.zeros(size, np.int64)
+    taken[0] = True
+    base, random, late = np.zeros(nodes, np.int64), np.random.default_rng(0), []
+    turn = np.argsort(-number, kind="stable")
+    cuts = np.searchsorted(np.cumsum(number[turn]), np.arange(0, len(parent) + size // 20, size // 20))
+    for a, b in zip(cuts, np.r_[cuts[1:], len(turn)]):
+        open_ = turn[a:b]
+        for _ in range(60):
+            if not len(open_):
+                break
+            count = number[open_]
+            heads = np.cumsum(count) - count
+            edges = symbol[order[np.repeat(first[open_] - heads, count) + np.arange(int(count.sum()))]]
+            tried = random.integers(0, size - width, len(open_))
+            place, mine = np.repeat(tried, count) + edges, np.repeat(np.arange(len(open_)), count)
+            claim[place] = mine
+            fits = np.logical_and.reduceat(~taken[place] & (claim[place] == mine), heads)
+            taken[place[fits[mine]]] = True
+            base[owner[open_[fits]]] = tried[fits]
+            open_ = open_[~fits]
+        late.append(open_)
+    rest = np.concatenate(late) if late else np.zeros(0, np.int64)
+    base[owner[rest]] = size + np.arange(len(rest)) * width
+    return base, size + (len(rest) + 1) * width
 
 
 def _tries(phrases: DataFrame, number: int) -> DataFrame:
-    """(trie, lang, phrase, state, symbols, base, check): a state for each phrase; the arrays are in one row of each trie.
+    """(trie, lang, phrase, state, words, base, check): a state for each phrase; the arrays are in one row of each trie.
 
     A language as a whole is the phrase ''."""
 
@@ -256,16 +290,20 @@ def _tries(phrases: DataFrame, number: int) -> DataFrame:
         hashes = slice_hashes(data, starts, ends)
         before = np.searchsorted(starts, offsets)
         languages = table.column("language").to_numpy().view(np.uint64)
-        trie, states = build_trie([np.r_[language, hashes[a:b]] for language, a, b in zip(languages, before, before[1:])])
+        lengths = np.diff(before)
+        paths = np.zeros((len(lengths), 1 + LONGEST), np.uint64)
+        paths[:, 0] = languages
+        paths[:, 1:][np.arange(LONGEST) < lengths[:, None]] = hashes
+        trie, states = build_trie(paths, lengths + 1)
         once = lambda x: pa.array([x.tobytes()] + [None] * (table.num_rows - 1), pa.binary())
         return pa.table({"trie": table.column("trie"), "lang": table.column("lang"), "phrase": table.column("phrase"), "state": pa.array(states),
-                         "symbols": once(trie.symbols), "base": once(trie.base), "check": once(trie.check)})
+                         "words": once(trie.words), "base": once(trie.base), "check": once(trie.check)})
 
     first = F.element_at(F.split("phrase", " "), 1)
     dealt = phrases.withColumn("trie", F.pmod(F.xxhash64("lang", first), F.lit(number))).withColumn("language", F.xxhash64("lang"))
     whole = dealt.select("trie", "lang", "language").distinct().withColumn("phrase", F.lit(""))
     return dealt.unionByName(whole).groupBy("trie").applyInArrow(
-        build, "trie long, lang string, phrase string, state long, symbols binary, base binary, check binary")
+        build, "trie long, lang string, phrase string, state long, words binary, base binary, check binary")
 
 
 def _trie_counts(texts: DataFrame, tries: dict[int, Trie]) -> DataFrame:
@@ -309,8 +347,8 @@ def phrase_counts(documents: DataFrame, threshold: int = 30, trie_phrases: int =
     if not tries:
         return states.select("lang", "phrase", F.lit(0).cast("long").alias("n"))
     for at in range(0, tries, TRIES_AT_ONCE):
-        rows = states.where(F.col("base").isNotNull() & F.col("trie").between(at, at + TRIES_AT_ONCE - 1)).select("trie", "symbols", "base", "check").collect()
-        found = {r.trie: Trie(np.frombuffer(r.symbols, np.uint64), np.frombuffer(r.base, np.int64), np.frombuffer(r.check, np.int64)) for r in rows}
+        rows = states.where(F.col("base").isNotNull() & F.col("trie").between(at, at + TRIES_AT_ONCE - 1)).select("trie", "words", "base", "check").collect()
+        found = {r.trie: Trie(np.frombuffer(r.words, np.uint64), np.frombuffer(r.base, np.int32), np.frombuffer(r.check, np.int32)) for r in rows}
         _trie_counts(texts, found).write.parquet(f"{place}/counts/{at}")
     counts = spark.read.parquet(*(f"{place}/counts/{at}" for at in range(0, tries, TRIES_AT_ONCE)))
     return states.join(counts, ["trie", "state"]).groupBy("lang", "phrase").agg(F.max("n").alias("n"))

@@ -68,7 +68,8 @@ def test_tables_without_phrases(spark, rows):
 def test_trie_finds_exactly_its_paths():
     random_ = np.random.default_rng(1)
     paths = [np.array(p, np.uint64) for p in {tuple(random_.integers(0, 60, random_.integers(1, 6))) for _ in range(3000)}]
-    trie, ends = phrases.build_trie(paths)
+    lengths = np.array([len(p) for p in paths])
+    trie, ends = phrases.build_trie(np.array([np.resize(p, 5) for p in paths]), lengths)
     known = {tuple(p.tolist()): e for p, e in zip(paths, ends)}
     assert len(set(known.values())) == len(paths)
     for path, end in known.items():
