@@ -49,6 +49,13 @@ def fresh_ids(df: DataFrame, order_cols: list[str], start: int, out: str) -> Dat
         out, (F.lit(int(start)) - 1 + F.col("_fresh")).cast("long")).drop("_fresh")
 
 
+def keep_ids(df: DataFrame, known: DataFrame, key: str, id_column: str, first: int) -> DataFrame:
+    """Give rows with a fresh id (`first` or more) the id that `known` (key, id) has for their key, if any."""
+    ids = known.select(key, F.col(id_column).alias("_known"))
+    old = F.when(F.col(id_column) >= first, F.coalesce("_known", id_column)).otherwise(F.col(id_column))
+    return df.join(ids, key, "left").withColumn(id_column, old).select(*df.columns)
+
+
 def next_id(df: DataFrame, col: str) -> int:
     """One more than the largest id in a column (1 for an empty table): a single scalar."""
     value = df.agg(F.max(col)).first()[0]

@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skuforge.functions.frames import fresh_ids, next_id
+from skuforge.functions.frames import fresh_ids, keep_ids, next_id
 from skuforge.operators import cleaning, merge, pricing, variants as var
 from skuforge.plans.catalog import Catalog, company_settings
 from skuforge.schema import MONEY
@@ -94,7 +94,8 @@ class MergeStage:
 
 
 def merge_stage(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, company_id: int,
-                run_time: Column | None = None, checkpoint: bool = True, state: DataFrame | None = None) -> MergeStage:
+                run_time: Column | None = None, checkpoint: bool = True, state: DataFrame | None = None,
+                first_ids: dict[str, int] | None = None, known_ids: dict[str, DataFrame] | None = None) -> MergeStage:
     """Clean the feed, reduce it per code, and merge it into the products table. With `state`
     (a code state accumulated over earlier feed rows), the merge uses it instead of the feed's
     own reduction; the feed rows then only feed the run's reports."""
@@ -112,9 +113,11 @@ def merge_stage(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, com
     matched_latest = latest.filter("matched")
     after = merge.apply_feed_values(catalog.products, matched_latest)
     new_latest = latest.filter(~F.col("matched")).drop("product_id", "matched")
-    first_pid = next_id(catalog.products, "product_id")
+    first_pid = (first_ids or {}).get("product_id") or next_id(catalog.products, "product_id")
     inserted = merge.insert_products(new_latest, spark.createDataFrame([], "product_code string, list_price decimal(18,4)"),
                                      first_pid, company_id, run_time)
+    if known_ids:
+        inserted = keep_ids(inserted, known_ids["product_id"], "product_code", "product_id", first_pid)
 
     run_time = run_time if run_time is not None else F.current_timestamp()
     new_image = F.col("matched") & merge.image_changed(F.col("old_image_url"), F.col("image_url"))
@@ -137,29 +140,34 @@ def merge_stage(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, com
 def run_import(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, company_id: int = 1,
                policy: str | None = None, sweep: bool = True, scope: Column | None = None,
                extra_failed_files: DataFrame | None = None, out: str | None = None,
-               run_time: Column | None = None, state: DataFrame | None = None) -> ImportResult:
+               run_time: Column | None = None, state: DataFrame | None = None,
+               first_ids: dict[str, int] | None = None, known_ids: dict[str, DataFrame] | None = None) -> ImportResult:
     """Apply feed rows (source_file, received_at, row_no and text cells) to the catalog and
     write every resulting table to a fresh run folder (`out`, default: a new folder under the
     shared folder). The sweep runs only when `sweep` is set and no file failed, under the
     company's stale policy unless `policy` overrides it; `scope` limits what it may retire.
     `extra_failed_files` (source_file) lists files that failed before reaching the rows, such
     as unreadable uploads; they block the sweep like a failed batch. `state` replaces the
-    feed's per-code reduction (see merge_stage)."""
+    feed's per-code reduction (see merge_stage). If `catalog` is only part of a catalog, `first_ids` has the first free
+    product_id, variant_id and offer_id of the whole, and `known_ids` the ids that an earlier run of the same
+    part gave to new products (by product_code) and variants (by sku)."""
     shared_folder(spark)
     settings = company_settings(catalog.companies, company_id)
     policy = policy or settings["stale_policy"]
     currency = settings["currency"]
     out = out or new_run_location(spark, "import")
 
-    st = merge_stage(spark, feed_rows, catalog, company_id, run_time, state=state)
+    st = merge_stage(spark, feed_rows, catalog, company_id, run_time, state=state, first_ids=first_ids, known_ids=known_ids)
     products = st.products
     touched = products.filter("touched").select("product_id")
 
     lines = var.build_variant_lines(products.filter("touched"))
     lines = _stable(lines)
     owner_lines = lines.filter("owner")
-    first_vid = next_id(catalog.variants, "variant_id")
+    first_vid = (first_ids or {}).get("variant_id") or next_id(catalog.variants, "variant_id")
     variants = var.upsert_variants(catalog.variants, owner_lines, first_vid)
+    if known_ids:
+        variants = keep_ids(variants, known_ids["variant_id"], "sku", "variant_id", first_vid)
     variants = pricing.sync_variant_prices(variants, touched)
     variants = _stable(variants)
 
@@ -186,7 +194,7 @@ def run_import(spark: SparkSession, feed_rows: DataFrame, catalog: Catalog, comp
         allowMissingColumns=True)
     offers = pricing.rebuild_offers(catalog.offers, products, variants, lines, vendors, touched, company_id, currency)
     fresh = fresh_ids(offers.filter(F.col("offer_id").isNull()).drop("offer_id"), ["product_id", "variant_id"],
-                      next_id(catalog.offers, "offer_id"), "offer_id")
+                      (first_ids or {}).get("offer_id") or next_id(catalog.offers, "offer_id"), "offer_id")
     offers = offers.filter(F.col("offer_id").isNotNull()).unionByName(fresh)
 
     failed_files = st.failures.select("source_file")

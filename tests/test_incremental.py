@@ -1,11 +1,15 @@
 """The import of files as they land, where one source file comes in several pieces."""
 
 import datetime as dt
+import os
 
 from skuforge.operators import cleaning
 from skuforge.sources import fetchers
-from skuforge.streaming.incremental import import_incremental
+from skuforge.plans.importer import products_output, run_import
+from skuforge.sources import uploads
+from skuforge.streaming.incremental import import_incremental, import_upload_stream
 from tests import catalog_builder as build
+from tests.xlsx_builder import workbook
 
 SCHEMA = "source_file string, received_at timestamp, row_no long, product_code string, name string, cost_1 string"
 
@@ -24,6 +28,40 @@ def test_later_pieces_of_a_failed_file_are_left_out(spark, small, tmp_path):
     assert sorted(r.product_code for r in found.collect()) == ["A0", "B0", "B2", "OLD"]
 
 
+def test_raw_uploads_equal_the_batch_import_and_touch_only_their_buckets(spark, small, tmp_path):
+    header = "CATNO,SHORT DESCRIPTION,SIZE_1,UNIT1,UNITQTY1,COST1,LIST1\n"
+    # Made-up uploads: two sizes, a later blank name for a new code, one that no sheet reader can open, and a late old file.
+    first = {"co/a.csv": (100, (header + "AAA11,Glove,S,BX,10,1.5,3\nBBB22,Mask,M,EA,1,2,4\nCCC33,Gone,M,EA,1,2,4\n").encode()),
+             "co/b.xlsx": (200, workbook([["catno", "short description", "LIST1"], ["AAA11", "Glove, blue", 2.5], ["CCC33", "", 1]])),
+             "co/c.xlsx": (250, b"no workbook"), "co/odd name+.csv": (300, (header + "DDD44,Tape,L,CS,2,1,7\n").encode())}
+    second = {"co/late.csv": (150, (header + "BBB22,Mask 2,M,EA,1,2,5\n").encode())}
+    products = [build.product(1, "BBB22", name="Old mask"), build.product(2, "EEE55"), build.product(3, "")]
+    catalog = build.catalog(spark, small, products, [build.variant(7, 1, "BBB22EA1", "M", "EA", "1", 9), build.variant(8, 3, "ZZZ1", "M", "EA", "1", 9)])
+
+    def land(files):
+        for name, (time, content) in files.items():
+            place = tmp_path / "inbox" / name
+            place.parent.mkdir(parents=True, exist_ok=True)
+            place.write_bytes(content)
+            os.utime(place, (time, time))
+        return import_upload_stream(spark, f"{tmp_path}/inbox", catalog, f"{tmp_path}/out", f"{tmp_path}/progress", buckets=50)
+
+    ids = {r.product_code: r.product_id for r in land(first).collect()}
+    found = {r.product_code: r for r in land(second).collect()}
+    files = uploads.list_folder(spark, f"{tmp_path}/inbox", 1)
+    decoded = uploads.decode_uploads(files)
+    whole = products_output(run_import(spark, uploads.load_feed_uploads(spark, decoded, files), catalog, sweep=False,
+                                       extra_failed_files=uploads.rejected_files(decoded)))
+    plain = lambda r: (*r[1:-1], (r.source_file or "").rsplit("/", 1)[-1])
+    assert sorted(map(plain, found.values())) == sorted(map(plain, whole.collect()))
+    assert set(found) == {"AAA11", "BBB22", "DDD44", "EEE55", ""} and found["BBB22"].name == "Mask 2"
+    assert {c: r.product_id for c, r in found.items()} == ids  # new products keep their ids
+    written = os.listdir(f"{tmp_path}/out/tables/catalog_products/version=1")
+    assert len([x for x in written if x.startswith("bucket=")]) == 1
+    rejected = spark.read.parquet(f"{tmp_path}/out/reports/rejected")
+    assert [r.source_file for r in rejected.collect()] == ["co/c.xlsx"]
+
+
 def test_large_images_are_handed_on_early(monkeypatch):
     import pandas as pd
     monkeypatch.setattr(fetchers, "HELD_BYTES", 10)
