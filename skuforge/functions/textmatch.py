@@ -71,8 +71,8 @@ class PatternSet:
         return hits
 
 
-def read_patterns(path: str) -> list[tuple[str, str]]:
-    """Patterns written by Spark as Parquet (column `pattern`) under a shared folder. Raises
+def read_patterns(path: str) -> pd.DataFrame:
+    """Patterns written by Spark as Parquet (pattern, by_name, by_any) under a shared folder. Raises
     FileNotFoundError if the folder is missing."""
     import pyarrow.fs as pafs
     import pyarrow.parquet as pq
@@ -80,21 +80,37 @@ def read_patterns(path: str) -> list[tuple[str, str]]:
     fs, root = pafs.FileSystem.from_uri(path)
     if fs.get_file_info(root).type == pafs.FileType.NotFound:
         raise FileNotFoundError(path)
-    return [(p, p) for p in pq.read_table(root, columns=["pattern"], filesystem=fs).column("pattern").to_pylist()]
+    return pq.read_table(root, columns=["pattern", "by_name", "by_any"], filesystem=fs).to_pandas()
 
 
-def scan_batches(batches: Iterator[pd.DataFrame], pattern_path: str, fields: list[str]) -> Iterator[pd.DataFrame]:
-    """For each text row (product_id plus lower-cased fields): one output row per pattern found,
-    with a boolean per field telling where it occurs. Patterns are read from pattern_path."""
-    ps = PatternSet(read_patterns(pattern_path))
-    cols = ["product_id", "pattern", *[f"in_{f}" for f in fields]]
+BITMAP_BYTES = 4096
+SETS_HELD = 4000
+
+
+def scan_sets(batches: Iterator[pd.DataFrame], pattern_path: str) -> Iterator[pd.DataFrame]:
+    """The products in whose text each pattern occurs, as bitmaps in the form of Spark's bitmap functions.
+
+    batches: (bucket, bit, name, description, description_sale), lower-cased. Gives (key, bucket, bits), where a key is `n`
+    or `d` with the pattern: found in the name, or in any of the texts. A set may come in several rows."""
+    patterns = read_patterns(pattern_path)
+    ps = PatternSet([(p, p) for p in patterns["pattern"]])
+    by_name, by_any = set(patterns["pattern"][patterns["by_name"]]), set(patterns["pattern"][patterns["by_any"]])
+    held: dict[tuple[str, int], bytearray] = {}
+
+    def sets() -> pd.DataFrame:
+        rows = [(key, bucket, bytes(bits)) for (key, bucket), bits in held.items()]
+        held.clear()
+        return pd.DataFrame(rows, columns=["key", "bucket", "bits"])
+
     for batch in batches:
-        out = {c: [] for c in cols}
-        for row in batch.itertuples(index=False):
-            found = {f: ps.matches(getattr(row, f)) for f in fields}
-            for pattern in set().union(*found.values()):
-                out["product_id"].append(row.product_id)
-                out["pattern"].append(pattern)
-                for f in fields:
-                    out[f"in_{f}"].append(pattern in found[f])
-        yield pd.DataFrame(out, columns=cols)
+        for bucket, bit, name, *others in batch.itertuples(index=False):
+            named = ps.matches(name)
+            found = ["n" + p for p in named & by_name]
+            if by_any:
+                found += ["d" + p for p in named.union(*(ps.matches(t) for t in others)) & by_any]
+            for key in found:
+                bits = held.setdefault((key, bucket), bytearray(BITMAP_BYTES))
+                bits[bit // 8] |= 1 << bit % 8
+            if len(held) > SETS_HELD:
+                yield sets()
+    yield sets()

@@ -4,7 +4,7 @@ data and the cart rule."""
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuforge.schema import MONEY
@@ -187,9 +187,14 @@ def _search_specs(searches: DataFrame) -> DataFrame:
     return spec.withColumn("spec", F.to_json(F.struct("text", "in_desc", "category", "facets")))
 
 
-def _text_hits(spark: SparkSession, base: DataFrame, specs: DataFrame) -> DataFrame:
-    """(spec, product_id) for text specs whose phrase occurs in the product's name, or, when
-    the spec searches descriptions, in its description or sale description.
+def _bits(products: str = "product_id") -> dict[str, Column]:
+    """Where a product's bit is in the bitmaps that stand for sets of products: each covers a range of 32768 ids."""
+    return {"bucket": F.bitmap_bucket_number(products), "bit": F.bitmap_bit_position(products)}
+
+
+def _text_sets(spark: SparkSession, base: DataFrame, specs: DataFrame) -> DataFrame:
+    """(key, bucket, bits) for each phrase that searches look for: the products with it in their name (key `n<phrase>`),
+    and those with it in their name or a description (`d<phrase>`), each as asked for.
 
     The distinct lower-cased patterns are written to the shared folder in chunks of at most
     PATTERNS_PER_PASS; each pass scans every product text once against one chunk, which the
@@ -198,30 +203,25 @@ def _text_hits(spark: SparkSession, base: DataFrame, specs: DataFrame) -> DataFr
     from skuforge.session import new_run_location, qualified
 
     ship_by_value(textmatch)
-    scan_batches = textmatch.scan_batches
+    scan = textmatch.scan_sets
 
     # The scan treats a backslash as an ordinary character, so the text goes in unescaped.
-    text_specs = specs.filter(F.col("text").isNotNull()).select("spec", "in_desc", F.lower("text").alias("pattern"))
-    patterns = text_specs.select("pattern").distinct()
+    patterns = specs.filter(F.col("text").isNotNull()).groupBy(F.lower("text").alias("pattern")).agg(
+        F.bool_or(~F.col("in_desc")).alias("by_name"), F.bool_or("in_desc").alias("by_any"))
     n = patterns.count()
+    schema = "key string, bucket long, bits binary"
     if n == 0:
-        return spark.createDataFrame([], "spec string, product_id long")
+        return spark.createDataFrame([], schema)
     chunks = -(-n // PATTERNS_PER_PASS)
     path = qualified(spark, new_run_location(spark, "search-patterns"))
     patterns.withColumn("chunk", F.pmod(F.xxhash64("pattern"), F.lit(chunks))).write.partitionBy("chunk").parquet(path)
-    texts = base.select("product_id", F.lower("name").alias("name"),
-                        F.lower("description").alias("description"), F.lower("description_sale").alias("description_sale"))
-    fields = ["name", "description", "description_sale"]
-    schema = "product_id long, pattern string, in_name boolean, in_description boolean, in_description_sale boolean"
-    hits = None
+    texts = base.withColumns(_bits()).select("bucket", "bit", *(F.lower(c).alias(c) for c in ("name", "description", "description_sale")))
     numbers = [r["chunk"] for r in spark.read.parquet(path).select("chunk").distinct().collect()] if chunks > 1 else [0]
+    found = None
     for i in numbers:
-        chunk_path = f"{path}/chunk={i}"
-        part = texts.mapInPandas(lambda it, p=chunk_path: scan_batches(it, p, fields), schema)
-        hits = part if hits is None else hits.unionByName(part)
-    joined = hits.join(text_specs, "pattern")
-    ok = F.col("in_name") | (F.col("in_desc") & (F.col("in_description") | F.col("in_description_sale")))
-    return joined.filter(ok).select("spec", "product_id").distinct()
+        part = texts.mapInPandas(lambda it, p=f"{path}/chunk={i}": scan(it, p), schema)
+        found = part if found is None else found.unionByName(part)
+    return found.groupBy("key", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
 
 
 def _spec_runs(specs: DataFrame) -> DataFrame:
@@ -240,56 +240,33 @@ def shop_search_counts(spark: SparkSession, searches: DataFrame, products: DataF
     """For every search: how many products the shop lists for it (base filter AND text AND
     category AND facets).
 
-    No searches × products cross product: searches collapse to distinct specs; each spec's
-    candidates come from its most selective available filter (text hits from one scan of the
-    product texts, else its category subtree, else its first facet run), and the other filters
-    are semi joins on (spec, product) pairs. Specs with no filter count the listing once."""
+    Sets of products are bitmaps: one per phrase, category with all below it, and variant size, whatever the number of
+    searches. Searches collapse to distinct specs, and each spec's sets are combined bitmap by bitmap, so no
+    row stands for a search and a product. Specs with no filter count the listing once."""
     specs = _search_specs(searches)
     spec_rows = specs.select("spec", "text", "in_desc", "category", "facets").distinct().checkpoint(eager=True)
-    closure = closure.checkpoint(eager=True)
     base = shop_listing(products)
-    base_ids = base.select("product_id")
-    cats = product_category_pairs(base)
-    runs = _spec_runs(spec_rows)
-    values = product_values(variants)
-
-    text_c = _text_hits(spark, base, spec_rows)
-    # Category-only searches are counted per category below; the others start from candidates.
-    cat_specs = spec_rows.filter(F.col("text").isNull() & F.col("category").isNotNull() & F.col("facets").isNotNull()).select(
-        "spec", "category")
-    cat_c = (cat_specs.join(closure.select(F.col("category_id").alias("category"), F.col("descendant_id").alias("category_id")), "category")
-             .join(cats, "category_id").select("spec", "product_id").distinct())
-    facet_specs = spec_rows.filter(F.col("text").isNull() & F.col("category").isNull() & F.col("facets").isNotNull())
-    first_run = runs.join(facet_specs.select("spec"), "spec", "left_semi").filter(F.col("run") == 1)
-    facet_c = first_run.join(values, ["attribute", "value"]).select("spec", "product_id").distinct()
-    # Materialised once: every later filter reads these pairs, and the text scan runs once.
-    candidates = text_c.unionByName(cat_c).unionByName(facet_c).checkpoint(eager=True)
-
-    # Category filter for specs whose candidates came from text.
-    need_cat = spec_rows.filter(F.col("text").isNotNull() & F.col("category").isNotNull()).select("spec", "category")
-    in_cat = (candidates.join(need_cat, "spec").join(cats, "product_id")
-              .join(closure.select(F.col("category_id").alias("category"), F.col("descendant_id").alias("category_id")),
-                    ["category", "category_id"], "left_semi")
-              .select("spec", "product_id").distinct())
-    no_cat_needed = candidates.join(need_cat.select("spec"), "spec", "left_anti")
-    candidates = no_cat_needed.unionByName(in_cat).checkpoint(eager=True)
-
-    # Facet filter: every run of the spec must be hit.
-    n_runs = runs.groupBy("spec").agg(F.count_distinct("run").alias("n_runs"))
-    faceted = (candidates.join(n_runs, "spec").join(runs, "spec").join(values, ["product_id", "attribute", "value"])
-               .groupBy("spec", "product_id", "n_runs").agg(F.count_distinct("run").alias("hit"))
-               .filter(F.col("hit") == F.col("n_runs")).select("spec", "product_id"))
-    candidates = candidates.join(n_runs.select("spec"), "spec", "left_anti").unionByName(faceted)
-
-    counts = candidates.join(base_ids, "product_id", "left_semi").groupBy("spec").agg(F.count(F.lit(1)).alias("n"))
-    # Distinct listed products under each category: (ancestor, product) rows number products
-    # times their categories' depth, whatever the number of searches.
-    ancestors = closure.select(F.col("category_id").alias("category"), F.col("descendant_id").alias("category_id"))
-    per_category = (cats.join(ancestors, "category_id").select("category", "product_id").distinct()
-                    .groupBy("category").agg(F.count(F.lit(1)).alias("n")))
-    browse = spec_rows.filter(F.col("text").isNull() & F.col("facets").isNull() & F.col("category").isNotNull())
-    counts = counts.unionByName(browse.join(per_category, "category", "left").select(
-        "spec", F.coalesce("n", F.lit(0)).cast("long").alias("n")))
+    base_ids = base.select("product_id").distinct()
+    as_set = lambda pairs: pairs.withColumns(_bits()).groupBy("key", "bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    value_key = F.to_json(F.struct("attribute", "value"))
+    below = closure.select(F.concat(F.lit("c"), "category_id").alias("key"), F.col("descendant_id").alias("category_id"))
+    in_category = product_category_pairs(base).join(below, "category_id").select("key", "product_id")
+    with_value = product_values(variants).join(base_ids, "product_id", "left_semi").select(value_key.alias("key"), "product_id")
+    sets = _text_sets(spark, base, spec_rows).unionByName(as_set(in_category)).unionByName(as_set(with_value))
+
+    # What each spec asks for: a product must be in one set of every part.
+    text_key = F.concat(F.when(F.col("in_desc"), F.lit("d")).otherwise(F.lit("n")), F.lower("text"))
+    runs = _spec_runs(spec_rows).where("attribute IS NOT NULL AND value IS NOT NULL")
+    wanted = (spec_rows.where("text IS NOT NULL").select("spec", F.lit(-1).cast("long").alias("part"), text_key.alias("key"))
+              .unionByName(spec_rows.where("category IS NOT NULL").select("spec", F.lit(0).cast("long").alias("part"), F.concat(F.lit("c"), "category").alias("key")))
+              .unionByName(runs.select("spec", F.col("run").cast("long").alias("part"), value_key.alias("key")).distinct()))
+    parts = spec_rows.select("spec", F.expr("int(text IS NOT NULL) + int(category IS NOT NULL)").alias("parts")).join(
+        _spec_runs(spec_rows).groupBy("spec").agg(F.count_distinct("run").alias("runs")), "spec", "left").select(
+        "spec", (F.col("parts") + F.coalesce("runs", F.lit(0))).alias("parts"))
+    any_of = wanted.join(sets, "key").groupBy("spec", "part", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+    all_of = any_of.groupBy("spec", "bucket").agg(F.bitmap_and_agg("bits").alias("bits"), F.count(F.lit(1)).alias("met")).join(
+        parts, "spec").where(F.col("met") == F.col("parts"))
+    counts = all_of.groupBy("spec").agg(F.sum(F.bitmap_count("bits")).alias("n"))
     n_all = base_ids.count()
     unfiltered = F.col("text").isNull() & F.col("category").isNull() & F.col("facets").isNull()
     return specs.join(counts, "spec", "left").select(
