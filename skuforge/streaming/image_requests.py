@@ -1,11 +1,13 @@
 """Serve image requests as a stream: refetch, once each, the images of requested products that
 are still flagged for download.
 
-Retried requests (identical rows) are dropped by the stream's own de-duplication on request_id,
-whose state lives in the checkpoint. Each micro-batch resolves variant requests to products,
-keeps the due ones, records them under `<out>/requests/batch=<id>`, and fetches the due
-products that no earlier batch fetched, writing results under `<out>/fetched/batch=<id>`.
-Both writes replace their batch folder, so a replayed batch is harmless.
+Most retried requests (identical rows) come soon after the first. The stream's own de-duplication drops them;
+it remembers a request for `retry_window` after it came, so its state doesn't grow with the stream's age. Later
+retries are found in the table of answered requests, where only the days that a micro-batch asks for are read.
+
+Each micro-batch resolves variant requests to products, keeps the due ones, records them under
+`<out>/requests/batch=<id>/day=<day>`, and fetches the due products that no earlier batch fetched, writing results
+under `<out>/fetched/batch=<id>`. Both writes replace their batch folder, so a replayed batch is harmless.
 """
 
 from __future__ import annotations
@@ -19,9 +21,13 @@ from skuforge.session import read_if_present
 from skuforge.sources import fetchers
 
 
+REQUESTS = "request_id long, requested_at timestamp, product_id long, batch long, day date"
+
+
 def serve_image_requests(spark: SparkSession, source: str, schema: T.StructType, products: DataFrame,
                          variants: DataFrame, companies: DataFrame, out: str, checkpoint: str,
-                         fetcher: fetchers.Fetcher = fetchers.url_echo_fetcher, files_per_trigger: int = 1) -> DataFrame:
+                         fetcher: fetchers.Fetcher = fetchers.url_echo_fetcher, files_per_trigger: int = 1,
+                         retry_window: str = "1 hour") -> DataFrame:
     """Process every request file landed under `source` that this checkpoint has not seen, then
     return one row per due, requested product: product_id, n_requests (distinct requests),
     first_requested_at, ok and the image flags after the fetch."""
@@ -31,9 +37,14 @@ def serve_image_requests(spark: SparkSession, source: str, schema: T.StructType,
     def handle(batch: DataFrame, batch_id: int) -> None:
         resolved = images.due_on_request(batch, products, variants).join(
             due_products.select("product_id"), "product_id", "left_semi")
-        req_path = f"{out}/requests/batch={batch_id}"
-        resolved.write.mode("overwrite").parquet(req_path)
-        wanted = spark.read.parquet(req_path).select("product_id").distinct()
+        resolved = resolved.withColumn("day", F.to_date("requested_at"))
+        answered = _requests(spark, out)
+        if answered is not None:
+            days = [r.day for r in resolved.select("day").distinct().collect()]
+            before = answered.where((F.col("batch") < batch_id) & (F.col("day").isin(days) | F.col("day").isNull()))
+            resolved = resolved.join(before.select("request_id"), "request_id", "left_anti")
+        resolved.write.mode("overwrite").partitionBy("day").parquet(f"{out}/requests/batch={batch_id}")
+        wanted = _requests(spark, out).where(F.col("batch") == batch_id).select("product_id").distinct()
         earlier = read_if_present(spark, f"{out}/fetched")
         if earlier is not None:
             wanted = wanted.join(earlier.filter(F.col("batch") < batch_id).select("product_id"), "product_id", "left_anti")
@@ -43,12 +54,13 @@ def serve_image_requests(spark: SparkSession, source: str, schema: T.StructType,
         result.write.mode("overwrite").parquet(f"{out}/fetched/batch={batch_id}")
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source)
-              .dropDuplicates(["request_id"]))
+              .withColumn("seen_at", F.current_timestamp()).withWatermark("seen_at", retry_window)
+              .dropDuplicatesWithinWatermark(["request_id"]))
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
-    requests = read_if_present(spark, f"{out}/requests")
+    requests = _requests(spark, out)
     fetched = read_if_present(spark, f"{out}/fetched")
     if requests is None or fetched is None:
         return spark.createDataFrame([], "product_id long, n_requests long, first_requested_at timestamp, ok boolean, "
@@ -59,6 +71,18 @@ def serve_image_requests(spark: SparkSession, source: str, schema: T.StructType,
         "product_id", "n_requests", "first_requested_at", "ok", "image_updated", "image_failed")
 
 
+def _requests(spark: SparkSession, out: str) -> DataFrame | None:
+    """All answered requests with their batch and day, or None before the first batch."""
+    if not _exists(spark, f"{out}/requests"):
+        return None
+    return spark.read.schema(REQUESTS).parquet(f"{out}/requests")
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def _stamp() -> str:
     import uuid
     return uuid.uuid4().hex[:8]
