@@ -3,11 +3,14 @@ results (image or company logo, and the two flags)."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skuforge.functions import ship_by_value
 from skuforge.functions.frames import global_positions
+from skuforge.session import read_if_present
 from skuforge.sources import fetchers
 
 IMAGE_BATCH = 80
@@ -55,6 +58,20 @@ def fetch_images(spark: SparkSession, urls: DataFrame, out: str, fetcher: fetche
     return spark.read.parquet(out)
 
 
+def fetch_into_store(spark: SparkSession, urls: DataFrame, store: str, fetcher: fetchers.Fetcher = fetchers.url_echo_fetcher) -> DataFrame:
+    """One row (url, ok, content, error) for each distinct non-null URL, from a store of images that outlives a run.
+
+    Images that any run stored before are taken from `store` and not fetched again; failures are tried again. What this run
+    fetches is added to the store first, in a folder of its own."""
+    wanted = urls.filter(F.col("url").isNotNull()).select("url").distinct()
+    before = read_if_present(spark, store)
+    kept = None if before is None else before.where("ok").select("url", "ok", "content", "error")
+    fetched = fetch_images(spark, wanted, f"{store.rstrip('/')}/run={uuid.uuid4().hex}", fetcher, kept)
+    if kept is None:
+        return fetched
+    return fetched.unionByName(kept.join(wanted, "url", "left_semi").dropDuplicates(["url"]))
+
+
 def default_logos(companies: DataFrame) -> DataFrame:
     """(company_id, logo): a placeholder logo per company, the company name as bytes."""
     return companies.select("company_id", F.encode(F.concat(F.lit("logo:"), F.col("name")), "utf-8").alias("logo"))

@@ -451,11 +451,11 @@ def pending_images(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_images(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct URL of the image queue fetched once, with bytes or failure."""
+    """Each distinct URL of the image queue with its bytes or failure. Images are kept below the shared folder, so
+    later runs fetch only what is new."""
     from skuforge.operators import images
-    from skuforge.session import new_run_location
-    queue = images.pending_images(_products(spark, folder))
-    return images.fetch_images(spark, queue.select(F.col("image_url").alias("url")), new_run_location(spark, "images"))
+    queue = images.queued(_products(spark, folder))
+    return images.fetch_into_store(spark, queue.select(F.col("image_url").alias("url")), f"{shared_folder(spark)}/image-store")
 
 
 def download_images(spark: SparkSession, folder: str) -> DataFrame:
@@ -496,9 +496,11 @@ def read_xlsx_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every queued upload with its type, status, row count and header width."""
+    """Every queued upload with its type, status, row count and header width. The records of all readable ones
+    are written as one table beside this report."""
     from skuforge.sources import uploads
-    return uploads.read_feed_folder(_decoded(spark, folder))
+    decoded = _decoded(spark, folder)
+    return _written(spark, "feed-folder", files=uploads.read_feed_folder(decoded), records=uploads.feed_records(decoded))["files"]
 
 
 def map_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -579,10 +581,16 @@ def import_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def finish_import(spark: SparkSession, folder: str) -> DataFrame:
-    """Per run file: whether it failed, and whether the run completes and sweeps."""
+    """Per run file: whether it failed, and whether the run completes and sweeps. Completed files leave the run's queue."""
     from skuforge.plans.importer import finish_import as finish
+    from skuforge.session import new_run_location
+    from skuforge.sources.file_queue import FileQueue
     prepared = cleaning.prepare_feed(_feed(spark, folder))
-    return finish(prepared.select("source_file"), cleaning.first_bad_batches(prepared).select("source_file"))
+    queue = FileQueue(spark, new_run_location(spark, "queue"))
+    queue.add(prepared)
+    finished = finish(queue.waiting(), cleaning.first_bad_batches(prepared).select("source_file")).checkpoint()
+    queue.close(finished)
+    return finished
 
 
 def import_backlog(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,18 @@ def _queue(products):
         "product_id", "image_url", "company_id", "image_updated", "image_failed")
 
 
+def test_a_later_run_takes_stored_images_from_the_store(spark, tmp_path):
+    urls = lambda *x: spark.createDataFrame([(u,) for u in x], "url string")
+    never = lambda url: (_ for _ in ()).throw(AssertionError("fetched again"))
+    first = images.fetch_into_store(spark, urls("a", "b", "a", None, "x7"), f"{tmp_path}/store")
+    assert {(r.url, r.ok) for r in first.collect()} == {("a", True), ("b", True), ("x7", False)}
+    again = images.fetch_into_store(spark, urls("b", "a", "b"), f"{tmp_path}/store", never)
+    assert sorted((r.url, bytes(r.content)) for r in again.collect()) == [("a", b"a"), ("b", b"b")]
+    more = images.fetch_into_store(spark, urls("b", "c", "x7"), f"{tmp_path}/store")
+    assert {(r.url, r.ok) for r in more.collect()} == {("b", True), ("c", True), ("x7", False)}
+    assert spark.read.parquet(f"{tmp_path}/store").where("ok").groupBy("url").count().where("count > 1").isEmpty()
+
+
 def test_second_run_fetches_nothing_for_successes(spark, small, tmp_path):
     products = read_table(spark, small, "catalog_products")
     companies = read_table(spark, small, "companies")
