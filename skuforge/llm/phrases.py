@@ -29,9 +29,10 @@ from skuforge.llm.textblocks import bound_batches, lower_ascii, mix, slice_hashe
 from skuforge.session import new_run_location
 
 LONGEST = 4
-CELL_BITS = 26
+CELL_BITS = 25
+OWNER_BITS = 16
 SHARD_BYTES = 1 << 30
-FILTER_BYTES = 64 << 20
+FILTER_BYTES = 32 << 20
 TRIE_PHRASES = 250_000
 TRIES_AT_ONCE = 8
 _KIND = np.zeros(256, np.uint8)
@@ -42,7 +43,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass
 class Words:
-    """The words of a block of texts: hashes, places in the data, pieces between marks, and their text's language."""
+    """The words of a block of texts: hashes, places in the data, pieces between marks, their text's language and `owner`, a number that few other
+    texts have."""
 
     data: np.ndarray
     starts: np.ndarray
@@ -50,6 +52,7 @@ class Words:
     hashes: np.ndarray
     piece: np.ndarray
     language: np.ndarray
+    owner: np.ndarray
 
     def together(self, at: np.ndarray, length: int) -> np.ndarray:
         """Those places from which a phrase of that length stays within its piece."""
@@ -70,28 +73,34 @@ def read_words(block: pa.RecordBatch) -> Words:
     edge[offsets] = True
     starts, ends = np.flatnonzero((kind == 0) & edge[:-1]), np.flatnonzero((kind == 0) & edge[1:]) + 1
     text = np.searchsorted(offsets, starts, side="right") - 1
-    languages = block.column("language").to_numpy(zero_copy_only=False).view(np.uint64)
-    return Words(data, starts, ends, slice_hashes(data, starts, ends), np.cumsum(kind == 2)[starts] + text, languages[text])
+    languages, owners = (block.column(c).to_numpy(zero_copy_only=False).view(np.uint64)[text] for c in ("language", "owner"))
+    return Words(data, starts, ends, slice_hashes(data, starts, ends), np.cumsum(kind == 2)[starts] + text, languages, owners)
 
 
 def _texts(documents: DataFrame) -> DataFrame:
     named = F.coalesce(F.col("lang"), F.lit("und"))
-    return documents.select(F.xxhash64(named).alias("language"), named.alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    owner = F.pmod(F.xxhash64(*(F.col(f"`{c}`") for c, kind in documents.dtypes if "map<" not in kind)), F.lit(1 << OWNER_BITS))
+    return documents.select(F.xxhash64(named).alias("language"), owner.alias("owner"), named.alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def _likely_cells(texts: DataFrame, threshold: int, bits: int) -> DataFrame:
-    """(cells): the counters that reach the threshold, as packed 64-bit numbers; there are 2**bits counters."""
+    """(cells): the counters that reach the threshold, packed as 64-bit numbers with the smallest owner of their phrases in the
+    lowest bits; there are 2**bits counters."""
     shift, inner = np.uint64(64 - bits), (1 << CELL_BITS) - 1
     shards = 1 << (bits - CELL_BITS)
 
     def send(waiting: list[np.ndarray]) -> pa.RecordBatch:
-        cells, counts = np.unique(np.concatenate(waiting), return_counts=True)
+        found = np.sort(np.concatenate(waiting))
+        cells = found >> np.uint64(OWNER_BITS)
+        heads = np.flatnonzero(np.r_[True, cells[1:] != cells[:-1]][: len(cells)])
+        cells, counts, owners = cells[heads], np.diff(np.r_[heads, len(cells)]), found[heads].astype("<u2")
         cuts = np.searchsorted(cells >> np.uint64(CELL_BITS), np.arange(shards + 1, dtype=np.uint64))
         used = np.flatnonzero(np.diff(cuts))
         parts = [slice(cuts[i], cuts[i + 1]) for i in used]
         return pa.RecordBatch.from_arrays(
             [pa.array(used, pa.int64()), pa.array([(cells[p] & np.uint64(inner)).astype("<u4").tobytes() for p in parts], pa.binary()),
-             pa.array([np.minimum(counts[p], 255).astype(np.uint8).tobytes() for p in parts], pa.binary())], ["shard", "cells", "counts"])
+             pa.array([np.minimum(counts[p], 255).astype(np.uint8).tobytes() for p in parts], pa.binary()),
+             pa.array([owners[p].tobytes() for p in parts], pa.binary())], ["shard", "cells", "counts", "owners"])
 
     def listed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
@@ -101,7 +110,7 @@ def _likely_cells(texts: DataFrame, threshold: int, bits: int) -> DataFrame:
             for length in range(2, LONGEST + 1):
                 at = words.together(at, length)
                 found = words.longer(keys, at, length)
-                waiting.append(found >> shift)
+                waiting.append(found >> shift << np.uint64(OWNER_BITS) | words.owner[at])
                 keys = np.zeros(len(keys), np.uint64)
                 keys[at] = found
             if sum(map(len, waiting)) > 1 << 22:
@@ -111,28 +120,33 @@ def _likely_cells(texts: DataFrame, threshold: int, bits: int) -> DataFrame:
             yield send(waiting)
 
     def summed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables: dict[int, np.ndarray] = {}
+        tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for shard, cells, counts in zip(batch.column("shard").to_pylist(), batch.column("cells"), batch.column("counts")):
-                table = tables.setdefault(shard, np.zeros(1 << CELL_BITS, np.uint8))
-                place = np.frombuffer(cells.as_buffer(), "<u4")
-                table[place] = np.minimum(table[place].astype(np.uint16) + np.frombuffer(counts.as_buffer(), np.uint8), 255)
-        for shard, table in tables.items():
-            likely = np.flatnonzero(table >= threshold).astype(np.uint64) | np.uint64(shard << CELL_BITS)
+            for shard, *packed in zip(batch.column("shard").to_pylist(), *(batch.column(c) for c in ("cells", "counts", "owners"))):
+                place, counts, owners = (np.frombuffer(x.as_buffer(), kind) for x, kind in zip(packed, ("<u4", np.uint8, "<u2")))
+                if shard not in tables:
+                    tables[shard] = np.zeros(1 << CELL_BITS, np.uint8), np.full(1 << CELL_BITS, (1 << OWNER_BITS) - 1, np.uint16)
+                total, least = tables[shard]
+                total[place] = np.minimum(total[place].astype(np.uint16) + counts, 255)
+                least[place] = np.minimum(least[place], owners)
+        for shard, (total, least) in tables.items():
+            likely = np.flatnonzero(total >= threshold)
+            likely = (likely.astype(np.uint64) | np.uint64(shard << CELL_BITS)) << np.uint64(OWNER_BITS) | least[likely]
             for at in range(0, len(likely), 1 << 20):
                 yield pa.RecordBatch.from_arrays([pa.array([likely[at : at + (1 << 20)].tobytes()], pa.binary())], ["cells"])
 
-    return texts.mapInArrow(listed, "shard long, cells binary, counts binary").repartition(shards, "shard").mapInArrow(summed, "cells binary")
+    return texts.mapInArrow(listed, "shard long, cells binary, counts binary, owners binary").repartition(shards, "shard").mapInArrow(summed, "cells binary")
 
 
-def _candidates(texts: DataFrame, filter_: np.ndarray, bits: int) -> DataFrame:
-    """(lang, phrase): distinct phrases of two words or more that are in the filter together with all their parts."""
-    shared = texts.sparkSession.sparkContext.broadcast(filter_)
+def _candidates(texts: DataFrame, filters: tuple[np.ndarray, np.ndarray], bits: int) -> DataFrame:
+    """(lang, phrase): distinct phrases of two words or more that are in the first filter together with all their parts.
+
+    The second filter has each counter with its smallest owner: only that owner's texts write a phrase out, not all that have it."""
+    shared = texts.sparkSession.sparkContext.broadcast(filters)
     shift = np.uint64(64 - bits)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = BloomFilter(shared.value)
-        sent = np.zeros(1 << 21, np.uint64)  # the last phrase of each slot that was written out; others may be repeated
+        known, owned = map(BloomFilter, shared.value)
         for block in text_blocks(batches):
             words = read_words(block)
             # All words with one blank after each, so that a phrase is one run of bytes.
@@ -151,11 +165,8 @@ def _candidates(texts: DataFrame, filter_: np.ndarray, bits: int) -> DataFrame:
                 at, found = at[has], found[has]
                 keys, likely = np.zeros(len(keys), np.uint64), np.zeros(len(keys), bool)
                 keys[at], likely[at] = found, True
-                slot = (found & np.uint64(len(sent) - 1)).astype(np.int64)
-                fresh = np.flatnonzero(sent[slot] != found)
-                sent[slot[fresh]] = found[fresh]
-                _, first = np.unique(found[fresh], return_index=True)
-                new = at[fresh[first]]
+                own = np.flatnonzero(owned.has(mix(found >> shift << np.uint64(OWNER_BITS) | words.owner[at])))
+                new = at[own[np.unique(found[own], return_index=True)[1]]]
                 begin, size = stops[new] - sizes[new], stops[new + length - 1] - 1 - (stops[new] - sizes[new])
                 text = pa.LargeStringArray.from_buffers(len(new), pa.py_buffer(np.r_[0, np.cumsum(size)].astype(np.int64)), pa.py_buffer(gather(spaced, begin, size)))
                 kinds, which = np.unique(words.language[new], return_inverse=True)
@@ -335,10 +346,13 @@ def phrase_counts(documents: DataFrame, threshold: int = 30, trie_phrases: int =
     _likely_cells(texts, threshold, bits).write.parquet(f"{place}/cells")
     cells = spark.read.parquet(f"{place}/cells")
     number = int(cells.agg(F.sum(F.octet_length("cells"))).first()[0] or 0) // 8
-    known = BloomFilter(np.zeros(min(FILTER_BYTES // 8, 1 << max(10, (number // 4).bit_length())), np.uint64))
+    words = min(FILTER_BYTES // 8, 1 << max(10, (number // 4).bit_length()))
+    known, owned = BloomFilter(np.zeros(words, np.uint64)), BloomFilter(np.zeros(words, np.uint64))
     for row in cells.toLocalIterator():
-        known.add(mix(np.frombuffer(row.cells, np.uint64)))
-    _candidates(texts, known.words, bits).write.parquet(f"{place}/candidates")
+        likely = np.frombuffer(row.cells, np.uint64)
+        known.add(mix(likely >> np.uint64(OWNER_BITS)))
+        owned.add(mix(likely))
+    _candidates(texts, (known.words, owned.words), bits).write.parquet(f"{place}/candidates")
     phrases = spark.read.parquet(f"{place}/candidates")
     phrases = phrases.unionByName(phrases.select("lang", F.explode(F.split("phrase", " ")).alias("phrase")).distinct())
     tries = -(-phrases.count() // trie_phrases)
