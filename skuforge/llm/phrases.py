@@ -35,6 +35,7 @@ SHARD_BYTES = 1 << 30
 FILTER_BYTES = 32 << 20
 TRIE_PHRASES = 250_000
 TRIES_AT_ONCE = 8
+PART_PLACES = 1 << 14
 _KIND = np.zeros(256, np.uint8)
 _KIND[list(b" \t")] = 1
 _KIND[list(b".,;:!?\n\v\f\r")] = 2
@@ -287,7 +288,8 @@ def _spread(parent: np.ndarray, symbol: np.ndarray, nodes: int, width: int) -> t
 
 
 def _tries(phrases: DataFrame, number: int) -> DataFrame:
-    """(trie, lang, phrase, state, words, base, check): a state for each phrase; the arrays are in one row of each trie.
+    """(trie, lang, phrase, place, words, base, check, ends): a place for each phrase; the arrays are in one row of each trie.
+    `ends` has the state at each place.
 
     A language as a whole is the phrase ''."""
 
@@ -306,32 +308,46 @@ def _tries(phrases: DataFrame, number: int) -> DataFrame:
         paths[:, 0] = languages
         paths[:, 1:][np.arange(LONGEST) < lengths[:, None]] = hashes
         trie, states = build_trie(paths, lengths + 1)
+        ends = np.unique(states)
         once = lambda x: pa.array([x.tobytes()] + [None] * (table.num_rows - 1), pa.binary())
-        return pa.table({"trie": table.column("trie"), "lang": table.column("lang"), "phrase": table.column("phrase"), "state": pa.array(states),
-                         "words": once(trie.words), "base": once(trie.base), "check": once(trie.check)})
+        return pa.table({"trie": table.column("trie"), "lang": table.column("lang"), "phrase": table.column("phrase"), "place": pa.array(np.searchsorted(ends, states)),
+                         "words": once(trie.words), "base": once(trie.base), "check": once(trie.check), "ends": once(ends)})
 
     first = F.element_at(F.split("phrase", " "), 1)
     dealt = phrases.withColumn("trie", F.pmod(F.xxhash64("lang", first), F.lit(number))).withColumn("language", F.xxhash64("lang"))
     whole = dealt.select("trie", "lang", "language").distinct().withColumn("phrase", F.lit(""))
     return dealt.unionByName(whole).groupBy("trie").applyInArrow(
-        build, "trie long, lang string, phrase string, state long, words binary, base binary, check binary")
+        build, "trie long, lang string, phrase string, place long, words binary, base binary, check binary, ends binary")
 
 
-def _trie_counts(texts: DataFrame, tries: dict[int, Trie]) -> DataFrame:
-    """(trie, state, n): how often each state is reached over all texts."""
+def _trie_counts(texts: DataFrame, tries: dict[int, tuple[Trie, np.ndarray]]) -> DataFrame:
+    """(trie, place, n): how often each phrase occurs in all texts. tries: each trie with its phrases' states.
+
+    A task adds up its counts and sends them in runs of PART_PLACES, which are then added run by run."""
     shared = texts.sparkSession.sparkContext.broadcast(tries)
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {i: np.zeros(len(trie.check), np.int64) for i, trie in shared.value.items()}
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {i: np.zeros(len(trie.check), np.int64) for i, (trie, _) in shared.value.items()}
         for block in text_blocks(batches):
             words = read_words(block)
-            for i, trie in shared.value.items():
+            for i, (trie, _) in shared.value.items():
                 sums[i] += trie.count(words)
-        for i, counts in sums.items():
-            reached = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(reached), i)), pa.array(reached), pa.array(counts[reached])], ["trie", "state", "n"])
+        for i, (_, ends) in shared.value.items():
+            counts = sums.pop(i)[ends]
+            starts = [at for at in range(0, len(counts), PART_PLACES) if counts[at : at + PART_PLACES].any()]
+            yield pa.RecordBatch.from_arrays([pa.array([i] * len(starts), pa.int64()), pa.array(starts, pa.int64()), pa.array(
+                [counts[at : at + PART_PLACES].tobytes() for at in starts], pa.binary())], ["trie", "start", "counts"])
+
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for batch in batches:
+            for trie, start, counts in zip(batch.column("trie").to_pylist(), batch.column("start").to_pylist(), batch.column("counts")):
+                sums[trie, start] = sums.get((trie, start), 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        for (trie, start), counts in sums.items():
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(counts), trie)), pa.array(start + np.arange(len(counts))), pa.array(counts)],
+                                             ["trie", "place", "n"])
 
-    return texts.mapInArrow(run, "trie long, state long, n long").groupBy("trie", "state").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "trie long, start long, counts binary").repartition("trie", "start").mapInArrow(add, "trie long, place long, n long")
 
 
 def phrase_counts(documents: DataFrame, threshold: int = 30, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
@@ -361,11 +377,12 @@ def phrase_counts(documents: DataFrame, threshold: int = 30, trie_phrases: int =
     if not tries:
         return states.select("lang", "phrase", F.lit(0).cast("long").alias("n"))
     for at in range(0, tries, TRIES_AT_ONCE):
-        rows = states.where(F.col("base").isNotNull() & F.col("trie").between(at, at + TRIES_AT_ONCE - 1)).select("trie", "words", "base", "check").collect()
-        found = {r.trie: Trie(np.frombuffer(r.words, np.uint64), np.frombuffer(r.base, np.int32), np.frombuffer(r.check, np.int32)) for r in rows}
+        rows = states.where(F.col("base").isNotNull() & F.col("trie").between(at, at + TRIES_AT_ONCE - 1)).select("trie", "words", "base", "check", "ends").collect()
+        found = {r.trie: (Trie(np.frombuffer(r.words, np.uint64), np.frombuffer(r.base, np.int32), np.frombuffer(r.check, np.int32)),
+                          np.frombuffer(r.ends, np.int64)) for r in rows}
         _trie_counts(texts, found).write.parquet(f"{place}/counts/{at}")
     counts = spark.read.parquet(*(f"{place}/counts/{at}" for at in range(0, tries, TRIES_AT_ONCE)))
-    return states.join(counts, ["trie", "state"]).groupBy("lang", "phrase").agg(F.max("n").alias("n"))
+    return states.join(counts, ["trie", "place"]).groupBy("lang", "phrase").agg(F.max("n").alias("n"))
 
 
 def _part(words: str, start: Column | int, length: Column | int) -> Column:
