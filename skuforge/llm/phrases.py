@@ -29,9 +29,9 @@ from skuforge.llm.textblocks import bound_batches, lower_ascii, mix, slice_hashe
 from skuforge.session import new_run_location
 
 LONGEST = 4
-CELL_BITS = 25
+CELL_BITS = 24
 OWNER_BITS = 16
-SHARD_BYTES = 1 << 30
+SHARD_BYTES = 1 << 29
 FILTER_BYTES = 32 << 20
 TRIE_PHRASES = 250_000
 TRIES_AT_ONCE = 8
@@ -114,7 +114,7 @@ def _likely_cells(texts: DataFrame, threshold: int, bits: int) -> DataFrame:
                 waiting.append(found >> shift << np.uint64(OWNER_BITS) | words.owner[at])
                 keys = np.zeros(len(keys), np.uint64)
                 keys[at] = found
-            if sum(map(len, waiting)) > 1 << 22:
+            if sum(map(len, waiting)) > 1 << 21:
                 yield send(waiting)
                 waiting = []
         if waiting:
@@ -357,7 +357,7 @@ def phrase_counts(documents: DataFrame, threshold: int = 30, trie_phrases: int =
     bound_batches(spark)
     texts = _texts(documents)
     size = int(documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
-    bits = CELL_BITS + max(3, (size // SHARD_BYTES).bit_length())
+    bits = CELL_BITS + max(4, (size // SHARD_BYTES).bit_length())
     place = new_run_location(spark, "phrases")
     _likely_cells(texts, threshold, bits).write.parquet(f"{place}/cells")
     cells = spark.read.parquet(f"{place}/cells")
