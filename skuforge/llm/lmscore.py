@@ -1,21 +1,24 @@
-"""Language-model scores from a smoothed bigram model whose counts cover the whole corpus.
+"""Language-model scores from a weighted backoff automaton whose counts cover the whole corpus.
 
-The scores are those of a weighted backoff automaton with a state for each word and a root: an arc for
-every word seen after the state's word, and a failure arc to the root for all others. No automaton is
-built. The weight of each step follows from the counts of the word, the one before it and the pair, so it
-is computed for all words of a block at once.
+The model is a smoothed trigram model. Its automaton has a root and a state for every word and every pair
+of words seen in training. A state has an arc for each word seen after it, and a failure arc to the state
+of its last word (a word's leads to the root, which has an arc for every word). A text is read once from
+left to right: the state is carried along, and the weights of all arcs taken add up to its log-probability.
 
 The counts of a large corpus fit no single machine, and a text needs only those of its own n-grams. So
 documents are dealt into blocks; each block lists the n-grams of its texts with its own counts, these are
 summed over all blocks in buckets of n-grams, and every block gets back the totals of its n-grams.
-From them it scores its texts.
+From them it builds the part of the automaton that its texts can reach.
 
-How much a seen word's own frequency counts against the root's depends on how often the state was
-seen. The shares are chosen so that training words are most likely when each is left out of the counts.
+A state's words are smoothed by a prior: so many further observations, spread as the shorter context
+predicts. The priors are chosen so that training words are most likely when each is left out of the counts.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -24,10 +27,11 @@ from pyspark.sql import functions as F
 from skuforge.llm.textblocks import bound_batches, lower_ascii, mix, slice_hashes, task_input, utf8, word_bounds
 from skuforge.session import new_run_location
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 END = np.uint64(1)
-LEVELS = 10
-SHARES = np.array([0.0, 0.05, 0.15, 0.3, 0.5, 0.7, 0.85, 0.95])
+#: Strengths to choose from, for the state of a word and that of a pair.
+PRIORS = ((5.0, 100.0, 10_000.0), (2.0, 50.0, 10_000.0))
+STRETCH = 512
 
 
 def _words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,12 +42,19 @@ def _words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return words, np.diff(before) + 1
 
 
-def _ngrams(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each token's own key, and its key together with the word before it (that of the token alone at a text's start)."""
+def _ngrams(words: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Keys of the one, two and three tokens that end at each token; 0 where the text has too few.
+
+    Those of several tokens have 48 bits, so that they take less room on their way."""
     first = np.cumsum(lengths) - lengths
-    pairs = mix(np.r_[END, words[:-1]] * np.uint64(0x9E3779B97F4A7C15) + words)
-    pairs[first] = 0
-    return words, pairs
+    found = [words]
+    for _ in range(2):
+        before = np.r_[END, found[-1][:-1]]
+        longer = mix(before * np.uint64(0x9E3779B97F4A7C15) + words) & np.uint64(0xFFFFFFFFFFFF0000)
+        longer[before == 0] = 0
+        longer[first] = 0
+        found.append(longer)
+    return found
 
 
 def _planes(keys: np.ndarray) -> bytes:
@@ -57,7 +68,7 @@ def _from_planes(data: bytes) -> np.ndarray:
 
 def corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
     """(block, bucket, kind, totals, tokens, types): how often each n-gram of a block occurs in the training texts of
-    all blocks, in the order of the n-grams' keys. kind 0 is words, 1 is pairs. tokens and types are a
+    all blocks, in the order of the n-grams' keys. kind 0 is words, 1 pairs, 2 triples. tokens and types are a
     bucket's sums, given once a bucket."""
     bits = np.uint64(64 - buckets.bit_length() + 1)
 
@@ -67,17 +78,17 @@ def corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
         rows: list[tuple] = []
         for kind, keys in enumerate(_ngrams(words, lengths)):
             distinct, place = np.unique(keys, return_inverse=True)
-            own = np.bincount(place[train], minlength=len(distinct)).astype("<u4")
+            own = np.bincount(place[train], minlength=len(distinct))
             bucket = (distinct >> bits).astype(np.int64) if buckets > 1 else np.zeros(len(distinct), np.int64)
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            rows += [(b, kind, _planes(distinct[x:y]), own[x:y].tobytes()) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
+            rows += [(b, kind, _planes(distinct[x:y]), _planes(own[x:y])) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
         bucket, kind, keys, own = zip(*rows)
         return pa.table({"block": pa.array([table.column("block")[0].as_py()] * len(rows), pa.int64()), "bucket": pa.array(bucket, pa.int64()),
                          "kind": pa.array(kind, pa.int64()), "keys": pa.array(keys, pa.binary()), "own": pa.array(own, pa.binary())})
 
     def total(table: pa.Table) -> pa.Table:
         keys = [_from_planes(x.as_buffer()) for x in table.column("keys")]
-        own = np.concatenate([np.frombuffer(x.as_buffer(), "<u4") for x in table.column("own")])
+        own = np.concatenate([_from_planes(x.as_buffer()) for x in table.column("own")])
         distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
         sums = np.bincount(place, own, len(distinct)).astype(np.int64)
         ends = np.cumsum([len(x) for x in keys])
@@ -91,46 +102,116 @@ def corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
             .groupBy("bucket", "kind").applyInArrow(total, "block long, bucket long, kind long, totals binary, tokens long, types long"))
 
 
-def _traverse(texts: pa.Table, totals: pa.Table, tokens: int, types: int) -> pa.Table:
-    """Each text's number of tokens and known tokens, its score by words alone, and its score by the state's
-    level and share; `fit` has the sums of the left-out training words, on a block's first row."""
+@dataclass
+class Automaton:
+    """States are numbered: 0 the root, then words, then pairs. The root's arcs come first, one for each word."""
+
+    keys: np.ndarray  # source state * number of words + word, sorted, of all arcs but the root's
+    arcs: np.ndarray  # the arc of each key
+    target: np.ndarray  # the state that an arc leads to
+    back: np.ndarray  # the state that a failure arc leads to
+    words: int
+
+    def read(self, word: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token the arc taken, and the states left by a first and a second failure arc before it (0: none).
+
+        All texts are read side by side. Long ones are cut into stretches: since a state stands for two words at
+        most, a stretch that starts two words early at the root is in the right state when it begins. What it
+        notes for these two words is overwritten when the stretch before reaches them."""
+        ends = np.cumsum(lengths)
+        pieces = -(-lengths // STRETCH)
+        text = np.repeat(np.arange(len(lengths)), pieces)
+        nth = np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+        begin = (ends - lengths)[text] + np.maximum(nth * STRETCH - 2, 0)
+        size = np.minimum((ends - lengths)[text] + (nth + 1) * STRETCH, ends[text]) - begin
+        order = np.argsort(-size, kind="stable")
+        begin, size = begin[order], size[order]
+        taken, once, twice = (np.zeros(len(word), np.int32) for _ in range(3))
+        state = np.zeros(len(begin), np.int64)
+        for step in range(size[0] if len(size) else 0):
+            live = np.searchsorted(-size, -step)  # stretches longer than this
+            at, state = begin[:live] + step, state[:live]
+            label = word[at]
+            arc = label.copy()
+            once[at] = twice[at] = 0
+            looking = np.flatnonzero(state)
+            here = state[looking]
+            for left in (once, twice):
+                wanted = here * self.words + label[looking]
+                place = np.searchsorted(self.keys, wanted)
+                hit = self.keys[place] == wanted
+                arc[looking[hit]] = self.arcs[place[hit]]
+                looking, here = looking[~hit], here[~hit]
+                left[at[looking]] = here
+                here = self.back[here]
+                looking, here = looking[here > 0], here[here > 0]
+            taken[at] = arc
+            state = self.target[arc]
+        return taken, once, twice
+
+
+def _score(texts: pa.Table, totals: pa.Table, tokens: int, types: int, settings: list[tuple[float, float]]) -> pa.Table:
+    """Each text's number of tokens and known tokens, its score by words alone, and its score under each setting of
+    the priors; `fit` has the sums of the left-out training words, on a block's first row."""
     words, lengths = _words(texts.column("text"))
-    order = sorted(range(totals.num_rows), key=lambda i: (totals.column("kind")[i].as_py(), totals.column("bucket")[i].as_py()))
-    counts = []
-    for kind, keys in enumerate(_ngrams(words, lengths)):
-        known = [_from_planes(totals.column("totals")[i].as_buffer()) for i in order if totals.column("kind")[i].as_py() == kind]
-        counts.append(np.concatenate(known)[np.unique(keys, return_inverse=True)[1]].astype(np.float64))
-    count, pair = counts
+    rows = sorted((kind, bucket, i) for i, (kind, bucket) in enumerate(zip(totals.column("kind").to_pylist(), totals.column("bucket").to_pylist())))
+    counts, places, last = [], [], []
+    for n, keys in enumerate(_ngrams(words, lengths)):
+        distinct, place = np.unique(keys, return_inverse=True)
+        count = np.concatenate([_from_planes(totals.column("totals")[i].as_buffer()) for kind, _, i in rows if kind == n]).astype(np.float64)
+        count[distinct == 0] = 0
+        where = np.zeros(len(distinct), np.int64)
+        where[place] = np.arange(len(place))
+        counts.append(count), places.append(place), last.append(where)
+    (one, two, three), (word, pair, triple), (_, in_pair, in_triple) = counts, places, last
+    size, end = len(one), word[-1]  # the last token of a text is the end mark
+
+    seen, seen3 = np.flatnonzero(two), np.flatnonzero(three)
+    after = lambda at: np.where(word[at] == end, 0, 1 + size + pair[at])
+    keys = np.r_[(1 + word[in_pair[seen] - 1]) * size + word[in_pair[seen]],
+                 (1 + size + pair[in_triple[seen3] - 1]) * size + word[in_triple[seen3]]]
+    order = np.argsort(keys)
+    automaton = Automaton(np.r_[keys[order], np.iinfo(np.int64).max], size + order,
+                          np.r_[np.where((one > 0) & (np.arange(size) != end), 1 + np.arange(size), 0), after(in_pair[seen]), after(in_triple[seen3])],
+                          np.r_[np.zeros(1 + size, np.int64), 1 + word[in_pair]], size)
+    del keys, order
+    taken, once, twice = automaton.read(word, lengths)
+    del automaton
+
     text = np.repeat(np.arange(len(lengths)), lengths)
-    root = (count + 1) / (tokens + types + 1)
-    state = np.r_[0.0, count[:-1]]  # how often the state was left by an arc
-    state[np.cumsum(lengths) - lengths] = 0  # texts start at the root
-    level = np.where(state > 0, np.minimum(np.log2(np.maximum(state, 1)).astype(np.int64) // 2 + 1, LEVELS - 1), 0)
-    train = np.repeat(~texts.column("held_out").to_numpy(), lengths)
-    scores, fit = np.zeros((len(lengths), LEVELS, len(SHARES))), np.zeros((LEVELS, len(SHARES)))
-    seen, left_out = pair / np.maximum(state, 1), np.maximum(pair - 1, 0) / np.maximum(state - 1, 1)
-    for i, share in enumerate(SHARES):
-        arcs = np.log10(np.where(state > 0, share * seen + (1 - share) * root, root))
-        scores[:, :, i] = np.bincount(text * LEVELS + level, arcs, len(lengths) * LEVELS).reshape(-1, LEVELS)
-        fit[:, i] = np.bincount(level[train], np.log10(share * left_out[train] + (1 - share) * root[train]), LEVELS)
-    width = LEVELS * len(SHARES)
-    lists = lambda x: pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * width), pa.array(x.ravel()))
-    fits = np.zeros((len(lengths), width))
-    fits[0] = fit.ravel()
     per_text = lambda x: np.bincount(text, x, len(lengths))
+    root = (one + 1) / (tokens + types + 1)
+    first = np.cumsum(lengths) - lengths
+    train = np.flatnonzero(np.repeat(~texts.column("held_out").to_numpy(), lengths))
+    context, context2 = np.r_[0.0, one[word[:-1]]], np.r_[0.0, two[pair[:-1]]]
+    context[first] = context2[first] = 0  # texts start at the root
+    less = lambda x: np.maximum(x[train] - 1, 0)
+    left_out = [less(x) for x in (two[pair], context, three[triple], context2)]
+    alone = root[word[train]]
+    scores, fit = np.zeros((len(lengths), len(settings))), np.zeros(len(settings))
+    for i, (a, b) in enumerate(settings):
+        by_pair = (two + a * root[word[in_pair]]) / (one[word[in_pair - 1]] + a)
+        by_triple = (three[seen3] + b * by_pair[pair[in_triple[seen3]]]) / (two[pair[in_triple[seen3] - 1]] + b)
+        weight = np.log10(np.r_[root, by_pair[seen], by_triple])
+        failure = np.log10(np.r_[1.0, a / (one + a), b / (two + b)])
+        scores[:, i] = per_text(weight[taken] + failure[once] + failure[twice])
+        shorter = (left_out[0] + a * alone) / (left_out[1] + a)
+        fit[i] = np.log10((left_out[2] + b * shorter) / (left_out[3] + b)).sum()
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(scores) + 1, dtype=np.int32) * len(settings)), pa.array(scores.ravel()))
     return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": pa.array(lengths),
-                     "n_known": pa.array(per_text(count > 0).astype(np.int64)), "base_score": pa.array(per_text(np.log10(root))),
-                     "scores": lists(scores), "fit": pa.array([fits[0].tolist()] + [None] * (len(lengths) - 1), pa.list_(pa.float64()))})
+                     "n_known": pa.array(per_text(one[word] > 0).astype(np.int64)), "base_score": pa.array(per_text(np.log10(root)[word])),
+                     "scores": lists, "fit": pa.array([fit.tolist()] + [None] * (len(lengths) - 1), pa.list_(pa.float64()))})
 
 
-def score_documents(documents: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(documents: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES,
+                    priors: tuple[tuple[float, ...], tuple[float, ...]] = PRIORS) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of every document.
 
     The model learns from the documents that aren't held out. Words are runs without white space, A-Z in
     lower case, and every text ends in an end mark that counts as a token. base_score is the
-    log10-probability by word frequencies alone (add-one), score that by the bigram model. Null and empty
-    texts consist of the end mark. Repeated rows count and are scored as often as they occur; an empty
-    table gives an empty result. Intermediate counts are written to the cluster's shared folder."""
+    log10-probability by word frequencies alone (add-one), score that by the trigram model, with the best of the
+    given priors. Null and empty texts consist of the end mark. Repeated rows count and are scored as often as they
+    occur; an empty table gives an empty result. Intermediate counts are written to the cluster's shared folder."""
     spark = documents.sparkSession
     bound_batches(spark)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -143,14 +224,13 @@ def score_documents(documents: DataFrame, held_out: Column, block_bytes: int = B
     counts = spark.read.parquet(f"{place}/counts")
     tokens, types = counts.where("kind = 0").agg(F.sum("tokens"), F.sum("types")).first()
     tokens, types = int(tokens or 0), int(types or 0)
-    blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        lambda texts, totals: _traverse(texts, totals, tokens, types),
+    settings = list(product(*priors))
+    blocks.groupBy("block").cogroup(counts.select("block", "bucket", "kind", "totals").groupBy("block")).applyInArrow(
+        lambda texts, totals: _score(texts, totals, tokens, types, settings),
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, scores array<double>, fit array<double>",
     ).write.parquet(f"{place}/scores")
     found = spark.read.parquet(f"{place}/scores")
-    width = LEVELS * len(SHARES)
-    fit = found.where("fit IS NOT NULL").agg(*(F.sum(F.get("fit", F.lit(i))) for i in range(width))).first()
-    best = np.array([x or 0.0 for x in fit]).reshape(LEVELS, -1).argmax(axis=1)
-    score = sum((F.get("scores", F.lit(int(i * len(SHARES) + b))) for i, b in enumerate(best)), F.lit(0.0))
+    fit = found.where("fit IS NOT NULL").agg(*(F.sum(F.get("fit", F.lit(i))) for i in range(len(settings)))).first()
+    best = int(np.argmax([x or 0.0 for x in fit]))
     return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
-                        score.alias("score"))
+                        F.get("scores", F.lit(best)).alias("score"))

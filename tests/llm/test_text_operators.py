@@ -115,6 +115,41 @@ def test_scores_follow_the_counts(spark):
     assert sum(r.score for r in got.values()) > sum(r.base_score for r in got.values())
 
 
+def test_scores_equal_a_plain_backoff_automaton(spark, monkeypatch):
+    monkeypatch.setattr(lmscore, "STRETCH", 8)  # long texts are read in several stretches
+    pick = random.Random(5)
+    rows = [(i, " ".join(pick.choices("abcdefgh", weights=range(1, 9), k=pick.randint(0, 40)))) for i in range(60)]
+    rows += [(60, None), (61, "new new a b new c d"), (62, rows[1][1]), (None, "a b c")]
+    tokens = lambda text: (text or "").split() + ["</s>"]
+    arcs: dict[tuple, Counter] = {}
+    for i, text in rows:
+        words = tokens(text)
+        for j, word in enumerate(words if (i or 0) % 4 else []):
+            for n in range(min(j, 2) + 1):
+                arcs.setdefault(tuple(words[j - n : j]), Counter())[word] += 1
+    root, prior = arcs[()], {1: 7.0, 2: 3.0}
+
+    def chance(state, word):
+        if not state:
+            return (root[word] + 1) / (root.total() + len(root) + 1)
+        return (arcs[state][word] + prior[len(state)] * chance(state[1:], word)) / (arcs[state].total() + prior[len(state)])
+
+    def score(text):
+        state, total = (), 0.0
+        for word in tokens(text):
+            total += math.log10(chance(state, word))
+            state = (*state, word)[-2:]
+            while state not in arcs:
+                state = state[1:]
+        return total
+
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    held_out = F.coalesce("doc_id", F.lit(0)) % 4 == 0
+    for block_bytes in (200, 1 << 20):
+        got = lmscore.score_documents(docs, held_out, block_bytes, priors=((7.0,), (3.0,))).collect()
+        assert sorted((r.doc_id or -1, round(r.score, 6)) for r in got) == sorted((i or -1, round(score(t), 6)) for i, t in rows)
+
+
 def test_entropy_of_every_window():
     texts = ["hello world " * 20, "", "abc", "x" * 90 + "The quick brown fox jumps over the lazy dog. " * 3]
     data, offsets = as_bytes(texts)
