@@ -6,7 +6,7 @@ of its last word (a word's leads to the root, which has an arc for every word).
 left to right: the state is carried along, and the weights of all arcs taken add up to its log-probability.
 
 The counts of a large corpus fit no single machine, and a text needs only those of its own n-grams. So
-documents are dealt into blocks; each block lists the n-grams of its texts with its own counts, these are
+documents are packed into compressed blocks as they are read; each block lists the n-grams of its texts with its own counts, these are
 summed over all blocks in buckets of n-grams, and every block gets back the totals of its n-grams.
 From them it builds the part of the automaton that its texts can reach.
 
@@ -16,15 +16,16 @@ predicts. The priors are chosen so that training words are most likely when each
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skuforge.llm.textblocks import bound_batches, lower_ascii, mix, slice_hashes, task_input, utf8, word_bounds
+from skuforge.llm.textblocks import bound_batches, lower_ascii, mix, slice_hashes, task_input, text_blocks, utf8, word_bounds
 from skuforge.session import new_run_location
 
 BLOCK_BYTES = 4 << 20
@@ -58,12 +59,39 @@ def _ngrams(words: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
 
 
 def _planes(keys: np.ndarray) -> bytes:
-    """Sorted keys or small counts byte by byte, highest bytes first, which compress well."""
-    return keys.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Sorted keys or small counts, compressed byte by byte, highest bytes first."""
+    return zstandard.compress(keys.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
 
 def _from_planes(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(">u8").ravel().astype(np.uint64)
+
+
+def _pack(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Rows of documents as compressed blocks with max_bytes of text or a little more; a longer text has its own."""
+    waiting: list[pa.RecordBatch] = []
+    size = 0
+
+    def block() -> pa.RecordBatch:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, waiting[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+            out.write_table(pa.Table.from_batches(waiting).combine_chunks())
+        return pa.record_batch({"texts": pa.array([sink.getvalue().to_pybytes()], pa.binary())})
+
+    for part in text_blocks(batches, max_bytes):
+        bytes_here = int(utf8(part.column("text"))[1][-1])
+        if waiting and size + bytes_here > max_bytes * 5 // 4:
+            yield block()
+            waiting, size = [], 0
+        waiting.append(part)
+        size += bytes_here
+    if waiting:
+        yield block()
+
+
+def _unpack(texts: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(texts.as_buffer()).read_all()
 
 
 def corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
@@ -72,7 +100,7 @@ def corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
     bucket's sums, given once a bucket."""
     bits = np.uint64(64 - buckets.bit_length() + 1)
 
-    def count(table: pa.Table) -> pa.Table:
+    def count(block: int, table: pa.Table) -> pa.RecordBatch:
         words, lengths = _words(table.column("text"))
         train = np.repeat(~table.column("held_out").to_numpy(), lengths)
         rows: list[tuple] = []
@@ -83,8 +111,13 @@ def corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
             rows += [(b, kind, _planes(distinct[x:y]), _planes(own[x:y])) for b, (x, y) in enumerate(zip(cuts, cuts[1:])) if y > x]
         bucket, kind, keys, own = zip(*rows)
-        return pa.table({"block": pa.array([table.column("block")[0].as_py()] * len(rows), pa.int64()), "bucket": pa.array(bucket, pa.int64()),
-                         "kind": pa.array(kind, pa.int64()), "keys": pa.array(keys, pa.binary()), "own": pa.array(own, pa.binary())})
+        return pa.record_batch({"block": pa.array([block] * len(rows), pa.int64()), "bucket": pa.array(bucket, pa.int64()),
+                                "kind": pa.array(kind, pa.int64()), "keys": pa.array(keys, pa.binary()), "own": pa.array(own, pa.binary())})
+
+    def count_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, texts in zip(batch.column("block"), batch.column("texts")):
+                yield count(block.as_py(), _unpack(texts))
 
     def total(table: pa.Table) -> pa.Table:
         keys = [_from_planes(x.as_buffer()) for x in table.column("keys")]
@@ -98,7 +131,7 @@ def corpus_counts(blocks: DataFrame, buckets: int) -> DataFrame:
                          "totals": pa.array([_planes(sums[place[a:b]]) for a, b in zip(np.r_[0, ends[:-1]], ends)], pa.binary()),
                          "tokens": once(sums.sum()), "types": once((sums > 0).sum())})
 
-    return (blocks.groupBy("block").applyInArrow(count, "block long, bucket long, kind long, keys binary, own binary")
+    return (blocks.mapInArrow(count_all, "block long, bucket long, kind long, keys binary, own binary")
             .groupBy("bucket", "kind").applyInArrow(total, "block long, bucket long, kind long, totals binary, tokens long, types long"))
 
 
@@ -150,7 +183,7 @@ class Automaton:
         return taken, once, twice
 
 
-def _score(texts: pa.Table, totals: pa.Table, tokens: int, types: int, settings: list[tuple[float, float]]) -> pa.Table:
+def _score(texts: pa.Table, totals: pa.Table, tokens: int, types: int, priors: tuple[tuple[float, ...], ...]) -> pa.Table:
     """Each text's number of tokens and known tokens, its score by words alone, and its score under each setting of
     the priors; `fit` has the sums of the left-out training words, on a block's first row."""
     words, lengths = _words(texts.column("text"))
@@ -188,19 +221,23 @@ def _score(texts: pa.Table, totals: pa.Table, tokens: int, types: int, settings:
     less = lambda x: np.maximum(x[train] - 1, 0)
     left_out = [less(x) for x in (two[pair], context, three[triple], context2)]
     alone = root[word[train]]
-    scores, fit = np.zeros((len(lengths), len(settings))), np.zeros(len(settings))
-    for i, (a, b) in enumerate(settings):
-        by_pair = (two + a * root[word[in_pair]]) / (one[word[in_pair - 1]] + a)
-        by_triple = (three[seen3] + b * by_pair[pair[in_triple[seen3]]]) / (two[pair[in_triple[seen3] - 1]] + b)
-        weight = np.log10(np.r_[root, by_pair[seen], by_triple])
-        failure = np.log10(np.r_[1.0, a / (one + a), b / (two + b)])
-        scores[:, i] = per_text(weight[taken] + failure[once] + failure[twice])
-        shorter = (left_out[0] + a * alone) / (left_out[1] + a)
-        fit[i] = np.log10((left_out[2] + b * shorter) / (left_out[3] + b)).sum()
-    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(scores) + 1, dtype=np.int32) * len(settings)), pa.array(scores.ravel()))
+    lower, before = root[word[in_pair]], one[word[in_pair - 1]]
+    shorter_pair, before3, count3 = pair[in_triple[seen3]], two[pair[in_triple[seen3] - 1]], three[seen3]
+    scores, fit = [], []
+    for a in priors[0]:
+        by_pair = (two + a * lower) / (before + a)
+        arcs, failure = np.log(np.r_[root, by_pair[seen]]), np.log(np.r_[1.0, a / (one + a)])
+        shorter, shorter3 = (left_out[0] + a * alone) / (left_out[1] + a), by_pair[shorter_pair]
+        for b in priors[1]:
+            weight = np.r_[arcs, np.log((count3 + b * shorter3) / (before3 + b))]
+            fail = np.r_[failure, np.log(b / (two + b))]
+            scores.append(per_text(weight[taken] + fail[once] + fail[twice]) / np.log(10))
+            fit.append(float(np.log((left_out[2] + b * shorter) / (left_out[3] + b)).sum()))
+    scores = np.stack(scores, axis=1)
+    lists = pa.ListArray.from_arrays(pa.array(np.arange(len(scores) + 1, dtype=np.int32) * len(fit)), pa.array(scores.ravel()))
     return pa.table({"doc_id": texts.column("doc_id"), "held_out": texts.column("held_out"), "n_tokens": pa.array(lengths),
                      "n_known": pa.array(per_text(one[word] > 0).astype(np.int64)), "base_score": pa.array(per_text(np.log10(root)[word])),
-                     "scores": lists, "fit": pa.array([fit.tolist()] + [None] * (len(lengths) - 1), pa.list_(pa.float64()))})
+                     "scores": lists, "fit": pa.array([fit] + [None] * (len(lengths) - 1), pa.list_(pa.float64()))})
 
 
 def score_documents(documents: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES,
@@ -215,22 +252,22 @@ def score_documents(documents: DataFrame, held_out: Column, block_bytes: int = B
     spark = documents.sparkSession
     bound_batches(spark)
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    number = int(size // block_bytes) + 1
     place = new_run_location(spark, "lm-scores")
-    blocks = task_input(documents, F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"),
-                        F.pmod(F.xxhash64("doc_id", "text"), F.lit(number)).alias("block"))
-    buckets = 1 << max(0, (number // 2).bit_length())
+    rows = task_input(documents, F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"))
+    packed = rows.mapInArrow(lambda batches: _pack(batches, block_bytes), "texts binary")
+    packed.select(F.monotonically_increasing_id().alias("block"), "texts").write.parquet(f"{place}/texts")
+    blocks = spark.read.parquet(f"{place}/texts")
+    buckets = 1 << max(0, int(size // block_bytes // 2).bit_length())
     corpus_counts(blocks, buckets).write.parquet(f"{place}/counts")
     counts = spark.read.parquet(f"{place}/counts")
     tokens, types = counts.where("kind = 0").agg(F.sum("tokens"), F.sum("types")).first()
     tokens, types = int(tokens or 0), int(types or 0)
-    settings = list(product(*priors))
     blocks.groupBy("block").cogroup(counts.select("block", "bucket", "kind", "totals").groupBy("block")).applyInArrow(
-        lambda texts, totals: _score(texts, totals, tokens, types, settings),
+        lambda texts, totals: _score(_unpack(texts.column("texts")[0]), totals, tokens, types, priors),
         "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, scores array<double>, fit array<double>",
     ).write.parquet(f"{place}/scores")
     found = spark.read.parquet(f"{place}/scores")
-    fit = found.where("fit IS NOT NULL").agg(*(F.sum(F.get("fit", F.lit(i))) for i in range(len(settings)))).first()
+    fit = found.where("fit IS NOT NULL").agg(*(F.sum(F.get("fit", F.lit(i))) for i in range(len(priors[0]) * len(priors[1])))).first()
     best = int(np.argmax([x or 0.0 for x in fit]))
     return found.select("doc_id", "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score",
                         F.get("scores", F.lit(best)).alias("score"))
