@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skuforge.llm import byte_bpe, fingerprint, lmscore, packing, pii, quality, rangecoder, tokenfiles, toxicity
+from skuforge.llm import byte_bpe, fingerprint, jobs, lmscore, packing, pii, quality, rangecoder, tokenfiles, toxicity
 from skuforge.llm.classify import as_bytes, labelled_sample
 from skuforge.llm.slicetokens import vocabulary, word_tokens
 
@@ -191,6 +191,14 @@ def test_fingerprints_of_short_and_long_texts_are_comparable():
     assert like("", text(600)) == like(text(600), "") == 0 and like("", "") == 1
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # Made-up addresses and numbers.
+    rows = [(1, "a@b.org c@d.org 10.0.0.1 +49 30 1234567"), (2, "10.0.0.1, 10.0.0.2, 4111 1111 1111 1111"), (3, None), (4, "+49 30 1234567 a@b.org")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.personal_data(spark, str(tmp_path)).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
+    assert sorted(map(tuple, found)) == [(1, 2, 1, 0, 1), (2, 0, 2, 1, 0), (3, 0, 0, 0, 0), (4, 1, 0, 0, 1)]
+
+
 def test_personal_data_equals_a_plain_search(spark):
     plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
              "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
