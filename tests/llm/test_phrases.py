@@ -54,6 +54,13 @@ def test_equal_a_plain_count(spark, rows, most):
     assert len(found) == len(set(found)) and set(found) == _plain(rows, 12, most)
 
 
+def test_phrases_that_share_a_counter_are_all_found(spark):
+    pairs = [(15156, 8166), (51642, 1302), (35310, 39431), (15108, 51863), (36045, 676)]  # by their hashes, each two share one of 2**28 counters
+    numbers = [n for pair in pairs for n in pair]
+    docs = spark.createDataFrame([("en", f"word{n} pair{n}. " * 30) for n in numbers], "lang string, text string")
+    assert {r.phrase for r in phrases.collocations(docs).collect()} == {f"word{n} pair{n}" for n in numbers}
+
+
 def test_several_tries_count_as_one(spark, rows):
     docs = spark.createDataFrame(rows, "lang string, text string")
     one, many = phrases.phrase_counts(docs, 12), phrases.phrase_counts(docs, 12, trie_phrases=20)
