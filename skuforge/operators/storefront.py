@@ -3,6 +3,7 @@ data and the cart rule."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,7 +195,7 @@ def _bits(products: str = "product_id") -> dict[str, Column]:
 
 def _text_sets(spark: SparkSession, base: DataFrame, specs: DataFrame) -> DataFrame:
     """(key, bucket, bits) for each phrase that searches look for: the products with it in their name (key `n<phrase>`),
-    and those with it in their name or a description (`d<phrase>`), each as asked for.
+    and those with it in their name or a description (`d<phrase>`), each as asked for. A set may come in several rows.
 
     The distinct lower-cased patterns are written to the shared folder in chunks of at most
     PATTERNS_PER_PASS; each pass scans every product text once against one chunk, which the
@@ -221,18 +222,16 @@ def _text_sets(spark: SparkSession, base: DataFrame, specs: DataFrame) -> DataFr
     for i in numbers:
         part = texts.mapInPandas(lambda it, p=f"{path}/chunk={i}": scan(it, p), schema)
         found = part if found is None else found.unionByName(part)
-    return found.groupBy("key", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+    return found
 
 
-def _spec_runs(specs: DataFrame) -> DataFrame:
-    """(spec, run, attribute, value) of each facet spec; runs are consecutive equal attributes."""
-    from pyspark.sql import Window
-    f = specs.filter(F.col("facets").isNotNull()).select("spec", "facets").distinct().select(
-        "spec", F.posexplode("facets").alias("pos", "pair"))
-    f = f.select("spec", "pos", F.col("pair.attribute").alias("attribute"), F.col("pair.value").alias("value"))
-    w = Window.partitionBy("spec").orderBy("pos")
-    new_run = F.when(F.col("pos") == 0, 1).when(F.col("attribute").eqNullSafe(F.lag("attribute").over(w)), 0).otherwise(1)
-    return f.withColumn("run", F.sum(new_run).over(w)).select("spec", "run", "attribute", "value")
+def _facet_parts(value_key: Callable[[Column], Column]) -> Column:
+    """The keys of each run of consecutive facets of one attribute."""
+    facets, n = F.col("facets"), F.size("facets")
+    begins = lambda i: (i == 0) | ~F.get(facets, i)["attribute"].eqNullSafe(F.get(facets, i - 1)["attribute"])
+    starts = F.filter(F.sequence(F.lit(0), n - 1), begins)
+    run = lambda start, r: F.slice(facets, start + 1, F.coalesce(F.get(starts, r + 1), n) - start)
+    return F.transform(starts, lambda start, r: F.transform(run(start, r), value_key))
 
 
 def shop_search_counts(spark: SparkSession, searches: DataFrame, products: DataFrame, variants: DataFrame,
@@ -241,32 +240,37 @@ def shop_search_counts(spark: SparkSession, searches: DataFrame, products: DataF
     category AND facets).
 
     Sets of products are bitmaps: one per phrase, category with all below it, and variant size, whatever the number of
-    searches. Searches collapse to distinct specs, and each spec's sets are combined bitmap by bitmap, so no
-    row stands for a search and a product. Specs with no filter count the listing once."""
+    searches. They are written once, by range of products. Searches collapse to distinct specs; the tasks that hold
+    these read the sets and combine them, so neither rows nor bitmaps are made for a search and a product. Specs with no
+    filter count the listing once."""
+    from skuforge.functions import productsets, ship_by_value
+    from skuforge.session import new_run_location, qualified
+
+    ship_by_value(productsets)
+    count = productsets.count_batches
     specs = _search_specs(searches)
     spec_rows = specs.select("spec", "text", "in_desc", "category", "facets").distinct().checkpoint(eager=True)
     base = shop_listing(products)
     base_ids = base.select("product_id").distinct()
     as_set = lambda pairs: pairs.withColumns(_bits()).groupBy("key", "bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
-    value_key = F.to_json(F.struct("attribute", "value"))
+    value_key = lambda pair: F.to_json(F.struct(pair["attribute"].alias("attribute"), pair["value"].alias("value")))
     below = closure.select(F.concat(F.lit("c"), "category_id").alias("key"), F.col("descendant_id").alias("category_id"))
     in_category = product_category_pairs(base).join(below, "category_id").select("key", "product_id")
-    with_value = product_values(variants).join(base_ids, "product_id", "left_semi").select(value_key.alias("key"), "product_id")
+    with_value = product_values(variants).join(base_ids, "product_id", "left_semi").select(
+        value_key(F.struct("attribute", "value")).alias("key"), "product_id")
     sets = _text_sets(spark, base, spec_rows).unionByName(as_set(in_category)).unionByName(as_set(with_value))
+    path = qualified(spark, new_run_location(spark, "product-sets"))
+    sets.repartition("bucket").sortWithinPartitions("bucket").write.parquet(path)
 
     # What each spec asks for: a product must be in one set of every part.
     text_key = F.concat(F.when(F.col("in_desc"), F.lit("d")).otherwise(F.lit("n")), F.lower("text"))
-    runs = _spec_runs(spec_rows).where("attribute IS NOT NULL AND value IS NOT NULL")
-    wanted = (spec_rows.where("text IS NOT NULL").select("spec", F.lit(-1).cast("long").alias("part"), text_key.alias("key"))
-              .unionByName(spec_rows.where("category IS NOT NULL").select("spec", F.lit(0).cast("long").alias("part"), F.concat(F.lit("c"), "category").alias("key")))
-              .unionByName(runs.select("spec", F.col("run").cast("long").alias("part"), value_key.alias("key")).distinct()))
-    parts = spec_rows.select("spec", F.expr("int(text IS NOT NULL) + int(category IS NOT NULL)").alias("parts")).join(
-        _spec_runs(spec_rows).groupBy("spec").agg(F.count_distinct("run").alias("runs")), "spec", "left").select(
-        "spec", (F.col("parts") + F.coalesce("runs", F.lit(0))).alias("parts"))
-    any_of = wanted.join(sets, "key").groupBy("spec", "part", "bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
-    all_of = any_of.groupBy("spec", "bucket").agg(F.bitmap_and_agg("bits").alias("bits"), F.count(F.lit(1)).alias("met")).join(
-        parts, "spec").where(F.col("met") == F.col("parts"))
-    counts = all_of.groupBy("spec").agg(F.sum(F.bitmap_count("bits")).alias("n"))
+    none = F.array().cast("array<array<string>>")
+    parts = F.concat(F.when(F.col("text").isNotNull(), F.array(F.array(text_key))).otherwise(none),
+                     F.when(F.col("category").isNotNull(), F.array(F.array(F.concat(F.lit("c"), "category")))).otherwise(none),
+                     F.when(F.col("facets").isNotNull(), _facet_parts(value_key)).otherwise(none))
+    filtered = spec_rows.select("spec", parts.alias("parts")).where(F.size("parts") > 0)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-spec_rows.count() // productsets.SEARCHES_HELD))
+    counts = filtered.repartition(tasks).mapInPandas(lambda batches: count(batches, path), "spec string, n long")
     n_all = base_ids.count()
     unfiltered = F.col("text").isNull() & F.col("category").isNull() & F.col("facets").isNull()
     return specs.join(counts, "spec", "left").select(

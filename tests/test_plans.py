@@ -17,6 +17,10 @@ def test_search_counts_use_no_cartesian_product(spark, small):
     assert "BatchEvalPython" not in plan
 
 
+def test_search_counts_shuffle_no_product_sets_for_searches(spark, small):
+    assert "bits#" not in _plan(jobs.shop_search_counts(spark, small))
+
+
 def test_merge_plans_are_equi_joins(spark, small):
     for job in (jobs.detect_changes, jobs.update_products, jobs.rebuild_offers, jobs.priced_selection):
         plan = _plan(job(spark, small))

@@ -2,9 +2,11 @@
 
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from skuforge.functions.columns import contains_like, like_literal
+from skuforge.functions.productsets import count_batches
 from skuforge.functions.textmatch import PatternSet
 from skuforge.operators import storefront as shop
 from tests.catalog_builder import catalog, product, variant
@@ -81,3 +83,13 @@ def test_search_counts_equal_brute_force(spark, small):
         n = shop.shop_search(spark, cat.products, cat.variants, closure, text or None, cat_id, facets or None, bool(in_desc))
         expected[sid] = n.count()
     assert got == expected
+
+
+def test_sets_are_counted_over_all_ranges_and_rows(spark, tmp_path):
+    bits = lambda *places: bytes(sum(1 << p % 8 for p in places if p // 8 == i) for i in range(4096))
+    # Made-up sets: a range's sets follow each other, and the first one comes in two rows.
+    rows = [("a", 1, bits(0, 9)), ("b", 1, bits(9, 500)), ("a", 1, bits(500)), ("a", 2, bits(3)), ("c", 2, bits(3, 4))]
+    spark.createDataFrame(rows, "key string, bucket long, bits binary").coalesce(1).write.parquet(f"{tmp_path}/sets")
+    searches = {"one": [["a"]], "both": [["a"], ["b"]], "either": [["b", "c"]], "mixed": [["a"], ["b", "c"]], "unknown": [["a"], ["x"]]}
+    found = count_batches(iter([pd.DataFrame({"spec": [*searches], "parts": [*searches.values()]})]), f"file://{tmp_path}/sets")
+    assert {r.spec: r.n for frame in found for r in frame.itertuples()} == {"one": 4, "both": 2, "either": 4, "mixed": 3, "unknown": 0}
