@@ -28,6 +28,16 @@ def test_later_pieces_of_a_failed_file_are_left_out(spark, small, tmp_path):
     assert sorted(r.product_code for r in found.collect()) == ["A0", "B0", "B2", "OLD"]
 
 
+def test_a_file_without_usable_rows_changes_no_product(spark, small, tmp_path):
+    # A made-up file whose only batch has a price that can't be read.
+    rows = [("a.csv", dt.datetime(2026, 1, 1), 0, "A0", "bad", "1,2,x")]
+    catalog = build.catalog(spark, small, [build.product(1, "OLD"), build.product(2, None), build.product(3, "")])
+    feed = cleaning.with_missing_fields(spark.createDataFrame(rows, SCHEMA))
+    feed.coalesce(1).write.parquet(f"{tmp_path}/landing")
+    found = import_incremental(spark, f"{tmp_path}/landing", feed.schema, catalog, f"{tmp_path}/out", f"{tmp_path}/progress")
+    assert sorted(r.product_id for r in found.collect()) == [1, 2, 3]
+
+
 def test_raw_uploads_equal_the_batch_import_and_touch_only_their_buckets(spark, small, tmp_path):
     header = "CATNO,SHORT DESCRIPTION,SIZE_1,UNIT1,UNITQTY1,COST1,LIST1\n"
     # Made-up uploads: two sizes, a later blank name for a new code, one that no sheet reader can open, and a late old file.
