@@ -4,6 +4,8 @@ and column pruning reaching the Parquet scans."""
 import os
 
 from skuforge.plans import jobs
+from skuforge.plans.catalog import Catalog, read_table
+from skuforge.plans.importer import merge_stage
 
 
 def _plan(df):
@@ -21,6 +23,11 @@ def test_search_counts_shuffle_no_product_sets_for_searches(spark, small):
     assert "bits#" not in _plan(jobs.shop_search_counts(spark, small))
 
 
+def test_an_import_shuffles_the_feeds_latest_rows_no_more_to_match_them(spark, small):
+    stage = merge_stage(spark, read_table(spark, small, "feed_rows"), Catalog.load(spark, small), 1)
+    assert "Exchange" not in _plan(stage.latest)
+
+
 def test_merge_plans_are_equi_joins(spark, small):
     for job in (jobs.detect_changes, jobs.update_products, jobs.rebuild_offers, jobs.priced_selection):
         plan = _plan(job(spark, small))
