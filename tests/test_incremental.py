@@ -7,6 +7,7 @@ from skuforge.operators import cleaning
 from skuforge.sources import fetchers
 from skuforge.plans.importer import products_output, run_import
 from skuforge.sources import uploads
+from skuforge.streaming.bucketed_catalog import touched_groups
 from skuforge.streaming.incremental import import_incremental, import_upload_stream
 from tests import catalog_builder as build
 from tests.xlsx_builder import workbook
@@ -38,6 +39,26 @@ def test_a_file_without_usable_rows_changes_no_product(spark, small, tmp_path):
     assert sorted(r.product_id for r in found.collect()) == [1, 2, 3]
 
 
+def test_an_import_writes_only_the_products_it_touches(spark, small, tmp_path):
+    # Made-up numbers that begin alike; SKUs of 1234 may be those of 12345678.
+    numbers = ["ABC-1000001", "ABC-2000002", "12345678", "12345999", "1234"]
+    catalog = build.catalog(spark, small, [build.product(i, code) for i, code in enumerate(numbers, 1)])
+    feed = cleaning.with_missing_fields(spark.createDataFrame([("a.csv", dt.datetime(2026, 1, 1), 0, "ABC-1000001", "new name", "1")], SCHEMA))
+    feed.coalesce(1).write.parquet(f"{tmp_path}/landing")
+    found = import_incremental(spark, f"{tmp_path}/landing", feed.schema, catalog, f"{tmp_path}/out", f"{tmp_path}/progress", buckets=1)
+    assert sorted((r.product_id, r.name == "new name") for r in found.collect()) == [(1, True), (2, False), (3, False), (4, False), (5, False)]
+    written = spark.read.parquet(f"{tmp_path}/out/tables/catalog_products/version=0")
+    assert [r.product_code for r in written.collect()] == ["ABC-1000001"]
+
+
+def test_short_numbers_tie_all_groups_that_begin_with_them(spark):
+    known = spark.createDataFrame([(g,) for g in ("12345", "12345678", "12345999", "12346000", "1234600", "ABC-1000")], "group string")
+    tied = lambda *names: sorted(r.group for r in touched_groups(spark.createDataFrame([(n,) for n in names], "group string"), known).collect())
+    assert tied("12345678") == tied("12345") == ["12345", "12345678", "12345999"]
+    assert tied("ABC-1000") == ["ABC-1000"]
+    assert tied("12346000", "ABC-1000") == ["1234600", "12346000", "ABC-1000"]
+
+
 def test_raw_uploads_equal_the_batch_import_and_touch_only_their_buckets(spark, small, tmp_path):
     header = "CATNO,SHORT DESCRIPTION,SIZE_1,UNIT1,UNITQTY1,COST1,LIST1\n"
     # Made-up uploads: two sizes, a later blank name for a new code, one that no sheet reader can open, and a late old file.
