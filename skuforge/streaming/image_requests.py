@@ -38,18 +38,22 @@ def serve_image_requests(spark: SparkSession, source: str, schema: T.StructType,
         resolved = images.due_on_request(batch, products, variants).join(
             due_products.select("product_id"), "product_id", "left_semi")
         resolved = resolved.withColumn("day", F.to_date("requested_at"))
+        # Stored first, so that the stream's de-duplication runs once for a batch.
+        run = f"{out}/runs/batch={batch_id}-{_stamp()}"
+        resolved.write.parquet(f"{run}/resolved")
+        resolved = spark.read.schema(resolved.schema).parquet(f"{run}/resolved")
         answered = _requests(spark, out)
         if answered is not None:
             days = [r.day for r in resolved.select("day").distinct().collect()]
             before = answered.where((F.col("batch") < batch_id) & (F.col("day").isin(days) | F.col("day").isNull()))
             resolved = resolved.join(before.select("request_id"), "request_id", "left_anti")
-        resolved.write.mode("overwrite").partitionBy("day").parquet(f"{out}/requests/batch={batch_id}")
+        # Without the rebalance every task would write a file for each day.
+        resolved.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(f"{out}/requests/batch={batch_id}")
         wanted = _requests(spark, out).where(F.col("batch") == batch_id).select("product_id").distinct()
         earlier = read_if_present(spark, f"{out}/fetched")
         if earlier is not None:
             wanted = wanted.join(earlier.filter(F.col("batch") < batch_id).select("product_id"), "product_id", "left_anti")
         chosen = due_products.join(wanted, "product_id", "left_semi")
-        run = f"{out}/runs/batch={batch_id}-{_stamp()}"
         result = images.download(spark, chosen, companies, run, fetcher)
         result.write.mode("overwrite").parquet(f"{out}/fetched/batch={batch_id}")
 

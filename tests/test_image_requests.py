@@ -28,3 +28,16 @@ def test_late_retries_count_once_and_old_requests_leave_the_state(spark, small,
     assert spark.read.parquet(f"{tmp_path}/out/requests").where("request_id = 1").count() == 1
     held = spark.read.format("statestore").load(f"{tmp_path}/progress").selectExpr("key.request_id").collect()
     assert len(held) < 20
+
+
+def test_a_batch_writes_few_files_for_each_day(spark, small, tmp_path):
+    # Made-up requests: twenty on each of thirty days.
+    catalog = build.catalog(spark, small, [build.product(1, "A", image_url="u/1", image_updated=True)])
+    start = dt.datetime(2026, 3, 1)
+    rows = [(i, start + dt.timedelta(days=i % 30), start, "product", 1, None, None) for i in range(600)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    df.coalesce(1).write.parquet(f"{tmp_path}/landing")
+    found = serve_image_requests(spark, f"{tmp_path}/landing", df.schema, catalog.products, catalog.variants, catalog.companies,
+                                 f"{tmp_path}/out", f"{tmp_path}/progress")
+    assert [(r.product_id, r.n_requests) for r in found.collect()] == [(1, 600)]
+    assert len(list((tmp_path / "out/requests/batch=0").glob("day=*/*.parquet"))) <= 40
