@@ -3,9 +3,13 @@ and column pruning reaching the Parquet scans."""
 
 import os
 
+from pyspark.sql import functions as F
+
+from skuforge.operators import merge
 from skuforge.plans import jobs
 from skuforge.plans.catalog import Catalog, read_table
 from skuforge.plans.importer import merge_stage
+from skuforge.schema import FEED_FIELDS
 
 
 def _plan(df):
@@ -28,6 +32,15 @@ def test_an_import_shuffles_the_feeds_latest_rows_no_more_to_match_them(spark, s
     assert "Exchange" not in _plan(stage.latest)
 
 
+def test_new_products_are_numbered_without_their_texts(spark):
+    code = F.format_string("A%03d", 9 - F.col("id"))
+    new = spark.range(9).select(*[(code if f == "product_code" else F.lit("text")).alias(f) for f in FEED_FIELDS], F.lit("a.csv").alias("source_file"))
+    found = merge.insert_products(new, new.select("product_code", F.lit(1).alias("list_price")), 5, 1)
+    kept = [line for line in _plan(found).splitlines() if "ExistingRDD" in line]
+    assert kept and not any("description" in line for line in kept)
+    assert [r.product_code for r in found.orderBy("product_id").collect()] == [f"A{i:03d}" for i in range(1, 10)]
+
+
 def test_merge_plans_are_equi_joins(spark, small):
     for job in (jobs.detect_changes, jobs.update_products, jobs.rebuild_offers, jobs.priced_selection):
         plan = _plan(job(spark, small))
