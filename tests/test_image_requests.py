@@ -31,13 +31,18 @@ def test_late_retries_count_once_and_old_requests_leave_the_state(spark, small,
 
 
 def test_a_batch_writes_few_files_for_each_day(spark, small, tmp_path):
-    # Made-up requests: twenty on each of thirty days.
-    catalog = build.catalog(spark, small, [build.product(1, "A", image_url="u/1", image_updated=True)])
+    # Made-up requests: one for each of twenty products on each of thirty days.
+    catalog = build.catalog(spark, small, [build.product(i, f"A{i}", image_url="u/1", image_updated=True) for i in range(20)])
     start = dt.datetime(2026, 3, 1)
-    rows = [(i, start + dt.timedelta(days=i % 30), start, "product", 1, None, None) for i in range(600)]
+    rows = [(i, start + dt.timedelta(days=i % 30), start, "product", i // 30, None, None) for i in range(600)]
     df = spark.createDataFrame(rows, SCHEMA)
     df.coalesce(1).write.parquet(f"{tmp_path}/landing")
-    found = serve_image_requests(spark, f"{tmp_path}/landing", df.schema, catalog.products, catalog.variants, catalog.companies,
-                                 f"{tmp_path}/out", f"{tmp_path}/progress")
-    assert [(r.product_id, r.n_requests) for r in found.collect()] == [(1, 600)]
-    assert len(list((tmp_path / "out/requests/batch=0").glob("day=*/*.parquet"))) <= 40
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    try:
+        found = serve_image_requests(spark, f"{tmp_path}/landing", df.schema, catalog.products, catalog.variants, catalog.companies,
+                                     f"{tmp_path}/out", f"{tmp_path}/progress")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted((r.product_id, r.n_requests) for r in found.collect()) == [(i, 30) for i in range(20)]
+    assert 30 <= len(list((tmp_path / "out/requests").rglob("*.parquet"))) < 60
