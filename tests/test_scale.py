@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from skuforge.functions.frames import ordered_positions
 from skuforge.functions.textmatch import read_patterns
+from skuforge.operators import cleaning, merge
 from skuforge.operators.storefront import category_descendants
 from skuforge.session import read_if_present
 from skuforge.sources import parts, spreadsheet
+from tests.catalog_builder import catalog, feed, product
 
 
 def test_positions_keep_every_row_of_a_wide_table(spark):
@@ -43,3 +45,30 @@ def test_a_missing_pattern_folder_is_an_error_but_a_missing_table_is_none(spark,
     (tmp_path / "damaged.parquet").write_text("not a table")
     with pytest.raises(Exception):
         read_if_present(spark, f"{tmp_path}/damaged.parquet")
+
+
+def test_a_repeated_catalog_number_leaves_only_the_rows_and_descriptions_that_last(spark, small):
+    # Made-up rows: the last file has no description column, the one before has no name column.
+    rows = [{"source_file": "a.csv", "row_no": n, "product_code": "A", "name": f"n{n}", "description": f"d{n}"} for n in range(150)]
+    rows += [{"source_file": "b.csv", "row_no": 70, "product_code": "A", "description": "last"},
+             {"source_file": "c.csv", "row_no": 3, "product_code": "A", "upc_code": "5"},
+             {"source_file": "c.csv", "row_no": 4, "product_code": "B", "name": "other", "description": "text"}]
+    kept, _ = cleaning.isolate_failures(cleaning.prepare_feed(feed(spark, small, rows)))
+    found = merge.lasting_rows(kept)
+    assert sorted((r.source_file, r.row_no, r.description) for r in found.collect()) == [
+        ("a.csv", 149, None), ("b.csv", 70, "last"), ("c.csv", 3, None), ("c.csv", 4, "text")]
+    columns = merge.latest_per_code(kept).columns
+    assert sorted(map(str, merge.latest_per_code(found).select(*columns).collect())) == sorted(map(str, merge.latest_per_code(kept).collect()))
+
+
+def test_descriptions_that_the_feed_replaces_are_compared_without_their_text(spark, small):
+    products = catalog(spark, small, [product(64 * n, f"P{n}", description=f"text {n}") for n in range(1, 5)]).products
+    values = feed(spark, small, [{"source_file": "a.csv", "row_no": n, "product_code": f"P{n}", "description": text}
+                                 for n, text in ((1, "text 1"), (2, "new"), (3, None))])
+    latest = cleaning.type_cells(values).join(merge.code_owners(products), "product_code")
+    light = merge.without_replaced_texts(products, latest.filter("description IS NOT NULL"))
+    assert {r.product_code: r.description for r in light.collect()} == {"P1": None, "P2": None, "P3": "text 3", "P4": "text 4"}
+    after = merge.apply_feed_values(light, latest)
+    assert {r.product_code: (r.description, r.matched, r.changed) for r in after.collect()} == {
+        "P1": ("text 1", True, False), "P2": ("new", True, True), "P3": ("text 3", True, False), "P4": ("text 4", False, False)}
+    assert sorted(after.columns) == sorted(merge.apply_feed_values(products, latest).columns)
