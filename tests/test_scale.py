@@ -66,9 +66,10 @@ def test_descriptions_that_the_feed_replaces_are_compared_without_their_text(spa
     values = feed(spark, small, [{"source_file": "a.csv", "row_no": n, "product_code": f"P{n}", "description": text}
                                  for n, text in ((1, "text 1"), (2, "new"), (3, None))])
     latest = cleaning.type_cells(values).join(merge.code_owners(products), "product_code")
-    light = merge.without_replaced_texts(products, latest.filter("description IS NOT NULL"))
-    assert {r.product_code: r.description for r in light.collect()} == {"P1": None, "P2": None, "P3": "text 3", "P4": "text 4"}
-    after = merge.apply_feed_values(light, latest)
+    found, others = merge.split_by_match(products, latest.select("product_id", F.col("description").isNotNull().alias("described")))
+    assert {r.product_code: r.description for r in found.collect()} == {"P1": None, "P2": None, "P3": "text 3"}
+    assert [(r.product_code, r.description) for r in others.collect()] == [("P4", "text 4")]
+    after = merge.apply_feed_values(found, latest)
     assert {r.product_code: (r.description, r.matched, r.changed) for r in after.collect()} == {
-        "P1": ("text 1", True, False), "P2": ("new", True, True), "P3": ("text 3", True, False), "P4": ("text 4", False, False)}
+        "P1": ("text 1", True, False), "P2": ("new", True, True), "P3": ("text 3", True, False)}
     assert sorted(after.columns) == sorted(merge.apply_feed_values(products, latest).columns)
