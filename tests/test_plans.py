@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from skuforge.operators import merge
+from skuforge.operators import cleaning, merge
 from skuforge.plans import jobs
 from skuforge.plans.catalog import Catalog, read_table
 from skuforge.plans.importer import merge_stage
@@ -32,6 +32,12 @@ def test_an_import_shuffles_the_feeds_latest_rows_no_more_to_match_them(spark, s
     assert "Exchange" not in _plan(stage.latest)
 
 
+def test_no_task_sorts_the_texts_of_the_feed_file_it_reads(spark, small):
+    kept, _ = cleaning.isolate_failures(cleaning.prepare_feed(read_table(spark, small, "feed_rows")))
+    plan = _plan(merge.latest_per_code(merge.lasting_rows(kept)))
+    assert "Sort" in plan and "Sort" not in plan[plan.index("Exchange hashpartitioning(product_code"):]
+
+
 def test_new_products_are_numbered_without_their_texts(spark):
     code = F.format_string("A%03d", 9 - F.col("id"))
     new = spark.range(9).select(*[(code if f == "product_code" else F.lit("text")).alias(f) for f in FEED_FIELDS], F.lit("a.csv").alias("source_file"))
